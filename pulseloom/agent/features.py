@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.operators.as_of import as_of_join
-from pulseloom.operators.timeline import Timeline, running_last, running_sum
+from pulseloom.operators.timeline import Timeline, running_last
 from pulseloom.sources.schemas import (
     FEEDBACK_EVENTS,
     FITNESS_EVENTS,
@@ -67,10 +67,19 @@ def in_episode() -> WindowSpec:
     return Window.partitionBy("user_id", "episode").orderBy("step")
 
 
-def with_rolling_vitals(events: Timeline, window: int) -> Timeline:
-    """Add the ``VITALS`` over the last ``window`` events, where a missing reading counts as 0."""
-    means = {name: F.avg(F.zeroifnull(column)) for name, column in VITALS.items()}
-    return events.trailing(window, window_size=F.count("*"), **means)
+def with_rolling_vitals(events: DataFrame, window: int) -> DataFrame:
+    """Number each user's distinct events by arrival as ``step``, and add the ``VITALS``.
+
+    These are means over the last ``window_size`` events, where a missing reading counts as 0.
+    """
+    readings = {name: F.col(column) for name, column in VITALS.items()}
+    return (
+        Timeline.of(events, ["user_id"], ["seq"], drop_copies=True)
+        .trailing_sums(window, "step", **readings)
+        .to_frame()
+        .withColumn("window_size", F.least("step", F.lit(window)))
+        .withColumns({name: F.col(name) / F.col("window_size") for name in VITALS})
+    )
 
 
 def signal_readings(facts: Facts) -> DataFrame:
@@ -97,11 +106,10 @@ def build_features(facts: Facts, horizon: Horizon = Horizon()) -> DataFrame:
         .where("user_id IS NOT NULL")
         .selectExpr("user_id", "unix_micros(event_ts) AS at", "seq", *VITALS.values())
     )
+    steps = with_rolling_vitals(events, horizon.window)
     latest = {name: running_last(F.col(name)) for name in SIGNALS}
-    informed = as_of_join(events, signal_readings(facts), ["user_id"], latest, drop_copies=True)
-    arrivals = Timeline.of(informed, ["user_id"], ["seq"], like=events)
-    steps = with_rolling_vitals(arrivals, horizon.window).running(step=running_sum(F.lit(1)))
-    return steps.to_frame().selectExpr(
+    informed = as_of_join(steps, signal_readings(facts), ["user_id"], latest, probes_like=events)
+    return informed.selectExpr(
         "user_id",
         "step",
         "seq",

@@ -1,11 +1,11 @@
 """What one task does with its share of the episodes: replay them and sum up gradients.
 
-This is the arithmetic of proximal policy optimisation (Schulman et al., 2017) for a linear Gaussian
-policy with a linear value estimate. It depends on no other part of the library, so that it can be
-sent along with the tasks. Arrays are indexed by episode, then step.
+This is the policy gradient with generalised advantage estimation (Schulman et al., 2016) for a
+linear Gaussian policy and a linear value estimate. It depends on no other part of the library, so
+that it can be sent along with the tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pandas as pd
 BIAS_ROW, LOG_STD_ROW = -2, -1
 ACTIONS, VALUE = slice(0, 2), 2
 
-# What a pass sums up after the gradient. The last six are the sums and sums of squares of the
+# What a replay sums up after the gradient. The last six are the sums and sums of squares of the
 # running returns, of the value targets and of the value estimate's errors.
 TOTALS = (
     "episodes",
@@ -30,7 +30,22 @@ TOTALS = (
     "error_sq",
 )
 
-_EPISODES_AT_ONCE = 256
+_EPISODES_AT_ONCE = 128
+
+Tally = Callable[[pd.DataFrame], np.ndarray]
+
+
+def sum_tallies(tally: Tally, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sum of ``tally`` over a task's episodes, as one row per element."""
+    sums = None
+    for batch in batches:
+        # Episodes of like length waste little padding.
+        by_length = batch.iloc[np.argsort(batch["vectors"].map(len))]
+        for start in range(0, len(batch), _EPISODES_AT_ONCE):
+            part = tally(by_length.iloc[start : start + _EPISODES_AT_ONCE])
+            sums = part if sums is None else sums + part
+    if sums is not None:
+        yield pd.DataFrame({"position": np.arange(len(sums)), "value": sums})
 
 
 @dataclass(frozen=True)
@@ -46,103 +61,83 @@ class Rules:
     discount: float
     decay: float
     reward_memory: float
-    ratio_clip: float
-    value_weight: float
+
+    def unpack(self, episodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Feature vectors by episode and step, padded at the end, and a mask of the real steps."""
+        width = len(self.centre)
+        lengths = episodes["vectors"].map(len).to_numpy() // width
+        is_step = np.arange(lengths.max()) < lengths[:, None]
+        vectors = np.zeros((*is_step.shape, width))
+        vectors[is_step] = np.concatenate(episodes["vectors"].tolist()).reshape(-1, width)
+        return vectors, is_step
+
+    def observe(self, vectors: np.ndarray, is_step: np.ndarray) -> np.ndarray:
+        """One row per real step: its standardised observation, then a 1 for the bias."""
+        padded = np.pad(vectors, [(0, 0), (self.window - 1, 0), (0, 0)])
+        scaled = np.clip((padded - self.centre) * self.scale, -self.clip, self.clip)
+        flat, width = scaled.reshape(len(vectors), -1), len(self.centre)
+        windows = np.lib.stride_tricks.sliding_window_view(flat, self.window * width, axis=1)
+        return np.pad(windows[:, ::width][is_step], [(0, 0), (0, 1)], constant_values=1.0)
+
+    def observation_products(self, episodes: pd.DataFrame) -> np.ndarray:
+        seen = self.observe(*self.unpack(episodes))
+        return (seen.T @ seen).ravel()
 
 
 @dataclass(frozen=True)
 class Replay:
-    """One pass: ``acting`` chooses the actions, and the gradient is taken at ``learning``.
+    """A tally of the gradient at ``parameters``, followed by the ``TOTALS``.
 
-    Exploration noise depends only on ``noise_seed`` and the episode's id. So later passes, and the
-    retry of a lost task, repeat a rollout exactly without it being stored. Without a seed the policy
-    takes its mean action, as in an evaluation.
+    Exploration noise depends only on ``noise_seed`` and the episode's id, so the retry of a lost
+    task repeats its rollout exactly. Without a seed the policy takes its mean action, as in an
+    evaluation.
+
+    Most of a reward comes from signals that the agent cannot influence. Playing each episode with
+    the noise and with its opposite cancels that part out of the gradient.
     """
 
     rules: Rules
-    acting: np.ndarray
-    learning: np.ndarray
+    parameters: np.ndarray
     reward_spread: float
     noise_seed: tuple[int, ...] | None
 
-    def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(self.acting.size + len(TOTALS))
-        for batch in batches:
-            # Episodes of like length waste little padding.
-            batch = batch.iloc[np.argsort(batch["vectors"].map(len), kind="stable")]
-            for start in range(0, len(batch), _EPISODES_AT_ONCE):
-                sums += self._replay(batch.iloc[start : start + _EPISODES_AT_ONCE])
-        yield pd.DataFrame({"position": np.arange(len(sums)), "value": sums})
-
-    def _replay(self, episodes: pd.DataFrame) -> np.ndarray:
-        rules = self.rules
-        vectors, is_step = _pad(episodes["vectors"], len(rules.centre))
-        seen = self._observe(vectors)
-        outputs = seen @ self.acting[:BIAS_ROW] + self.acting[BIAS_ROW]
-        noise = self._noise(episodes["episode_id"], is_step.shape[1])
-        actions = outputs[..., ACTIONS] + np.exp(self.acting[LOG_STD_ROW, ACTIONS]) * noise
-
-        rises = np.diff(vectors, axis=1, prepend=0.0) @ rules.rise_rewards
-        changes = np.linalg.norm(np.clip(actions, -1, 1), axis=-1)
-        rewards = (rises - rules.change_penalty * changes) * is_step
-        running = _discounted_sums(rewards, rules.reward_memory)[is_step]
+    def __call__(self, episodes: pd.DataFrame) -> np.ndarray:
+        vectors, is_step = self.rules.unpack(episodes)
+        seen = self.rules.observe(vectors, is_step)
+        rises = (np.diff(vectors, axis=1, prepend=0.0) @ self.rules.rise_rewards)[is_step]
+        if self.noise_seed is None:
+            return self._play(seen, rises, is_step, np.zeros((len(seen), 2)))
+        noise = np.concatenate(
+            [
+                np.random.default_rng([*self.noise_seed, abs(number)]).standard_normal((steps, 2))
+                for number, steps in zip(episodes["episode_id"], is_step.sum(axis=1), strict=True)
+            ]
+        )
+        return sum(self._play(seen, rises, is_step, sign * noise) for sign in (1, -1)) / 2
+
+    def _play(
+        self, seen: np.ndarray, rises: np.ndarray, is_step: np.ndarray, noise: np.ndarray
+    ) -> np.ndarray:
+        rules, exploration = self.rules, np.exp(self.parameters[LOG_STD_ROW, ACTIONS])
+        outputs = seen @ self.parameters[:LOG_STD_ROW]
+        actions = np.clip(outputs[:, ACTIONS] + exploration * noise, -1, 1)
 
-        values = outputs[..., VALUE] * is_step
+        rewards, values = np.zeros((2, *is_step.shape))
+        rewards[is_step] = rises - rules.change_penalty * np.linalg.norm(actions, axis=1)
+        values[is_step] = outputs[:, VALUE]
         next_values = np.pad(values[:, 1:], [(0, 0), (0, 1)])
         residuals = rewards / self.reward_spread + rules.discount * next_values - values
-        ahead = _discounted_sums(residuals[:, ::-1], rules.discount * rules.decay)[:, ::-1]
-        advantages, targets = ahead[is_step], (ahead + values)[is_step]
+        backwards = _discounted_sums(residuals[:, ::-1], rules.discount * rules.decay)
+        advantages = backwards[:, ::-1][is_step]
 
-        gradient = self._gradient(seen[is_step], actions[is_step], noise[is_step], advantages, targets)
-        totals = [len(episodes), is_step.sum(), rewards.sum()]
-        for series in (running, targets, advantages):
+        # The value estimate's target is itself plus the advantage, so the advantage is its error.
+        by_output = np.column_stack([advantages[:, None] * noise / exploration, advantages])
+        by_log_std = np.append(advantages @ (noise**2 - 1), 0.0)
+        totals = [len(is_step), len(seen), rewards.sum()]
+        running = _discounted_sums(rewards, rules.reward_memory)[is_step]
+        for series in (running, advantages + outputs[:, VALUE], advantages):
             totals += [series.sum(), series @ series]
-        return np.concatenate([gradient.ravel(), totals])
-
-    def _observe(self, vectors: np.ndarray) -> np.ndarray:
-        rules = self.rules
-        padded = np.pad(vectors, [(0, 0), (rules.window - 1, 0), (0, 0)])
-        scaled = np.clip((padded - rules.centre) * rules.scale, -rules.clip, rules.clip)
-        flat, width = scaled.reshape(len(vectors), -1), len(rules.centre)
-        windows = np.lib.stride_tricks.sliding_window_view(flat, rules.window * width, axis=1)
-        return np.ascontiguousarray(windows[:, ::width])
-
-    def _noise(self, episode_ids: pd.Series, steps: int) -> np.ndarray:
-        if self.noise_seed is None:
-            return np.zeros((len(episode_ids), steps, 2))
-        generators = (np.random.default_rng([*self.noise_seed, abs(i)]) for i in episode_ids)
-        return np.stack([generator.standard_normal((steps, 2)) for generator in generators])
-
-    def _gradient(
-        self,
-        seen: np.ndarray,
-        actions: np.ndarray,
-        noise: np.ndarray,
-        advantages: np.ndarray,
-        targets: np.ndarray,
-    ) -> np.ndarray:
-        """The ascent direction of the clipped surrogate minus the value error, summed over steps."""
-        outputs = seen @ self.learning[:BIAS_ROW] + self.learning[BIAS_ROW]
-        log_std = self.learning[LOG_STD_ROW, ACTIONS]
-        surprise = (actions - outputs[:, ACTIONS]) / np.exp(log_std)
-        log_ratios = (noise**2 - surprise**2) / 2 + self.acting[LOG_STD_ROW, ACTIONS] - log_std
-        ratio = np.exp(log_ratios.sum(axis=1))
-        unclipped = np.sign(advantages) * (ratio - 1) < self.rules.ratio_clip
-        pull = (ratio * advantages * unclipped)[:, None]
-
-        value_pull = 2 * self.rules.value_weight * (targets - outputs[:, VALUE])
-        by_output = np.column_stack([pull * surprise / np.exp(log_std), value_pull])
-        by_log_std = np.append((pull * (surprise**2 - 1)).sum(axis=0), 0.0)
-        return np.vstack([seen.T @ by_output, by_output.sum(axis=0), by_log_std])
-
-
-def _pad(flat_episodes: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Episodes as one array, padded with zeros at the end, and a mask of the real steps."""
-    lengths = flat_episodes.map(len).to_numpy() // width
-    is_step = np.arange(lengths.max()) < lengths[:, None]
-    vectors = np.zeros((*is_step.shape, width))
-    vectors[is_step] = np.concatenate(flat_episodes.tolist()).reshape(-1, width)
-    return vectors, is_step
+        return np.concatenate([(seen.T @ by_output).ravel(), by_log_std, totals])
 
 
 def _discounted_sums(values: np.ndarray, discount: float) -> np.ndarray:

@@ -1,11 +1,16 @@
 """Training the coaching policy by reinforcement learning on replayed episodes.
 
 Logged steps supply what the agent sees, and the agent's own actions are rewarded by the usual rule.
-Training is data-parallel: in each pass every task replays its episodes, Spark adds up the gradients,
-and only their sum, a few hundred numbers, comes back to update the parameters.
+Training is data-parallel: in each pass every task replays its episodes, Spark adds up the
+gradients, and only their sum, a few hundred numbers, comes back to update the parameters.
+
+A pass over all episodes is expensive, so each must count. Steps follow the natural gradient
+(Kakade, 2001), which needs tens of passes where the plain one would need thousands: the values of
+an observation are so alike that they all pull the same way.
 """
 
 from dataclasses import astuple, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +22,7 @@ from pulseloom.agent import replay
 from pulseloom.agent.features import FEATURES, Horizon, pack_episodes, read_features
 from pulseloom.agent.moments import Moments
 from pulseloom.agent.policy import Policy
-from pulseloom.agent.replay import ACTIONS, BIAS_ROW, LOG_STD_ROW, Replay, Rules
+from pulseloom.agent.replay import ACTIONS, BIAS_ROW, LOG_STD_ROW, VALUE, Replay, Rules
 from pulseloom.agent.rewards import (
     ACTION,
     ADVANTAGE_DECAY,
@@ -31,26 +36,32 @@ from pulseloom.sources import files
 from pulseloom.sources.tables import DataDir, small_table
 from pulseloom.workspace import cached, fresh_folder, materialize
 
+cloudpickle.register_pickle_by_value(replay)
+
 # One user in this many is held out for evaluation.
 HELD_OUT_EVERY = 5
 
+# Keeps steps short along the directions in which observations hardly vary.
+DAMPING = 0.05
+
+Totals = dict[str, float]
+
 
 @dataclass(frozen=True)
 class Schedule:
     """How long and how fast one run trains.
 
-    An update rolls the policy out once and takes ``epochs`` gradient steps on that rollout. The
-    learning rate falls linearly to zero over the run, which stops early once ``patience``
+    An update rolls the policy out once and takes one step. That moves the actions by
+    ``learning_rate`` times their exploration noise, falling linearly to zero over the run, and
+    closes ``value_rate`` of the value estimate's gap. The run stops early once ``patience``
     evaluations in a row have not beaten the best so far.
     """
 
-    updates: int = 8
-    epochs: int = 2
-    learning_rate: float = 0.01
-    ratio_clip: float = 0.1
+    updates: int = 9
+    learning_rate: float = 0.4
+    value_rate: float = 0.5
     entropy_weight: float = 0.01
-    value_weight: float = 0.5
-    evaluate_every: int = 2
+    evaluate_every: int = 3
     patience: int = 3
     seed: int = 0
 
@@ -77,9 +88,6 @@ class Progress:
     """Everything beyond the policy's scaling that a later run needs to carry on."""
 
     parameters: np.ndarray
-    momentum: np.ndarray
-    magnitude: np.ndarray
-    gradient_steps: int = 0
     updates: int = 0
     trained_steps: int = 0
     best_return: float | None = None
@@ -90,35 +98,25 @@ class Progress:
         weights = policy.weights.reshape(-1, len(ACTION))
         parameters = np.zeros((len(weights) + 2, len(ACTION) + 1))
         parameters[:LOG_STD_ROW, ACTIONS] = np.vstack([weights, policy.bias])
-        return cls(parameters, np.zeros_like(parameters), np.zeros(parameters.shape[1]))
-
-    def ascend(self, gradient: np.ndarray, rate: float) -> None:
-        """An Adam step with one scale per output, as neighbouring inputs are nearly the same."""
-        self.gradient_steps += 1
-        self.momentum = 0.5 * self.momentum + 0.5 * gradient
-        self.magnitude = 0.9 * self.magnitude + 0.1 * np.mean(gradient**2, axis=0)
-        direction = self.momentum / (1 - 0.5**self.gradient_steps)
-        size = np.sqrt(self.magnitude / (1 - 0.9**self.gradient_steps)) + 1e-12
-        self.parameters = self.parameters + rate * direction / size
+        return cls(parameters)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        saved = {n: v.tolist() if isinstance(v, np.ndarray) else v for n, v in vars(self).items()}
-        files.write_json(spark, path, {**saved, "returns": astuple(self.returns)})
+        plain = {"parameters": self.parameters.tolist(), "returns": astuple(self.returns)}
+        files.write_json(spark, path, vars(self) | plain)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         saved = files.read_json(spark, path)
-        returns = Moments(*saved.pop("returns"))
-        values = {n: np.array(v) if isinstance(v, list) else v for n, v in saved.items()}
-        return cls(**values, returns=returns)
+        typed = {"parameters": np.array(saved["parameters"]), "returns": Moments(*saved["returns"])}
+        return cls(**saved | typed)
 
 
 class Trainer:
     """Improves ``policy``, keeping the latest and the best version of it in ``folder``."""
 
-    def __init__(self, spark: SparkSession, policy: Policy, schedule: Schedule, folder: str) -> None:
+    def __init__(self, spark: SparkSession, policy: Policy, schedule: Schedule, folder: str):
         self._spark, self._start, self._schedule, self._folder = spark, policy, schedule, folder
-        self._rules = _rules_for(policy, schedule)
+        self._rules = replay_rules(policy, schedule)
         self._progress_path = f"{folder}/training_progress.json"
         if files.exists(spark, self._progress_path):
             self._progress = Progress.load(spark, self._progress_path)
@@ -129,10 +127,12 @@ class Trainer:
         """Run the schedule. The first evaluation is of the policy as it was found."""
         schedule = self._schedule
         log = [self._evaluate(held_out)]
+        curvature = self._curvature(training)
+        if curvature is None:
+            return log
         for done in range(schedule.updates):
-            totals = self._update(training, schedule.learning_rate * (1 - done / schedule.updates))
-            if not totals["steps"]:
-                break
+            rate = schedule.learning_rate * (1 - done / schedule.updates)
+            totals = self._update(training, curvature, rate)
             if (done + 1) % schedule.evaluate_every == 0 or done + 1 == schedule.updates:
                 log.append(self._evaluate(held_out, totals))
                 recent = log[1:][-schedule.patience :]
@@ -140,27 +140,41 @@ class Trainer:
                     break
         return log
 
-    def _update(self, episodes: DataFrame, rate: float) -> dict[str, float]:
-        progress, schedule = self._progress, self._schedule
-        acting, seed = progress.parameters, (schedule.seed, progress.updates)
+    def _curvature(self, episodes: DataFrame) -> np.ndarray | None:
+        """The damped mean products of the observations' values; None without episodes."""
+        width = len(self._progress.parameters) - 1
+        products = _sum_over(episodes, self._rules.observation_products, width * width)
+        steps = products[-1]
+        return products.reshape(width, width) / steps + DAMPING * np.eye(width) if steps else None
+
+    def _update(self, episodes: DataFrame, curvature: np.ndarray, rate: float) -> Totals:
+        progress = self._progress
+        seed = (self._schedule.seed, progress.updates)
         if not progress.returns.count:
-            progress.returns = _moments(self._replay(episodes, acting, seed)[1], "running")
-        for _ in range(schedule.epochs):
-            gradient, totals = self._replay(episodes, acting, seed)
-            if not totals["steps"]:
-                return totals
-            gradient /= totals["steps"]
-            gradient[LOG_STD_ROW, ACTIONS] += schedule.entropy_weight
-            progress.ascend(gradient, rate)
+            progress.returns = _moments(self._replay(episodes, seed)[1], "running")
+        gradient, totals = self._replay(episodes, seed)
+        progress.parameters += self._natural_step(gradient / totals["steps"], curvature, rate)
         progress.updates += 1
         progress.trained_steps += int(totals["steps"])
         progress.returns += _moments(totals, "running")
         return totals
 
-    def _evaluate(self, held_out: DataFrame, trained: dict[str, float] | None = None) -> Evaluation:
+    def _natural_step(self, gradient: np.ndarray, curvature: np.ndarray, rate: float) -> np.ndarray:
+        """The gradient divided by the Fisher information of a Gaussian policy, at a set length."""
+        entropy_bonus = self._schedule.entropy_weight / self._progress.returns.spread
+        gradient[LOG_STD_ROW, ACTIONS] += entropy_bonus
+        by_weight = np.linalg.solve(curvature, gradient[:LOG_STD_ROW])
+        by_weight[:, ACTIONS] *= np.exp(2 * self._progress.parameters[LOG_STD_ROW, ACTIONS])
+        step = np.vstack([by_weight, gradient[LOG_STD_ROW] / 2])
+        length = np.sqrt(np.sum(step[:, ACTIONS] * gradient[:, ACTIONS]))
+        step[:, ACTIONS] *= rate / max(length, 1e-12)
+        step[:, VALUE] *= self._schedule.value_rate
+        return step
+
+    def _evaluate(self, held_out: DataFrame, trained: Totals | None = None) -> Evaluation:
         """Score the policy's mean actions on the held-out users, and save it."""
         progress = self._progress
-        score = _mean_return(self._replay(held_out, progress.parameters, noise_seed=None)[1])
+        score = _mean_return(self._replay(held_out, noise_seed=None)[1])
         is_best = score is None or progress.best_return is None or score > progress.best_return
         policy = replace(
             self._start,
@@ -176,52 +190,53 @@ class Trainer:
         return Evaluation(progress.updates, progress.trained_steps, *fit, score, is_best)
 
     def _replay(
-        self, episodes: DataFrame, acting: np.ndarray, noise_seed: tuple[int, ...] | None
-    ) -> tuple[np.ndarray, dict[str, float]]:
-        progress = self._progress
-        task = Replay(self._rules, acting, progress.parameters, progress.returns.spread, noise_seed)
-        partial_sums = episodes.mapInPandas(task, "position int, value double")
-        sums = np.zeros(acting.size + len(replay.TOTALS))
-        for position, value in partial_sums.groupBy("position").sum("value").collect():
-            sums[position] = value
-        totals = dict(zip(replay.TOTALS, sums[acting.size :].tolist(), strict=True))
-        return sums[: acting.size].reshape(acting.shape), totals
+        self, episodes: DataFrame, noise_seed: tuple[int, ...] | None
+    ) -> tuple[np.ndarray, Totals]:
+        parameters = self._progress.parameters
+        tally = Replay(self._rules, parameters, self._progress.returns.spread, noise_seed)
+        sums = _sum_over(episodes, tally, parameters.size + len(replay.TOTALS))
+        totals = dict(zip(replay.TOTALS, sums[parameters.size :].tolist(), strict=True))
+        return sums[: parameters.size].reshape(parameters.shape), totals
 
 
-def _rules_for(policy: Policy, schedule: Schedule) -> Rules:
-    stats = [policy.stats[name] for name in FEATURES]
-    return Rules(
-        window=len(policy.weights),
-        centre=np.array([moments.mean for moments in stats]),
-        scale=np.array([1 / moments.spread if moments.variance else 0.0 for moments in stats]),
-        clip=policy.clip,
-        rise_rewards=IMPROVEMENT_WEIGHT * np.isin(FEATURES, REWARDED_SIGNALS),
-        change_penalty=CHANGE_PENALTY,
-        discount=DISCOUNT,
-        decay=ADVANTAGE_DECAY,
-        reward_memory=REWARD_MEMORY,
-        ratio_clip=schedule.ratio_clip,
-        value_weight=schedule.value_weight,
-    )
+def _sum_over(episodes: DataFrame, tally: replay.Tally, size: int) -> np.ndarray:
+    by_task = episodes.mapInPandas(partial(replay.sum_tallies, tally), "position int, value double")
+    summed = by_task.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(size)
+    sums[summed["position"].to_numpy()] = summed["value"].to_numpy()
+    return sums
 
 
-def _moments(totals: dict[str, float], name: str) -> Moments:
+def _moments(totals: Totals, name: str) -> Moments:
     steps = totals["steps"]
-    if not steps:
-        return Moments()
     mean = totals[name] / steps
     return Moments(int(steps), mean, max(totals[f"{name}_sq"] / steps - mean**2, 0.0))
 
 
-def _mean_return(totals: dict[str, float]) -> float | None:
+def _mean_return(totals: Totals) -> float | None:
     return totals["reward"] / totals["episodes"] if totals["episodes"] else None
 
 
-def _explained_variance(totals: dict[str, float]) -> float | None:
+def _explained_variance(totals: Totals) -> float | None:
     variance = _moments(totals, "target").variance
     return 1 - _moments(totals, "error").variance / variance if variance else None
 
 
+def replay_rules(policy: Policy, schedule: Schedule) -> Rules:
+    stats = [policy.stats[name] for name in FEATURES]
+    return Rules(
+        window=len(policy.weights),
+        centre=np.array([moments.mean for moments in stats]),
+        scale=np.array([1 / moments.spread if moments.variance else 0.0 for moments in stats]),
+        clip=policy.clip,
+        rise_rewards=IMPROVEMENT_WEIGHT * np.isin(FEATURES, REWARDED_SIGNALS),
+        change_penalty=CHANGE_PENALTY,
+        discount=DISCOUNT,
+        decay=ADVANTAGE_DECAY,
+        reward_memory=REWARD_MEMORY,
+    )
+
+
 def random_policy(features: DataFrame, window: int, seed: int) -> Policy:
     """An untrained policy, with scaling fitted to ``features``."""
     shape = (window, len(FEATURES), len(ACTION))
@@ -229,6 +244,10 @@ def random_policy(features: DataFrame, window: int, seed: int) -> Policy:
     return Policy(measure_columns(features), CLIP, weights, np.zeros(len(ACTION)))
 
 
+def replayable_episodes(features: DataFrame) -> DataFrame:
+    return pack_episodes(features).selectExpr("xxhash64(user_id, episode) AS episode_id", "vectors")
+
+
 def train_policy(
     spark: SparkSession,
     data_dir: DataDir,
@@ -240,11 +259,12 @@ def train_policy(
 ) -> DataFrame:
     """Train the coaching policy with periodic evaluation and early stopping; return the log.
 
-    A run carries on from the policy, scaling and optimiser state saved in ``output_dir``. The first
+    A run carries on from the policy, scaling and value estimate saved in ``output_dir``. The first
     one starts from the policy at ``start_from``, or else from a random one.
     """
     output_dir = output_dir or fresh_folder(spark, "agent")
-    features = materialize(read_features(spark, data_dir, horizon), "features")
+    steps = read_features(spark, data_dir, horizon).select("user_id", "episode", "step", *FEATURES)
+    features = materialize(steps, "features")
     if files.exists(spark, f"{output_dir}/policy.json"):
         start_from = f"{output_dir}/policy.json"
     if start_from:
@@ -252,13 +272,10 @@ def train_policy(
     else:
         policy = random_policy(features, horizon.window, schedule.seed)
 
-    def episodes(users: DataFrame) -> DataFrame:
-        return pack_episodes(users).selectExpr("xxhash64(user_id, episode) AS episode_id", "vectors")
-
     is_held_out = F.pmod(F.xxhash64("user_id"), F.lit(HELD_OUT_EVERY)) == 0
     with (
-        cached(episodes(features.where(~is_held_out))) as training,
-        cached(episodes(features.where(is_held_out))) as held_out,
+        cached(replayable_episodes(features.where(~is_held_out))) as training,
+        cached(replayable_episodes(features.where(is_held_out))) as held_out,
     ):
         log = Trainer(spark, policy, schedule, output_dir).train(training, held_out)
     return small_table(spark, log, _LOG_SCHEMA)

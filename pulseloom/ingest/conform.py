@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.json_values import array_elements, as_number, as_string, member
 from pulseloom.functions.times import zoneless_as_utc
+from pulseloom.operators.selection import without_copies
 from pulseloom.profiles.profile import current_profiles
 from pulseloom.sources.csv_layout import (
     FEEDBACK_CSV,
@@ -67,7 +68,7 @@ def in_layout_of(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
 
 def convert_minutes(minutes: DataFrame) -> DataFrame:
     """Per-minute rows as fitness events. Overlapping exports repeat rows, which count once."""
-    return minutes.select(
+    return without_copies(minutes, "event_id").select(
         "event_id",
         "user_id",
         "device_id",
@@ -80,7 +81,7 @@ def convert_minutes(minutes: DataFrame) -> DataFrame:
         "gps_lon",
         "step_increment",
         zoneless_as_utc(F.col("event_ts")).alias("event_ts"),
-    ).distinct()
+    )
 
 
 def convert_sleep(sessions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.json_values import array_elements, as_integer, as_string, is_missing, member
 from pulseloom.functions.times import MINUTE
+from pulseloom.operators.selection import without_copies
 from pulseloom.sources.csv_layout import NUTRITION_CSV, load_records
 from pulseloom.sources.schemas import (
     CSV_LINES,
@@ -39,26 +40,26 @@ def derive_workout_metrics(events: DataFrame) -> DataFrame:
     met = F.try_element_at(F.create_map(*(F.lit(x) for pair in METS.items() for x in pair)), activity)
     speed = F.try_divide(F.col("distance_m") / 1000, hours)
     calories = met * BODY_WEIGHT_KG * hours * KCAL_PER_MET_KG_HOUR
-    return events.select(
+    return without_copies(events, "seq").select(
         "seq",
         "event_id",
         "user_id",
         "activity_type",
         F.when(activity.isin(*ACTIVITIES_WITH_DISTANCE), speed).alias("speed_kmh"),
         calories.try_cast("bigint").alias("met_calories"),
-    ).distinct()
+    )
 
 
 def derive_step_metrics(minutes: DataFrame) -> DataFrame:
     steps = F.col("step_increment")
-    return minutes.select(
+    return without_copies(minutes, "event_id").select(
         "event_id",
         "user_id",
         F.bround(steps * METRES_PER_STEP, 2).alias("step_distance_m"),
         F.bround(steps * KCAL_PER_STEP, 3).alias("step_kcal"),
         steps.alias("cadence_spm"),
         F.col("activity_type").eqNullSafe("rest").alias("sedentary_flag"),
-    ).distinct()
+    )
 
 
 def derive_sleep_stages(sessions: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def total_food_items(meals: DataFrame, foods: DataFrame) -> DataFrame:
     """
     item = F.col("item")
     quantity = member(item, "qty")
-    items = meals.select("*", F.posexplode_outer(array_elements(F.col("food_items"))).alias("position", "item")).withColumns(
+    each_item = F.posexplode_outer(array_elements(F.col("food_items"))).alias("position", "item")
+    items = meals.select("*", each_item).withColumns(
         {
             "food_name": as_string(member(item, "name")),
             "servings": F.when(is_missing(quantity), 1).otherwise(as_integer(quantity)),

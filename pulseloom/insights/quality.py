@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.defaults import AS_OF
 from pulseloom.functions.times import HOUR, instant
+from pulseloom.operators.selection import without_copies
 from pulseloom.operators.timeline import Timeline, running_max
 from pulseloom.profiles.profile import current_devices
 from pulseloom.sources.schemas import DEVICES, FITNESS_EVENTS, SLEEP_SESSIONS, USERS
@@ -54,9 +55,9 @@ def audit_facts(facts: Facts, users: DataFrame, as_of: datetime) -> DataFrame:
 
 def _count_entries(rows: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
     """The counts that take each ``seq`` once. Users are looked up only after totalling by user."""
-    owner = ["table_name", "user_id"]
-    entries = rows.select(*owner, "seq", "at", F.isnotnull("record_id").alias("has_id")).distinct()
-    arrivals = Timeline.of(entries, owner, ["seq"], like=rows)
+    owner = ["user_id", "table_name"]
+    entries = rows.select(*owner, "seq", "at", F.isnotnull("record_id").alias("has_id"))
+    arrivals = Timeline.of(entries, owner, ["seq"], drop_copies=True)
     conditions = {
         "entries": F.lit(True),
         "with_id": F.col("has_id"),
@@ -85,14 +86,13 @@ def reconcile_devices(devices: DataFrame, events: DataFrame, sessions: DataFrame
     rows without a join, and a device that many users share is never gathered into one task.
     """
     register = current_devices(devices, "user_id", "model").withColumn("is_owner", F.lit(True))
-    workouts = events.selectExpr(
-        "seq",
+    workouts = without_copies(events, "seq").selectExpr(
         "device_id",
         "user_id",
         "event_ts AS last_used_ts",
         "1 AS event_count",
         "int(heart_rate_bpm IS NULL) AS missing_hr",
-    ).distinct()
+    )
     nights = sessions.selectExpr("device_id", "user_id", "end_ts AS last_used_ts", "1 AS sleep_count")
     totals = [
         *(F.zeroifnull(F.sum(n)).alias(n) for n in ("event_count", "sleep_count", "missing_hr")),

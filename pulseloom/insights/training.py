@@ -29,16 +29,13 @@ def merge_into_sessions(events: DataFrame, max_pause_minutes: int = MAX_PAUSE_MI
     Knowing the latest end of all earlier events settles both whether an event opens a session and
     how much of its time is not covered yet.
     """
-
-    def as_spans(rows: DataFrame) -> DataFrame:
-        start = F.unix_micros("event_ts")
-        return rows.withColumns({"start": start, "end": start + training_seconds() * SECOND})
-
-    readings = ("event_ts", "duration_s", "step_increment", "heart_rate_bpm")
-    spans = as_spans(attributed_entries(events, FITNESS_EVENTS, *readings))
+    start = F.unix_micros("event_ts")
+    spans = events.dropna(subset=["user_id", "event_ts"]).withColumns(
+        {"start": start, "end": start + training_seconds() * SECOND}
+    )
     opens_session = F.expr(f"covered IS NULL OR start > covered + {max_pause_minutes * MINUTE}")
     labelled = (
-        Timeline.of(spans, ["user_id"], ["start", "seq"], like=as_spans(events))
+        Timeline.of(spans, ["user_id"], ["start", "seq"], drop_copies=True)
         .running(covered=running_max(F.col("end")), include_current=False)
         .running(opened=running_max(F.when(opens_session, F.col("start"))))
         .to_frame()
@@ -55,8 +52,8 @@ def merge_into_sessions(events: DataFrame, max_pause_minutes: int = MAX_PAUSE_MI
 def find_step_streaks(events: DataFrame, as_of: datetime, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """Per user: days at ``goal``, their longest run, and the run up to the day before ``as_of``."""
     days = (
-        attributed_entries(events, FITNESS_EVENTS, utc_date("event_ts").alias("day"), "step_increment")
-        .groupBy("user_id", "day")
+        attributed_entries(events, FITNESS_EVENTS)
+        .groupBy("user_id", utc_date("event_ts").alias("day"))
         .agg((F.zeroifnull(F.sum("step_increment")) >= goal).alias("at_goal"))
     )
     by_day = Window.partitionBy("user_id").orderBy("day")
@@ -84,10 +81,9 @@ def split_time_by_zone(events: DataFrame, users: DataFrame, as_of: datetime) ->
     Events are first totalled by heart rate, so that even the heaviest user brings only a few
     hundred rows a week to the join with the profiles.
     """
-    week = week_start("event_ts").alias("week_start")
     by_rate = (
-        attributed_entries(events, FITNESS_EVENTS, week, "heart_rate_bpm", "duration_s")
-        .groupBy("user_id", "week_start", "heart_rate_bpm")
+        attributed_entries(events, FITNESS_EVENTS)
+        .groupBy("user_id", week_start("event_ts").alias("week_start"), "heart_rate_bpm")
         .agg(F.count("*").alias("events"), F.sum(training_seconds()).alias("seconds"))
     )
     reached = [f"bigint(heart_rate_bpm * 100 >= max_hr_estimate * {t})" for t in ZONE_THRESHOLDS]
@@ -108,13 +104,13 @@ def rank_among_peers(events: DataFrame, users: DataFrame) -> DataFrame:
     running count over the histogram of step totals, and are joined back.
     """
     group = ["week_start", "peer_group"]
-    week = week_start("event_ts").alias("week_start")
+    peer_group = F.coalesce("goal_type", F.lit("unknown")).alias("peer_group")
     weeks = materialize(
-        attributed_entries(events, FITNESS_EVENTS, week, "step_increment")
-        .groupBy("user_id", "week_start")
+        attributed_entries(events, FITNESS_EVENTS)
+        .groupBy("user_id", week_start("event_ts").alias("week_start"))
         .agg(F.zeroifnull(F.sum("step_increment")).alias("steps"))
         .join(current_profiles(users, "goal_type"), "user_id", "left")
-        .selectExpr("user_id", "week_start", "coalesce(goal_type, 'unknown') AS peer_group", "steps"),
+        .select("user_id", "week_start", peer_group, "steps"),
         "weekly-steps",
     )
     histogram = weeks.groupBy(*group, "steps").agg(F.count("*").alias("tied"))

@@ -15,6 +15,7 @@ from pulseloom.sources.schemas import (
     NUTRITION_LOGS,
     SLEEP_SESSIONS,
     USERS,
+    StreamedTable,
 )
 from pulseloom.sources.tables import (
     DataDir,
@@ -42,18 +43,13 @@ CORRELATED_PAIRS = {
 MIN_CORRELATED_DAYS = 3
 
 
+def _by_day(rows: DataFrame, table: StreamedTable, day: str) -> DataFrame:
+    return attributed_entries(rows, table).withColumn(day, utc_date(table.time))
+
+
 def balance_energy(meals: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
-    eaten = attributed_entries(
-        meals,
-        NUTRITION_LOGS,
-        utc_date("log_ts").alias("log_date"),
-        F.lit(1).alias("meal"),
-        "calories",
-        *(f"{macro}_g" for macro in MACROS),
-    )
-    burned = attributed_entries(
-        events, FITNESS_EVENTS, utc_date("event_ts").alias("log_date"), "calories_burned"
-    )
+    eaten = _by_day(meals, NUTRITION_LOGS, "log_date").withColumn("meal", F.lit(1))
+    burned = _by_day(events, FITNESS_EVENTS, "log_date")
     totals = {"meals": "meal", "calories_in": "calories", "calories_out": "calories_burned"}
     totals |= {macro: f"{macro}_g" for macro in MACROS}
     days = (
@@ -122,10 +118,6 @@ def _energy_after(nights: DataFrame, feedback: DataFrame) -> DataFrame:
 
 def correlate_days(facts: Facts) -> DataFrame:
     """Pearson's coefficient of each pair of daily measures, over a user's days that have both."""
-    readings = [
-        attributed_entries(facts[t], t, utc_date(t.time).alias("day"), *DAILY_MEASURES[t])
-        for t in FACTS
-    ]
     daily = [
         F.expr(f"double({how}({column})) AS {column}")
         for measures in DAILY_MEASURES.values()
@@ -135,7 +127,7 @@ def correlate_days(facts: Facts) -> DataFrame:
     # Unlike ``corr``, this gives null instead of an error when a measure is constant.
     pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
     return (
-        union_all(readings)
+        union_all([_by_day(facts[table], table, "day") for table in FACTS])
         .groupBy("user_id", "day")
         .agg(*daily)
         .selectExpr("user_id", f"stack({len(CORRELATED_PAIRS)}, {pairs}) AS (pair_name, x, y)")

@@ -75,13 +75,12 @@ class Segmentation:
 
 def describe_habits(events: DataFrame) -> DataFrame:
     """One row of ``HABITS`` per user. Missing readings count as 0."""
-    added = [F.expr(f"coalesce({value}, 0) AS {name}") for name, value in EVENT_MEANS.items()]
     return (
-        attributed_entries(events, FITNESS_EVENTS, utc_date("event_ts").alias("day"), *added)
+        attributed_entries(events, FITNESS_EVENTS)
         .groupBy("user_id")
         .agg(
-            (F.count("*") / F.count_distinct("day")).alias("events_per_day"),
-            *(F.avg(name).alias(name) for name in EVENT_MEANS),
+            (F.count("*") / F.count_distinct(utc_date("event_ts"))).alias("events_per_day"),
+            *(F.expr(f"avg(coalesce({sql}, 0)) AS {name}") for name, sql in EVENT_MEANS.items()),
         )
     )
 

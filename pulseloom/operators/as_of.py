@@ -11,7 +11,7 @@ orders facts of the same instant. Negate ``at`` and ``seq`` to look forward in t
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.operators.timeline import Running, Timeline, running_sum
@@ -31,20 +31,29 @@ def as_of_join(
     totals: Mapping[str, Running],
     *,
     drop_copies: bool = False,
+    probes_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each probe the ``totals`` of its key's facts timed at or before it.
 
     Facts without a time are ignored, and a probe without one sees no facts. With ``drop_copies``,
-    rows that are equal in all columns count once.
+    rows of one input that agree in keys, ``at`` and ``seq`` count once. ``probes_like`` is a
+    cheaper frame with the same spread as ``probes``, to look for heavy keys in.
     """
-    merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        facts.where(F.col("at").isNotNull()).withColumn("_is_probe", F.lit(False)),
-        allowMissingColumns=True,
+    timed_facts = facts.where("at IS NOT NULL").withColumn("_is_probe", F.lit(False))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("_is_probe", F.lit(True))
+        return marked.unionByName(timed_facts, allowMissingColumns=True)
+
+    timeline = Timeline.of(
+        merged(probes),
+        keys,
+        ["at", "_is_probe", "seq"],
+        drop_copies=drop_copies,
+        like=None if probes_like is None else merged(probes_like),
     )
-    rows = merged.distinct() if drop_copies else merged
-    timeline = Timeline.of(rows, keys, ["at", "_is_probe", "seq"], like=merged)
     readings = timeline.running(**totals).to_frame()
-    return readings.where("_is_probe").select(*probes.columns, *totals)
+    return readings.where("_is_probe").selectExpr(*probes.columns, *totals)
 
 
 def range_join(
@@ -59,27 +68,25 @@ def range_join(
     """Add to each probe the ``sums`` of integer fact columns over ranges that end at the probe.
 
     Ranges include both ends, and a sum is 0 where there is nothing to add. ``as_of`` totals are
-    read in the same pass. No two probes may be equal in all columns.
+    read in the same pass. Probes are unique in ``seq`` and keys.
     """
     as_of = as_of or {}
     summed = sorted({total.column for total in sums.values()})
     steps_back = sorted({0, *(total.span + 1 for total in sums.values())})
-    edges = (
-        probes.withColumn("_back", F.explode(F.lit(steps_back).cast("array<bigint>")))
-        .withColumn("at", F.col("at") - F.col("_back"))
-    )
+    each_step_back = F.explode(F.lit(steps_back).cast("array<bigint>"))
+    edges = probes.withColumn("_back", each_step_back).withColumn("at", F.expr("at - _back"))
     totals = {f"_sum_{column}": running_sum(F.col(column)) for column in summed}
     readings = as_of_join(edges, facts, keys, {**totals, **as_of}, drop_copies=drop_copies)
 
-    def reading(column: str, back: int):
+    def reading(column: str, back: int) -> Column:
         return F.max(F.when(F.col("_back") == back, F.col(column)))
 
-    def difference(total: RangeSum):
+    def difference(total: RangeSum) -> Column:
         column = f"_sum_{total.column}"
         return F.zeroifnull(reading(column, 0)) - F.zeroifnull(reading(column, total.span + 1))
 
     return (
-        readings.withColumn("at", F.col("at") + F.col("_back"))
+        readings.withColumn("at", F.expr("at + _back"))
         .groupBy(*probes.columns)
         .agg(
             *(difference(total).alias(name) for name, total in sums.items()),

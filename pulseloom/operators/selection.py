@@ -55,6 +55,14 @@ def first_per_key(
     return ranked.withColumn(rank, F.col(rank).cast("bigint"))
 
 
+def without_copies(rows: DataFrame, *ids: str) -> DataFrame:
+    """One row for each value of ``ids``, where rows that share it are copies of each other.
+
+    Unlike ``distinct`` this compares only the ids, and unused columns are still pruned.
+    """
+    return first_per_key(rows, ids, ids[:1], limit=1, rank="_copy").drop("_copy")
+
+
 def top_distinct(rows: DataFrame, score: Column, count: int) -> DataFrame:
     """The ``count`` distinct rows with the highest integer ``score``, without shuffling the table.
 

@@ -2,9 +2,9 @@
 
 ``Window.partitionBy(user)`` sends all of a user's rows to one task, and one shared account can own
 a third of a table. A ``Timeline`` cuts such a key into slices of consecutive rows, runs the window
-inside each slice, and hands each slice the little it needs from the ones before it: one carried
-value for a running total, or the last few rows for a trailing window. Other keys are not cut, and
-without heavy keys the plan is a plain window.
+inside each slice, and hands each slice the little it needs from the ones before it: one value for a
+running total, or the last few for a trailing sum. Only the heavy keys' rows are read a second time
+for that. Other keys are not cut, and without heavy keys the plan is a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +14,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pulseloom.operators.selection import without_copies
 from pulseloom.operators.skew import SAMPLES_PER_SLICE, join_summary, pinned, sample_for_slicing
 
 _SLICE = "_slice"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -60,18 +62,19 @@ def running_last(value: Column) -> Running:
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls first.
 
-    Chained calls share one shuffle::
+    Chained calls share one shuffle and one sort::
 
-        Timeline.of(events, ["user_id"], ["seq"])
-            .trailing(30, avg_hr=F.avg("heart_rate_bpm"))
-            .running(step=running_sum(F.lit(1)))
+        Timeline.of(events, ["user_id"], ["seq"], drop_copies=True)
+            .trailing_sums(30, "event_no", recent_steps=F.col("step_increment"))
+            .running(peak_hr=running_max(F.col("heart_rate_bpm")))
             .to_frame()
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None
+    cuts: DataFrame | None = None
+    heavy_rows: DataFrame | None = None
 
     @classmethod
     def of(
@@ -79,100 +82,137 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
+        *,
+        drop_copies: bool = False,
         like: DataFrame | None = None,
     ) -> Self:
         """Slice ``rows``. End ``order`` with an id, since rows that tie cannot be cut apart.
 
-        ``like`` is a cheaper frame with the same spread of keys and order, to sample in place of
-        ``rows``.
+        With ``drop_copies``, rows that tie are copies and count once. ``like`` is a cheaper frame
+        with the same spread of keys and order, to sample in place of ``rows``.
         """
         cuts = _choose_cuts(rows if like is None else like, keys, order)
+        timeline = cls(rows, keys, order)
         if cuts is not None:
-            rows = _number_slices(rows, cuts, keys, order)
-        return cls(rows, keys, order, cuts)
+            sizes = cuts.selectExpr("size(_cuts)", "size(array_distinct(_cuts))").collect()
+            if drop_copies and any(count > distinct for count, distinct in sizes):
+                # One row's copies alone fill a slice, so they must go before the shuffle.
+                rows, drop_copies = without_copies(rows, *keys, *order), False
+            sliced = _number_slices(rows, cuts, keys, order, max(count for count, _ in sizes))
+            heavy_rows = sliced.where("_cuts IS NOT NULL").drop("_cuts")
+            timeline = cls(sliced.drop("_cuts"), keys, order, cuts, heavy_rows)
+        return timeline._apply(timeline._first_of_ties) if drop_copies else timeline
 
     def running(self, *, include_current: bool = True, **totals: Running) -> Self:
         """Add a column per total, over the key's rows up to this one."""
         frame = self._window().rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         local = {name: total.fold(total.value).over(frame) for name, total in totals.items()}
-        rows = self.rows.withColumns(local)
-        if self.cuts is not None:
-            resumed = {
-                name: total.resume(F.col("_carried")[name], F.col(name))
-                for name, total in totals.items()
-            }
-            rows = join_summary(rows, self._carried(totals), [*self.keys, _SLICE])
-            rows = rows.withColumns(resumed).drop("_carried")
-        return replace(self, rows=rows)
-
-    def trailing(self, size: int, **aggregates: Column) -> Self:
-        """Add a column per aggregate, over this row and up to ``size - 1`` rows before it."""
+        timeline = self._apply(lambda rows: rows.withColumns(local))
+        if self.cuts is None:
+            return timeline
+        resumed = {n: total.resume(F.col(_CARRIED)[n], F.col(n)) for n, total in totals.items()}
+        return timeline._resume(self._totals_before_each_slice(totals), resumed)
+
+    def trailing_sums(self, size: int, position: str, **values: Column) -> Self:
+        """Sum integer ``values`` over this row and up to ``size - 1`` rows before it.
+
+        The column ``position`` numbers each key's rows from 1. A sum is the difference of two
+        running sums, so its cost does not grow with ``size`` as that of a sliding frame does.
+        """
         if size < 1:
             raise ValueError("A trailing window holds at least one row.")
-        frame = self._window().rowsBetween(1 - size, 0)
-        columns = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
-        if self.cuts is None or size == 1:
-            return replace(self, rows=self.rows.withColumns(columns))
-        padded = self.rows.withColumn("_borrowed", F.lit(False)).unionByName(
-            self._rows_before_each_slice(size - 1).withColumn("_borrowed", F.lit(True))
-        )
-        rows = padded.withColumns(columns).where("NOT _borrowed").drop("_borrowed")
-        return replace(self, rows=rows)
+        values = {name: F.zeroifnull(value).cast("bigint") for name, value in values.items()}
+        window = self._window()
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        running = {name: F.sum(value).over(so_far) for name, value in values.items()}
+        running[position] = F.count("*").over(so_far)
+        recent = {name: F.col(name) - F.lag(name, size, 0).over(window) for name in values}
+        timeline = self._apply(lambda rows: rows.withColumns(running).withColumns(recent))
+        if self.cuts is None:
+            return timeline
+
+        carried, lacking = F.col(_CARRIED), (size - F.col(position)).try_cast("int")
+        resumed = {n: F.col(n) + F.zeroifnull(F.get(carried[n], lacking)) for n in values}
+        resumed[position] = F.col(position) + F.zeroifnull(carried[position])
+        return timeline._resume(self._sums_before_each_slice(size, position, values), resumed)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE)
 
+    @property
+    def _groups(self) -> list[str]:
+        return list(self.keys) if self.cuts is None else [*self.keys, _SLICE]
+
     def _window(self) -> WindowSpec:
-        groups = self.keys if self.cuts is None else [*self.keys, _SLICE]
-        return Window.partitionBy(*groups).orderBy(*self.order)
+        return Window.partitionBy(*self._groups).orderBy(*self.order)
 
-    def _earlier_slices(self, start: int) -> WindowSpec:
+    def _earlier_slices(self, start: int = Window.unboundedPreceding) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(start, -1)
 
-    def _heavy_rows(self) -> DataFrame:
-        return join_summary(self.rows, self.cuts.select(*self.keys), self.keys, "left_semi")
+    def _apply(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        heavy_rows = None if self.heavy_rows is None else change(self.heavy_rows)
+        return replace(self, rows=change(self.rows), heavy_rows=heavy_rows)
+
+    def _resume(self, carried: DataFrame, columns: dict[str, Column]) -> Self:
+        def resume(rows: DataFrame) -> DataFrame:
+            return join_summary(rows, carried, self._groups).withColumns(columns).drop(_CARRIED)
+
+        return self._apply(resume)
+
+    def _first_of_ties(self, rows: DataFrame) -> DataFrame:
+        """The sort puts copies side by side, so dropping them here saves a shuffle."""
+        place = F.struct(*self.order)
+        is_copy = F.lag(place).over(self._window()).eqNullSafe(place)
+        return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
-    def _carried(self, totals: dict[str, Running]) -> DataFrame:
-        """For every slice of a heavy key, each total over all the slices before it."""
-        values = self._heavy_rows().select(
-            *self.keys,
-            _SLICE,
-            F.struct(*self.order).alias("_position"),
+    def _totals_before_each_slice(self, totals: dict[str, Running]) -> DataFrame:
+        values = self.heavy_rows.select(
+            *self._groups,
+            F.struct(*self.order).alias("_place"),
             *(total.value.alias(name) for name, total in totals.items()),
         )
         every_slice = self.cuts.select(
             *self.keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(_SLICE)
         )
+        # Leaving out rows without values lets the optimizer skip whole inputs, such as probes.
         summaries = (
             values.dropna(how="all", subset=list(totals))
             .unionByName(every_slice, allowMissingColumns=True)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(t.summarize(F.col(n), F.col("_position")).alias(n) for n, t in totals.items()))
+            .groupBy(*self._groups)
+            .agg(*(t.summarize(F.col(n), F.col("_place")).alias(n) for n, t in totals.items()))
         )
-        earlier = self._earlier_slices(Window.unboundedPreceding)
-        carried = [t.fold(F.col(name)).over(earlier).alias(name) for name, t in totals.items()]
-        return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
-
-    def _rows_before_each_slice(self, count: int) -> DataFrame:
-        """Copies of the ``count`` rows that precede each slice, labelled with that slice."""
-        groups = [*self.keys, _SLICE]
-        payload = [name for name in self.rows.columns if name not in (*groups, *self.order)]
-        newest_first = Window.partitionBy(*groups).orderBy(*(F.desc(name) for name in self.order))
+        before = [t.fold(F.col(n)).over(self._earlier_slices()).alias(n) for n, t in totals.items()]
+        return summaries.select(*self._groups, F.struct(*before).alias(_CARRIED))
+
+    def _sums_before_each_slice(
+        self, size: int, position: str, values: dict[str, Column]
+    ) -> DataFrame:
+        """The number of rows before each slice, and the sums of the last 0, 1, 2, ... of them."""
+        row = F.struct(*self.order, *(value.alias(name) for name, value in values.items()))
+        is_near_end = F.lead(F.lit(True), size).over(self._window()).isNull()
         tails = (
-            self._heavy_rows()
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") <= count)
-            .groupBy(*groups)
-            .agg(F.collect_list(F.struct(*self.order, *payload)).alias("_tail"))
+            self.heavy_rows.select(*self._groups, F.when(is_near_end, row).alias("_row"))
+            .groupBy(*self._groups)
+            .agg(F.count("*").alias("_count"), F.collect_list("_row").alias("_tail"))
         )
-        # A slice can be shorter than ``count``, so the rows may come from several slices.
-        earlier = F.flatten(F.collect_list("_tail").over(self._earlier_slices(-count)))
-        nearest = F.slice(F.sort_array(earlier, asc=False), 1, count)
-        return tails.select(*groups, nearest.alias("_rows")).select(*groups, F.inline("_rows"))
+        # A slice can be shorter than ``size``, so the last rows may come from several slices.
+        earlier_tails = F.flatten(F.collect_list("_tail").over(self._earlier_slices(-size)))
+        sums = [
+            F.expr(
+                f"transform(sequence(0, {size - 1}), count ->"
+                f" aggregate(slice(_newest_first.{name}, 1, count), 0L, (a, b) -> a + b))"
+            ).alias(name)
+            for name in values
+        ]
+        return tails.select(
+            *self._groups,
+            F.sum("_count").over(self._earlier_slices()).alias(position),
+            F.sort_array(earlier_tails, asc=False).alias("_newest_first"),
+        ).select(*self._groups, F.struct(position, *sums).alias(_CARRIED))
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """For each heavy key, the sorted positions at which a new slice begins."""
+    """For each heavy key, the sorted places at which a new slice begins."""
     sample = sample_for_slicing(rows, [*keys, *order])
     if sample is None:
         return None
@@ -180,19 +220,18 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
 
 
 def _number_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
     """Label each row with the number of its key's cuts at or before it, by binary search."""
-    most_cuts = max(row[0] for row in cuts.select(F.size("_cuts")).collect())
-    position = F.struct(*order)
+    place = F.struct(*order)
     rows = join_summary(rows, cuts, keys).withColumn(_SLICE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**power
-        reached = F.get("_cuts", further - 1) <= position
+        reached = F.get("_cuts", further - 1) <= place
         rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts")
+    return rows

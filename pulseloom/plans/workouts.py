@@ -9,7 +9,7 @@ from pulseloom.operators.skew import lookup_join
 from pulseloom.plans.requests import WORKOUT, answered_requests
 from pulseloom.plans.validation import judge_answers, normalize_plans, plan_days
 from pulseloom.sources.schemas import API_REQUESTS, FITNESS_EVENTS
-from pulseloom.sources.tables import DataDir, read_table
+from pulseloom.sources.tables import DataDir, attributed_entries, read_table
 
 
 def compare_with_training(answers: DataFrame, events: DataFrame) -> DataFrame:
@@ -28,10 +28,8 @@ def compare_with_training(answers: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.try_sum("total_time").alias("planned_min"))
     )
     trained = (
-        events.dropna(subset=["user_id", "event_ts"])
-        .select("seq", "user_id", utc_date("event_ts").alias("plan_date"), "duration_s")
-        .distinct()
-        .groupBy("user_id", "plan_date")
+        attributed_entries(events, FITNESS_EVENTS)
+        .groupBy("user_id", utc_date("event_ts").alias("plan_date"))
         .agg(F.count("*").alias("workout_count"), F.sum(training_seconds()).alias("actual_s"))
     )
     dates_in_reach = requests.selectExpr(

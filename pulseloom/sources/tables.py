@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pulseloom.operators.selection import without_copies
 from pulseloom.sources import files
 from pulseloom.sources.schemas import FACTS, StreamedTable, Table
 
@@ -71,14 +72,14 @@ def read_facts(spark: SparkSession, data_dir: DataDir) -> Facts:
 
 
 def each_entry_once(rows: DataFrame, table: StreamedTable) -> DataFrame:
-    """Drop the copies from a table that can have some. Narrow ``rows`` first, keeping ``seq``."""
-    return rows.distinct() if table.has_copies else rows
+    """Drop the copies from a table that can have some."""
+    return without_copies(rows, "seq") if table.has_copies else rows
 
 
-def attributed_entries(rows: DataFrame, table: StreamedTable, *columns: Column | str) -> DataFrame:
-    """``seq``, ``user_id`` and ``columns`` of the entries that have a user and a time, once each."""
+def attributed_entries(rows: DataFrame, table: StreamedTable) -> DataFrame:
+    """The entries that have a user and a time, once each."""
     complete = rows.where(f"user_id IS NOT NULL AND {table.time} IS NOT NULL")
-    return each_entry_once(complete.select("seq", "user_id", *columns), table)
+    return each_entry_once(complete, table)
 
 
 def stream_table(

@@ -61,8 +61,7 @@ class RollingVitals:
         remembered = self._state.read(keys=events.select("user_id"))
         earlier = remembered.select("user_id", F.inline("readings"))
         readings = materialize(events.unionByName(earlier).distinct(), "readings")
-        arrivals = Timeline.of(readings, ["user_id"], ["seq"])
-        means = with_rolling_vitals(arrivals, self._window).to_frame()
+        means = with_rolling_vitals(readings, self._window)
         self.means.append(means.join(events, "seq", "left_semi").select(*_MEANS))
 
         newest = first_per_key(readings, ["user_id"], [F.desc("seq")], self._window, rank="age")
@@ -92,8 +91,7 @@ def rolling_vitals(
 ) -> DataFrame:
     """Each stored event's mean heart rate and steps over its user's last 30 events."""
     readings = _user_readings(read_table(spark, data_dir, FITNESS_EVENTS))
-    arrivals = Timeline.of(readings.distinct(), ["user_id"], ["seq"], like=readings)
-    return with_rolling_vitals(arrivals, window).to_frame().select(*_MEANS)
+    return with_rolling_vitals(readings, window).select(*_MEANS)
 
 
 def rolling_vitals_stream(
