@@ -149,7 +149,7 @@ def stack_observations(features: DataFrame, window: int) -> DataFrame:
     return (
         pack_episodes(features)
         .withColumn("padded", F.concat(padding, "vectors"))
-        .select("user_id", "episode", "padded", F.posexplode_outer("steps").alias("position", "step"))
+        .select("*", F.posexplode_outer("steps").alias("position", "step"))
         .select("user_id", "step", "episode", observation.alias("observation"))
     )
 

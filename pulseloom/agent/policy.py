@@ -94,9 +94,8 @@ def imitate(logged: DataFrame, window: int) -> Policy:
     policy = Policy(measure_columns(logged), IMITATION_CLIP, weights, bias)
     examples = logged.withColumns({name: _as_input(F.col(name), name, policy) for name in FEATURES})
     for k, model in enumerate(fit_ridge(examples, FEATURES, ACTION, IMITATION_PENALTY).values()):
-        slopes = [w / sd if sd else 0.0 for w, sd in zip(model.weights, model.deviations, strict=True)]
-        weights[-1, :, k] = slopes
-        bias[k] = model.intercept - np.dot(slopes, model.means)
+        weights[-1, :, k] = model.slopes
+        bias[k] = model.intercept - np.dot(model.slopes, model.means)
     return policy
 
 
@@ -120,7 +119,7 @@ def policy_rollout(
     cutoff: datetime = TRAINING_CUTOFF,
     horizon: Horizon = Horizon(),
 ) -> DataFrame:
-    """Run a saved policy over the steps from ``cutoff`` on, publish its actions and total the rewards.
+    """Run a saved policy over the steps from ``cutoff`` on; publish its actions and total rewards.
 
     Without ``policy_path``, a policy is first learned from the actions logged before ``cutoff`` and
     saved as ``imitated_policy.json``. The actions go to ``proposed_plan_updates``, which has the

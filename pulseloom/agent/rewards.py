@@ -37,7 +37,7 @@ def cumulative_reward() -> Column:
 
 
 def score_actions(features: DataFrame, updates: DataFrame) -> DataFrame:
-    """The steps that have a logged action, with its ``reward``. A step's last complete action counts."""
+    """The steps with a logged action, and its ``reward``. A step's last complete action counts."""
     complete = updates.where(" AND ".join(f"{name} IS NOT NULL" for name in (*STEP_KEY, *ACTION)))
     actions = latest_per_key(complete, STEP_KEY, ["seq"]).drop("seq")
     return with_improvement(features).join(actions, list(STEP_KEY)).withColumn("reward", reward())

@@ -1,4 +1,4 @@
-"""Bringing features and rewards to a common scale for training, with statistics that can be resumed."""
+"""Bringing features and rewards to a common scale for training, with resumable statistics."""
 
 from datetime import datetime
 
@@ -64,7 +64,9 @@ def clipped(value: Column, limit: float) -> Column:
 
 def standardized(value: Column, moments: Moments, clip: float = CLIP) -> Column:
     """``value`` in standard deviations from the mean; 0 for a feature that never varied."""
-    return clipped((value - moments.mean) / moments.spread, clip) if moments.variance else F.lit(0.0)
+    if not moments.variance:
+        return F.lit(0.0)
+    return clipped((value - moments.mean) / moments.spread, clip)
 
 
 def normalize_rewards(rewards: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def value_model(
     *,
     horizon: Horizon = Horizon(),
 ) -> DataFrame:
-    """Fit and save a linear estimate of discounted returns; list its weights and how well it fits."""
+    """Fit and save a linear estimate of discounted returns; list its weights and its fit."""
     schema = "term string, weight double, example_count bigint, explained_variance double"
     model = fit_value_model(read_rewards(spark, data_dir, horizon))
     if model is None:
@@ -109,4 +109,5 @@ def action_values(
     transitions = count_transitions(features, updates, horizon.episode_length).toPandas()
     if transitions.empty:
         return small_table(spark, [], schema)
-    return small_table(spark, list(solve_action_values(transitions).itertuples(index=False)), schema)
+    values = solve_action_values(transitions)
+    return small_table(spark, list(values.itertuples(index=False)), schema)

@@ -20,9 +20,7 @@ def build_feed(tables: Mapping[StreamedTable, DataFrame]) -> DataFrame:
 def describe_entries(entries: DataFrame) -> DataFrame:
     """A readable view of wire entries: whose they are, from when, and their fields as JSON."""
     fields = F.col("entry_fields")
-    times = [
-        F.when(F.col("stream_name") == table.stream, fields[table.time]) for table in STREAMED_TABLES
-    ]
+    times = [F.when(F.col("stream_name") == t.stream, fields[t.time]) for t in STREAMED_TABLES]
     filled = F.array_remove(F.map_values(fields), NULL_TEXT)
     return entries.select(
         "stream_name",

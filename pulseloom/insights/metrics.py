@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.json_values import array_elements, as_integer, as_string, is_missing, member
+from pulseloom.functions.json_values import (
+    array_elements,
+    as_integer,
+    as_string,
+    is_missing,
+    member,
+)
 from pulseloom.functions.times import MINUTE
 from pulseloom.operators.selection import without_copies
 from pulseloom.sources.csv_layout import NUTRITION_CSV, load_records
@@ -37,7 +43,7 @@ KCAL_PER_GRAM = {"protein_g": 4, "carbs_g": 4, "fat_g": 9}
 
 def derive_workout_metrics(events: DataFrame) -> DataFrame:
     activity, hours = F.col("activity_type"), F.col("duration_s") / 3600
-    met = F.try_element_at(F.create_map(*(F.lit(x) for pair in METS.items() for x in pair)), activity)
+    met = F.coalesce(*(F.when(activity == name, value) for name, value in METS.items()))
     speed = F.try_divide(F.col("distance_m") / 1000, hours)
     calories = met * BODY_WEIGHT_KG * hours * KCAL_PER_MET_KG_HOUR
     return without_copies(events, "seq").select(
@@ -102,7 +108,7 @@ def total_food_items(meals: DataFrame, foods: DataFrame) -> DataFrame:
     item = F.col("item")
     quantity = member(item, "qty")
     each_item = F.posexplode_outer(array_elements(F.col("food_items"))).alias("position", "item")
-    items = meals.select("*", each_item).withColumns(
+    items = meals.select("log_id", "user_id", "calories_kcal", each_item).withColumns(
         {
             "food_name": as_string(member(item, "name")),
             "servings": F.when(is_missing(quantity), 1).otherwise(as_integer(quantity)),

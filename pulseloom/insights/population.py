@@ -39,7 +39,9 @@ def sketch_daily_users(facts: Facts) -> DataFrame:
     )
     # The sketch would skip an empty id, so it gets the id's hash.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)
-    return activity.groupBy("activity_date").agg(F.count("*").alias("row_count"), users.alias("users"))
+    return activity.groupBy("activity_date").agg(
+        F.count("*").alias("row_count"), users.alias("users")
+    )
 
 
 def estimate_active_users(sketches: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_vital_ranges(events: DataFrame) -> DataFrame:
-    """Quantiles of each vital sign per activity. All six are sketched in one pass, then unpivoted."""
+    """Quantiles of each vital sign per activity, all sketched in one pass and then unpivoted."""
     summaries = [
         F.struct(
             F.count(vital).alias("value_count"),

@@ -93,7 +93,9 @@ def reconcile_devices(devices: DataFrame, events: DataFrame, sessions: DataFrame
         "1 AS event_count",
         "int(heart_rate_bpm IS NULL) AS missing_hr",
     )
-    nights = sessions.selectExpr("device_id", "user_id", "end_ts AS last_used_ts", "1 AS sleep_count")
+    nights = sessions.selectExpr(
+        "device_id", "user_id", "end_ts AS last_used_ts", "1 AS sleep_count"
+    )
     totals = [
         *(F.zeroifnull(F.sum(n)).alias(n) for n in ("event_count", "sleep_count", "missing_hr")),
         *(F.max(name).alias(name) for name in ("last_used_ts", "model", "is_owner")),

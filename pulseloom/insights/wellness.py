@@ -113,7 +113,8 @@ def _energy_after(nights: DataFrame, feedback: DataFrame) -> DataFrame:
         "struct(-unix_micros(event_ts) AS at, energy) AS report",
     )
     following = as_of_join(probes, reports, ["user_id"], {"next": running_last(F.col("report"))})
-    return following.selectExpr("seq", f"IF(at - next.at < {DAY}, next.energy, NULL) AS next_energy")
+    within_a_day = f"IF(at - next.at < {DAY}, next.energy, NULL)"
+    return following.selectExpr("seq", f"{within_a_day} AS next_energy")
 
 
 def correlate_days(facts: Facts) -> DataFrame:

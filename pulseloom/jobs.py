@@ -15,14 +15,13 @@ Job = Callable[..., DataFrame]
 
 @cache
 def all_jobs() -> dict[str, Job]:
-    """Every public function that needs no other positional argument than ``spark`` and ``data_dir``."""
-    jobs = {}
-    for found in pkgutil.walk_packages(pulseloom.__path__, "pulseloom."):
-        module = importlib.import_module(found.name)
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == found.name and _is_job(function):
-                jobs[name] = function
-    return jobs
+    """The public functions that run with just ``(spark, data_dir)``, except ``read_`` helpers."""
+    return {
+        name: function
+        for _, module, _ in pkgutil.walk_packages(pulseloom.__path__, "pulseloom.")
+        for name, function in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(function) and function.__module__ == module and _is_job(function)
+    }
 
 
 def _is_job(function: Callable) -> bool:

@@ -1,21 +1,22 @@
 """Recognising the activity of a workout event from its sensor readings.
 
 The model is naive Bayes over banded readings. It trains in one pass from integer counts, so it is
-the same however the data is partitioned; a missing reading is just another band, and a runaway one
-falls into the outermost.
+the same however the data is partitioned, and it predicts by table lookups inside the scan. A
+missing reading is just another band, and a runaway one falls into the outermost.
 """
 
+from dataclasses import asdict, dataclass
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.defaults import TRAINING_CUTOFF
 from pulseloom.functions.times import instant
+from pulseloom.operators.selection import without_copies
+from pulseloom.sources import files
 from pulseloom.sources.schemas import FITNESS_EVENTS
 from pulseloom.sources.tables import DataDir, read_table, write_table
 from pulseloom.workspace import fresh_folder
@@ -23,8 +24,6 @@ from pulseloom.workspace import fresh_folder
 # The known activities. The first is the commonest, and the answer when nothing has been learned.
 ACTIVITIES = ("walking", "running", "cycling", "strength", "yoga")
 
-BANDS = 16
-
 
 class Reading(NamedTuple):
     """An input as a SQL expression, and the range of it that is divided into equal bands."""
@@ -34,48 +33,78 @@ class Reading(NamedTuple):
     high: float
 
 
-READINGS = {
-    "duration": Reading("duration_s", 0, 2400),
-    "cadence": Reading("try_divide(60D * step_increment, duration_s)", 0, 200),
-    "heart_rate": Reading("heart_rate_bpm", 50, 210),
-    "variability": Reading("hr_variability", 10, 74),
-    "oxygen": Reading("spo2_pct", 92, 100),
-    "breathing": Reading("respiration_rate", 8, 24),
-    "skin_temperature": Reading("skin_temp_c", 35.2, 38.4),
-    "skin_conductance": Reading("gsr_us", 0, 5),
-    "indoor": Reading("int(indoor)", 0, 1),
-}
+READINGS = (
+    Reading("duration_s", 0, 2400),
+    Reading("try_divide(60D * step_increment, duration_s)", 0, 200),
+    Reading("heart_rate_bpm", 50, 210),
+    Reading("hr_variability", 10, 74),
+    Reading("spo2_pct", 92, 100),
+    Reading("respiration_rate", 8, 24),
+    Reading("skin_temp_c", 35.2, 38.4),
+    Reading("gsr_us", 0, 5),
+    Reading("int(indoor)", 0, 1),
+)
 
+# Beside the bands inside its range, a reading has one for missing, one below and one above.
+INNER_BANDS = 16
+BANDS = INNER_BANDS + 3
 
-def _with_bands(events: DataFrame) -> DataFrame:
-    """Add a token per reading. Bands run from 0, below the range, to ``BANDS + 1``; -1 is missing."""
-    tokens = [
-        f"concat('{name}:', coalesce(width_bucket({value}, {low}, {high}, {BANDS}), -1))"
-        for name, (value, low, high) in READINGS.items()
-    ]
-    return events.withColumn("bands", F.expr(f"array({', '.join(tokens)})"))
+# Added to every count, so that a band never seen in training does not rule an activity out.
+SMOOTHING = 0.2
 
 
-def _is_labelled() -> Column:
-    return F.col("activity_type").isin(*ACTIVITIES)
+def _bands() -> Column:
+    bands = [f"width_bucket({r.value}, {r.low}, {r.high}, {INNER_BANDS})" for r in READINGS]
+    return F.array(*(F.expr(f"int(coalesce({band} + 1, 0))") for band in bands))
 
 
-def fit_classifier(labelled: DataFrame) -> PipelineModel:
-    vocabulary = [f"{name}:{band}" for name in READINGS for band in range(-1, BANDS + 2)]
-    stages = [
-        StringIndexer(inputCol="activity_type", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="bands", outputCol="features"),
-        NaiveBayes(smoothing=0.2),
-    ]
-    return Pipeline(stages=stages).fit(_with_bands(labelled))
+def _is_labelled() -> Column:
+    return F.col("activity_type").isin(*ACTIVITIES)
 
 
-def classify(model: PipelineModel, events: DataFrame) -> DataFrame:
-    """Add ``predicted_activity``. The events' own labels are not read."""
-    indexer, vectorizer, classifier = model.stages
-    scored = classifier.transform(vectorizer.transform(_with_bands(events)))
-    activity = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-    return scored.select(*events.columns, activity.alias("predicted_activity"))
+@dataclass(frozen=True)
+class ActivityModel:
+    """``counts[activity][reading][band]``: how many training events fell into each band."""
+
+    counts: dict[str, list[list[int]]]
+
+    @classmethod
+    def fit(cls, labelled: DataFrame) -> Self:
+        """Count the events of the known activities; that gives under a thousand numbers."""
+        cells = labelled.where(_is_labelled()).select("activity_type", F.posexplode(_bands()))
+        counts = {}
+        for activity, reading, band, events in cells.groupBy(*cells.columns).count().collect():
+            counts.setdefault(activity, [[0] * BANDS for _ in READINGS])[reading][band] = events
+        return cls(counts)
+
+    def classify(self, events: DataFrame) -> DataFrame:
+        """Add ``predicted_activity``. The events' own labels are not read."""
+        scores = [self._log_probability(activity) for activity in ACTIVITIES]
+        winner = F.expr("int(array_position(scores, array_max(scores)))")
+        return (
+            events.withColumn("bands", _bands())
+            .withColumn("scores", F.array(*scores))
+            .withColumn("predicted_activity", F.element_at(F.lit(list(ACTIVITIES)), winner))
+            .drop("bands", "scores")
+        )
+
+    def _log_probability(self, activity: str) -> Column:
+        if activity not in self.counts:
+            return F.lit(-np.inf)
+        counts = np.array(self.counts[activity]) + SMOOTHING
+        likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
+        lookups = [
+            f"get(array({', '.join(f'{value:.17e}' for value in by_band)}), get(bands, {reading}))"
+            for reading, by_band in enumerate(likelihoods)
+        ]
+        return F.expr(" + ".join(lookups)) + float(np.log(counts[0].sum()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**files.read_json(spark, path))
 
 
 def score_predictions(predictions: DataFrame) -> DataFrame:
@@ -98,21 +127,17 @@ def activity_classifier(
 ) -> DataFrame:
     """Learn from the labelled events before ``cutoff`` and predict the activity of all others.
 
-    Saves ``activity_model``, ``activity_predictions`` and the held-out ``activity_scores``.
+    Saves ``activity_model.json``, ``activity_predictions`` and the held-out ``activity_scores``.
     """
     output_dir = output_dir or fresh_folder(spark, "models")
-    events = read_table(spark, data_dir, FITNESS_EVENTS).drop(
-        "event_id", "device_id", "distance_m", "calories_burned", "gps_lat", "gps_lon"
-    )
-    is_example = (_is_labelled() & (F.col("event_ts") < instant(cutoff))).eqNullSafe(True)
-    examples, others = events.where(is_example), events.where(~is_example)
-    if examples.isEmpty():
-        predicted = others.withColumn("predicted_activity", F.lit(ACTIVITIES[0]))
-    else:
-        model_path = f"{output_dir}/activity_model"
-        fit_classifier(examples.drop("user_id").distinct()).write().overwrite().save(model_path)
-        predicted = classify(PipelineModel.load(model_path), others)
-    result = predicted.select("seq", "user_id", "activity_type", "predicted_activity").distinct()
-    predictions = write_table(result, output_dir, "activity_predictions")
+    events = read_table(spark, data_dir, FITNESS_EVENTS)
+    is_example = _is_labelled() & (F.col("event_ts") < instant(cutoff))
+    model_path = f"{output_dir}/activity_model.json"
+    ActivityModel.fit(without_copies(events.where(is_example), "seq")).save(spark, model_path)
+
+    others = events.where(~is_example.eqNullSafe(True))
+    predicted = ActivityModel.load(spark, model_path).classify(others)
+    result = predicted.select("seq", "user_id", "activity_type", "predicted_activity")
+    predictions = write_table(without_copies(result, "seq"), output_dir, "activity_predictions")
     write_table(score_predictions(predictions), output_dir, "activity_scores")
     return predictions

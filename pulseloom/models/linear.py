@@ -1,4 +1,4 @@
-"""Ridge regression in one pass: Spark sums up the covariances, and a tiny system gives the weights."""
+"""Ridge regression in one pass: Spark sums up the covariances, which determine the weights."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -23,12 +23,14 @@ class LinearModel:
     example_count: int
     explained_variance: float | None
 
+    @property
+    def slopes(self) -> list[float]:
+        """The weights per unit of the unscaled inputs."""
+        return [w / sd if sd else 0.0 for w, sd in zip(self.weights, self.deviations, strict=True)]
+
     def predict(self) -> Column:
-        terms = zip(self.inputs, self.means, self.deviations, self.weights, strict=True)
-        return sum(
-            ((F.col(name) - mean) * (weight / sd) for name, mean, sd, weight in terms if sd),
-            start=F.lit(self.intercept),
-        )
+        terms = zip(self.inputs, self.means, self.slopes, strict=True)
+        return self.intercept + sum((F.col(name) - mean) * slope for name, mean, slope in terms)
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))

@@ -1,22 +1,19 @@
-"""Grouping users by how often, how long, how hard and what they train.
+"""Grouping users by how often, how long, how hard and what they train, with k-means."""
 
-This is k-means with k-means++ seeding. MLlib's version draws its seeds partition by partition, so
-its segments change with the layout of the files. Here seeds are drawn by hashing user ids, and
-several starts advance in the same passes over the users, so the best of them comes at little cost.
-"""
-
-import json
+import math
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import utc_date
 from pulseloom.sources import files
 from pulseloom.sources.schemas import FITNESS_EVENTS
 from pulseloom.sources.tables import DataDir, attributed_entries, read_table
-from pulseloom.workspace import fresh_folder, materialize
+from pulseloom.workspace import cached, fresh_folder, materialize
 
 # The habits that are means over a user's events, and what each event adds to them.
 EVENT_MEANS = {
@@ -28,13 +25,11 @@ EVENT_MEANS = {
 }
 HABITS = ("events_per_day", *EVENT_MEANS)
 
-STARTS = 6
-MAX_PASSES = 200
-
-# A start has settled when at most this share of the users would still change segment.
-SETTLED_SHARE = 0.005
+USERS_PER_TASK = 25_000
+MAX_TASKS = 10_000
 
-Centres = list[list[float]]
+# k-means can lose a segment on the way. It is then started again, this many times at most.
+MAX_STARTS = 5
 
 
 @dataclass(frozen=True)
@@ -42,28 +37,27 @@ class Segmentation:
     """The factor that scales each habit, 0 for a constant one, and the centres in scaled habits."""
 
     scales: list[float]
-    centres: Centres
-
-    def assign(self, habits: DataFrame, bounded_by: Centres | None = None) -> DataFrame:
-        """Add each user's ``segment`` and ``centre_distance``.
-
-        A user belongs to the nearest centre, or else to the nearest of ``bounded_by``.
-        """
-        size = len(self.centres)
-        pair = [{"centres": self.centres, "previous": bounded_by or self.centres}]
-        return (
-            _for_each_start(self.scaled(habits), pair)
-            .withColumn("segment", F.expr(_nearest("previous", size)))
-            .selectExpr(
-                *habits.columns,
-                "segment",
-                f"sqrt({_squared_distance('centres[int(segment)]')}) AS centre_distance",
-            )
-        )
+    centres: list[list[float]]
+
+    def point(self) -> Column:
+        """A user's scaled habits."""
+        return F.array(*(F.col(n) * scale for n, scale in zip(HABITS, self.scales, strict=True)))
+
+    def distances(self) -> Column:
+        """A user's distance to each centre."""
+
+        def distance(centre: list[float]) -> Column:
+            terms = zip(HABITS, self.scales, centre, strict=True)
+            squares = [f"pow({name} * {scale:.17e} - {at:.17e}, 2)" for name, scale, at in terms]
+            return F.expr(f"sqrt({' + '.join(squares)})")
 
-    def scaled(self, habits: DataFrame) -> DataFrame:
-        pairs = zip(HABITS, self.scales, strict=True)
-        return habits.withColumns({f"z_{name}": F.col(name) * scale for name, scale in pairs})
+        return F.array(*map(distance, self.centres))
+
+    def assign(self, habits: DataFrame) -> DataFrame:
+        """Add the ``segment`` whose centre is nearest to each user."""
+        return habits.withColumn("distances", self.distances()).selectExpr(
+            *habits.columns, "array_position(distances, array_min(distances)) - 1 AS segment"
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))
@@ -85,93 +79,36 @@ def describe_habits(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(habits: DataFrame, size: int) -> tuple[Segmentation, Centres]:
-    """The segmentation whose centres are their members' means, and the centres that drew its borders.
+def fit_segments(habits: DataFrame, size: int) -> tuple[Segmentation, DataFrame]:
+    """The segmentation whose centres are its members' means, and ``habits`` with their segment.
 
     There are fewer than ``size`` segments only if fewer users differ.
     """
-    deviations = habits.agg(*(F.stddev_pop(name) for name in HABITS)).first()
+    users, *deviations = habits.agg(F.count("*"), *map(F.stddev_pop, HABITS)).first()
     model = Segmentation([1 / sd if sd else 0.0 for sd in deviations], [[0.0] * len(HABITS)])
-    points = model.scaled(habits)
-    starts = [{"centres": [], "previous": []} for _ in range(STARTS)]
-    best_loss, best = float("inf"), {"centres": model.centres, "previous": model.centres}
-    for _ in range(MAX_PASSES):
-        _seed_missing_centres(points, starts, size)
-        size = len(starts[0]["centres"])
-        if not size:
-            break
-        unsettled = []
-        for start, segments in zip(starts, _regroup(points, starts, size), strict=True):
-            users, moved, loss = (sum(s[total] for s in segments) for total in ("users", "moved", "loss"))
-            if moved > SETTLED_SHARE * users:
-                unsettled.append({"centres": [s.mean for s in segments], "previous": start["centres"]})
-            elif loss < best_loss * (1 - 1e-9):
-                best_loss, best = loss, start
-        starts = unsettled
-        if not starts:
-            break
-    return replace(model, centres=best["centres"]), best["previous"]
-
-
-def _for_each_start(points: DataFrame, starts: list[dict[str, Centres]]) -> DataFrame:
-    # Centres travel as one literal, so every pass runs the same generated code.
-    schema = "array<struct<centres array<array<double>>, previous array<array<double>>>>"
-    each = F.posexplode(F.from_json(F.lit(json.dumps(starts)), schema)).alias("start", "state")
-    return points.select("*", each).select("*", "state.*")
-
-
-def _squared_distance(centre: str) -> str:
-    gaps = [f"(z_{name} - {centre}[{index}])" for index, name in enumerate(HABITS)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
-def _distances(centres: str, size: int) -> str:
-    return f"array({', '.join(_squared_distance(f'get({centres}, {i})') for i in range(size))})"
-
-
-def _nearest(centres: str, size: int) -> str:
-    distances = _distances(centres, size)
-    return f"array_position({distances}, array_min({distances})) - 1"
-
-
-def _seed_missing_centres(points: DataFrame, starts: list[dict[str, Centres]], size: int) -> None:
-    """Fill each start up to ``size`` centres, drawing users by their squared distance to the rest."""
-    point = F.array(*(f"z_{name}" for name in HABITS))
-    weight = f"coalesce(array_min({_distances('centres', size)}), 1) AS weight"
-    uniform = "(pmod(xxhash64(user_id, start, size(centres)), 1000000007) + 1) / 1000000008"
-    while any(len(start["centres"]) < size for start in starts):
-        drawn = (
-            _for_each_start(points, starts)
-            .where(F.size("centres") < size)
-            .selectExpr("*", weight)
-            .where("weight > 1e-18")
-            .groupBy("start")
-            .agg(F.max_by(point, F.expr(f"struct(ln({uniform}) / weight, user_id)")))
-            .collect()
-        )
-        if not drawn:
-            return
-        for index, centre in drawn:
-            starts[index] = {"centres": [*starts[index]["centres"], centre], "previous": []}
-
-
-def _regroup(points: DataFrame, starts: list[dict[str, Centres]], size: int) -> list[list[Row]]:
-    """For each start, its non-empty segments: their mean, size, loss, and users who just moved in."""
-    segments = (
-        _for_each_start(points, starts)
-        .selectExpr("*", f"{_distances('centres', size)} AS distances")
-        .selectExpr("*", "array_position(distances, array_min(distances)) - 1 AS segment")
-        .selectExpr("*", f"NOT segment <=> {_nearest('previous', size)} AS has_moved")
-        .groupBy("start", "segment")
-        .agg(
-            F.array(*(F.avg(f"z_{name}") for name in HABITS)).alias("mean"),
-            F.count("*").alias("users"),
-            F.count_if("has_moved").alias("moved"),
-            F.sum(F.array_min("distances")).alias("loss"),
-        )
-        .collect()
-    )
-    return [[row for row in sorted(segments) if row.start == index] for index in range(len(starts))]
+    if not users:
+        return model, model.assign(habits)
+
+    # k-means draws its first centres task by task. Laying the users out by their ids makes that
+    # draw, and so the result, independent of how the input happened to be split.
+    tasks = min(math.ceil(users / USERS_PER_TASK), MAX_TASKS)
+    laid_out = habits.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    # Only the row solver copes with fewer different points than centres.
+    k_means = KMeans(k=size, initSteps=size, maxIter=200, tol=1e-3, solver="row")
+    with cached(laid_out.select(array_to_vector(model.point()).alias("features"))) as points:
+        for seed in range(MAX_STARTS):
+            fitted = k_means.setSeed(seed).fit(points)
+            centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+            members = replace(model, centres=centres).assign(habits)
+            means = _segment_means(members, model)
+            if len(means) == len(centres):
+                break
+    return replace(model, centres=[means.get(i, c) for i, c in enumerate(centres)]), members
+
+
+def _segment_means(members: DataFrame, model: Segmentation) -> dict[int, list[float]]:
+    means = members.groupBy("segment").agg(*(F.avg(name).alias(name) for name in HABITS))
+    return dict(means.select("segment", model.point()).collect())
 
 
 def user_segments(
@@ -180,6 +117,7 @@ def user_segments(
     """Group users into behaviour profiles, and save ``user_segments.json`` to place new users."""
     output_dir = output_dir or fresh_folder(spark, "models")
     habits = materialize(describe_habits(read_table(spark, data_dir, FITNESS_EVENTS)), "habits")
-    model, borders = fit_segments(habits, segments)
+    model, members = fit_segments(habits, segments)
     model.save(spark, f"{output_dir}/user_segments.json")
-    return model.assign(habits, bounded_by=borders)
+    own_distance = F.get(model.distances(), F.col("segment").cast("int"))
+    return members.withColumn("centre_distance", own_distance)

@@ -1,4 +1,4 @@
-"""Predicting sleep quality on the 100-point scale, also where a device gives none or uses 0 to 1."""
+"""Predicting sleep quality on the 100-point scale, also where a device gives none or 0 to 1."""
 
 from datetime import datetime
 

@@ -17,7 +17,7 @@ _BUCKETS_PER_WANTED_ROW = 8
 
 
 def matching(rows: DataFrame, condition: Column | Mapping[str, Any] | None) -> DataFrame:
-    """Filter by a predicate or by ``{column: value}`` equalities. ``None`` as a value means null."""
+    """Filter by a predicate or by ``{column: value}`` equalities, where ``None`` means null."""
     if isinstance(condition, Column):
         return rows.where(condition)
     for name, value in (condition or {}).items():

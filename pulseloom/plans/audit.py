@@ -41,22 +41,24 @@ def log_answers(answers: DataFrame, context: DataFrame, output_dir: str) -> Data
     Valid plans also go to ``workout_plans`` and ``nutrition_plans``. The log is written last, so
     whatever it holds is complete in the other two.
     """
+    spark = answers.sparkSession
 
     def table(name: str, columns: dict[str, str]) -> AppendTable:
-        return AppendTable(answers.sparkSession, f"{output_dir}/{name}", ddl(columns), ["request_id"])
+        return AppendTable(spark, f"{output_dir}/{name}", ddl(columns), ["request_id"])
 
     log = table("plan_audit", AUDIT_COLUMNS)
-    judged = materialize(
-        judge_answers(with_prompts(log.missing(answers), context))
+    judged = judge_answers(log.missing(answers)).withColumn("valid", F.isnull("error"))
+    # A valid workout is kept in its typed form, so only meal plans need their text.
+    meal_json = F.when(F.col("route") == NUTRITION, F.col("json_text"))
+    judged = materialize(judged.withColumn("json_text", meal_json), "judged-answers")
+    for route, columns in VALID_PLAN_COLUMNS.items():
+        plans = judged.where(F.col("valid") & (F.col("route") == route))
+        table(f"{route}_plans", columns).append(plans.select(*columns))
+    log.append_unchecked(
+        with_prompts(judged, context)
         .withColumnsRenamed({"route": "plan_type", "received_ts": "plan_ts"})
-        .withColumn("valid", F.isnull("error"))
-        .select(*AUDIT_COLUMNS, "days", "json_text"),
-        "judged-answers",
+        .select(*AUDIT_COLUMNS)
     )
-    for plan_type, columns in VALID_PLAN_COLUMNS.items():
-        plans = judged.where(F.col("valid") & (F.col("plan_type") == plan_type))
-        table(f"{plan_type}_plans", columns).append(plans.select(*columns))
-    log.append_unchecked(judged.select(*AUDIT_COLUMNS))
     return log.read()
 
 

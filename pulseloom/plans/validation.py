@@ -109,7 +109,7 @@ _RAW_PLAN_TYPE = (
 
 
 def judge_answers(answers: DataFrame) -> DataFrame:
-    """Add to ``recover_json``'s columns the ``error``, if any, and a valid workout's typed ``days``.
+    """Add ``recover_json``'s columns, the ``error`` if any, and a valid workout's typed ``days``.
 
     ``PARSE``: there is no JSON. ``SHAPE``: a workout is not a list of days with lists of exercises.
     ``VALIDATION``: one of its fields is not acceptable. Any JSON passes as a meal plan.

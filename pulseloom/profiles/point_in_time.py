@@ -11,6 +11,7 @@ from pulseloom.plans.requests import plan_requests
 from pulseloom.profiles.context import ACTIVITY_DAYS, MEAL_DAYS, RECENT_RATINGS, favorite_first
 from pulseloom.sources.schemas import API_REQUESTS, FEEDBACK_EVENTS, FITNESS_EVENTS, NUTRITION_LOGS
 from pulseloom.sources.tables import DataDir, read_table, union_all
+from pulseloom.workspace import materialize
 
 
 def rebuild_context(
@@ -19,11 +20,15 @@ def rebuild_context(
     """Recent steps, favourite activity, ratings and meals as of each request's ``received_ts``."""
     probes = requests.selectExpr("user_id", "unix_micros(received_ts) AS at", "request_id AS seq")
     ratings = f"struct({', '.join(RECENT_RATINGS.values())}) AS ratings"
+
+    def timed(rows: DataFrame, time: str, *values: str) -> DataFrame:
+        return rows.selectExpr("user_id", f"unix_micros({time}) AS at", "seq", *values)
+
     facts = union_all(
         [
-            events.selectExpr("user_id", "unix_micros(event_ts) AS at", "seq", "step_increment"),
-            meals.selectExpr("user_id", "unix_micros(log_ts) AS at", "seq", "1 AS meal", "calories"),
-            feedback.selectExpr("user_id", "unix_micros(event_ts) AS at", "seq", ratings),
+            timed(events, "event_ts", "step_increment"),
+            timed(meals, "log_ts", "1 AS meal", "calories"),
+            timed(feedback, "event_ts", ratings),
         ]
     )
     totals = range_join(
@@ -51,18 +56,15 @@ def rebuild_context(
 
 def _favorite_activities(probes: DataFrame, events: DataFrame) -> DataFrame:
     """The commonest activity in each probe's range, counted exactly for those that can win."""
-    candidates = lookup_join(
-        probes.withColumn("day", utc_date(F.timestamp_micros("at"))),
-        _possible_favorites(events),
-        ["user_id", "day"],
-        spread_by="seq",
-        how="inner",
-    )
+    dated = probes.withColumn("day", utc_date(F.timestamp_micros("at")))
+    possible = _possible_favorites(events, dated)
+    paired = lookup_join(dated, possible, ["user_id", "day"], spread_by="seq", how="inner")
+    candidates = materialize(paired.drop("day"), "possible-favorites")
     occurrences = events.where("user_id IS NOT NULL").selectExpr(
         "user_id", "activity_type", "unix_micros(event_ts) AS at", "seq", "1 AS event"
     )
     counted = range_join(
-        candidates.drop("day"),
+        candidates,
         occurrences,
         ["user_id", "activity_type"],
         sums={"events": RangeSum("event", ACTIVITY_DAYS * DAY)},
@@ -71,21 +73,24 @@ def _favorite_activities(probes: DataFrame, events: DataFrame) -> DataFrame:
     return counted.where("events > 0").groupBy("seq").agg(favorite.alias("favorite_activity"))
 
 
-def _possible_favorites(events: DataFrame) -> DataFrame:
-    """For each user and ``day``, the activities that can be the favourite at some time that day.
+def _possible_favorites(events: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each probed user and ``day``, the activities that can be the favourite during that day.
 
     Activities are an open set, so probing each request for each one could grow quadratically. A
     range that ends on ``day`` holds six whole days and parts of two more, which bounds every
     activity's count from below and above. One whose upper bound loses to another's lower bound
     cannot win.
     """
-    whole_day = F.col("age").between(1, ACTIVITY_DAYS - 1)
+    whole_day = F.datediff("day", "event_date").between(1, ACTIVITY_DAYS - 1)
+    probed_days = probes.groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    in_reach = F.sequence("event_date", F.date_add("event_date", ACTIVITY_DAYS))
     bounds = (
         events.dropna(subset=["user_id", "event_ts"])
         .groupBy("user_id", "activity_type", utc_date("event_ts").alias("event_date"))
         .count()
-        .withColumn("age", F.explode(F.lit(list(range(ACTIVITY_DAYS + 1)))))
-        .groupBy("user_id", F.date_add("event_date", "age").alias("day"), "activity_type")
+        .join(probed_days, "user_id")
+        .withColumn("day", F.explode(F.array_intersect("days", in_reach)))
+        .groupBy("user_id", "day", "activity_type")
         .agg(
             favorite_first(F.sum(F.when(whole_day, F.col("count")).otherwise(0))).alias("at_worst"),
             favorite_first(F.sum("count")).alias("at_best"),

@@ -16,11 +16,11 @@ from pulseloom.sources.tables import DataDir, read_table
 DEFAULT_GENDER = "unspecified"
 DEFAULT_FITNESS_LEVEL = "moderate"
 DEFAULT_GOAL = "maintain weight"
-DEFAULT_MINUTES_PER_DAY = 30
+DEFAULT_MINUTES = 30
 
 
 def current_profiles(users: DataFrame, *columns: str) -> DataFrame:
-    """``user_id`` and ``columns`` of each user's newest version. Versions without an id are skipped."""
+    """``user_id`` and ``columns`` of each user's newest version. An empty id is no user."""
     return _current_versions(users, "user_id", columns)
 
 
@@ -56,7 +56,7 @@ def coaching_profiles(users: DataFrame, as_of: datetime) -> DataFrame:
         F.col("weight_kg_start").alias("weight_kg"),
         F.coalesce("fitness_level", F.lit(DEFAULT_FITNESS_LEVEL)).alias("fitness_level"),
         F.coalesce("goal", "goal_type", F.lit(DEFAULT_GOAL)).alias("goal"),
-        F.coalesce("time_available_minutes", F.lit(DEFAULT_MINUTES_PER_DAY)).alias("time_available"),
+        F.coalesce("time_available_minutes", F.lit(DEFAULT_MINUTES)).alias("time_available"),
         "calorie_target",
     )
 
@@ -64,7 +64,8 @@ def coaching_profiles(users: DataFrame, as_of: datetime) -> DataFrame:
 def heart_rate_limits(users: DataFrame, as_of: datetime) -> DataFrame:
     """Each user's ``max_hr_estimate``; null without a date of birth."""
     limit = max_heart_rate(F.col("date_of_birth"), day_of(as_of))
-    return current_profiles(users, "date_of_birth").select("user_id", limit.alias("max_hr_estimate"))
+    profiles = current_profiles(users, "date_of_birth")
+    return profiles.select("user_id", limit.alias("max_hr_estimate"))
 
 
 def derive_physiology(users: DataFrame, as_of: datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.operators.selection import without_copies
 from pulseloom.reports.weekly import (
     MEASURES,
     SUMMARY_COLUMNS,
@@ -50,7 +51,7 @@ class StoredWeeks:
     def merge(self, entries: DataFrame) -> None:
         """Count each entry once, and write only the weeks that it changes or brings into range."""
         decoded = {table: decode_entries(entries, table) for table in FACTS}
-        arrived = materialize(contributions(decoded).distinct(), "arrived-entries")
+        arrived = materialize(without_copies(contributions(decoded), *_ENTRY_ID), "arrived-entries")
         stored_ids = union_all(
             [rows.selectExpr("seq", f"'{t.name}' AS source") for t, rows in self._facts.items()]
         )

@@ -144,12 +144,12 @@ class KeyedTable:
         files.write_text(self.spark, f"{self.path}/_commits/{revision}.{kind}", "")
 
     def _commits(self) -> dict[int, str]:
-        markers = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_commits"))
-        return {int(revision): kind for revision, kind in markers}
+        markers = files.list_names(self.spark, f"{self.path}/_commits")
+        return {int(revision): kind for revision, kind in (name.split(".") for name in markers)}
 
     def _live_revisions(self) -> set[int]:
         commits = self._commits()
-        start = max((revision for revision in commits if commits[revision] == "snapshot"), default=0)
+        start = max((number for number, kind in commits.items() if kind == "snapshot"), default=0)
         return {revision for revision in commits if revision >= start}
 
     def _revisions_in(self, folder: str) -> set[int]:

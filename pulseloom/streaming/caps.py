@@ -80,7 +80,9 @@ def daily_cap_stream(
     row of any age counts against its own day and no state piles up in memory.
     """
     output_dir = output_dir or fresh_folder(spark, "live")
-    admitted = AppendTable(spark, f"{output_dir}/admitted", _ADMITTED, ["seq", "kind"], "event_date")
+    admitted = AppendTable(
+        spark, f"{output_dir}/admitted", _ADMITTED, key=["seq", "kind"], partition_by="event_date"
+    )
 
     def admit(batch: DataFrame) -> None:
         earlier = None

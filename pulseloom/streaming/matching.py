@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pulseloom.functions.body import training_seconds
 from pulseloom.functions.times import utc_date
 from pulseloom.operators.as_of import as_of_join
-from pulseloom.operators.timeline import running_max, running_sum
 from pulseloom.operators.skew import lookup_join
+from pulseloom.operators.timeline import running_max, running_sum
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS, ddl
 from pulseloom.sources.sinks import AppendTable, KeyedTable, on_dates_of
 from pulseloom.sources.tables import DataDir, stream_table, union_all
@@ -37,7 +37,9 @@ def merge_arrivals(feedback: DataFrame, events: DataFrame) -> DataFrame:
     shared = ("seq", "user_id", "event_ts")
     both = union_all(
         [
-            feedback.selectExpr(*shared, "true AS is_feedback", "perceived_exertion", "soreness_level"),
+            feedback.selectExpr(
+                *shared, "true AS is_feedback", "perceived_exertion", "soreness_level"
+            ),
             events.selectExpr(*shared, "false AS is_feedback", "duration_s", "heart_rate_bpm"),
         ]
     )
@@ -64,8 +66,8 @@ def match_feedback(arrivals: DataFrame) -> DataFrame:
 class FeedbackMatcher:
     """Keeps ``feedback_matches`` current by redoing the user-days that each batch touches.
 
-    A stream-to-stream join would pair every feedback with every workout of its day, and hold both in
-    its state for good, since nothing is ever too late. Here the past rests in Parquet by date.
+    A stream-to-stream join would pair every feedback with every workout of its day, and hold both
+    in its state for good, since nothing is ever too late. Here the past rests in Parquet by date.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -76,7 +78,7 @@ class FeedbackMatcher:
 
     def add(self, arrivals: DataFrame) -> None:
         self.matches.upsert(match_feedback(union_all([arrivals, *self._same_days_as(arrivals)])))
-        self._past.append(arrivals.distinct())
+        self._past.append(arrivals)
 
     def _same_days_as(self, arrivals: DataFrame) -> list[DataFrame]:
         if not self._past.exists():

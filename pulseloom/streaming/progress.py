@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.operators.selection import without_copies
 from pulseloom.reports.advice import WeeklyGoals
 from pulseloom.reports.weekly import WEEK_KEY, contributions
 from pulseloom.sources.schemas import FITNESS_EVENTS, ddl
@@ -28,8 +29,8 @@ _COLUMNS = {
 class WeeklyProgress:
     """Weekly totals that count each entry once, however late it or its copies come.
 
-    No watermark can bound that, so a streaming de-duplication would hold every entry id in its state
-    for good. Here the ids rest in Parquet, and a batch reads only those in its own range.
+    No watermark can bound that, so a streaming de-duplication would hold every entry id in its
+    state for good. Here the ids rest in Parquet, and a batch reads only those in its own range.
     """
 
     def __init__(self, spark: SparkSession, path: str, goals: WeeklyGoals) -> None:
@@ -38,7 +39,7 @@ class WeeklyProgress:
 
     def add(self, entries: DataFrame) -> None:
         """Upsert the weeks that a batch of ``contributions`` changes."""
-        with cached(self._weeks.uncounted(entries, ["seq"]).distinct()) as fresh:
+        with cached(self._weeks.uncounted(without_copies(entries, "seq"), ["seq"])) as fresh:
             revised = (
                 union_all([self._weeks.read(keys=fresh.select(*WEEK_KEY)), fresh])
                 .groupBy(*WEEK_KEY)

@@ -21,12 +21,11 @@ def register_signals(facts: Facts) -> DataFrame:
 
     A maximum ignores order and repeats, so the state is one row per user and needs no watermark.
     """
-    latest = [
-        F.max(F.when(F.isnotnull(name), F.struct("at", "seq", name))).alias(name) for name in SIGNALS
-    ]
+    latest = [F.max(F.when(F.isnotnull(s), F.struct("at", "seq", s))).alias(s) for s in SIGNALS]
     columns = []
-    for name, time in TIME_COLUMNS.items():
-        columns += [f"coalesce({name}.{name}, 0) AS {name}", f"timestamp_micros({name}.at) AS {time}"]
+    for signal, time in TIME_COLUMNS.items():
+        columns.append(f"coalesce({signal}.{signal}, 0) AS {signal}")
+        columns.append(f"timestamp_micros({signal}.at) AS {time}")
     return signal_readings(facts).groupBy("user_id").agg(*latest).selectExpr("user_id", *columns)
 
 
@@ -38,6 +37,7 @@ def latest_signals_stream(
     changes = register_signals(
         {t: stream_table(spark, data_dir, t, pace.files_per_batch) for t, _ in SIGNALS.values()}
     )
-    register = KeyedTable(spark, f"{output_dir}/signal_register", changes.schema.toDDL(), ["user_id"])
+    path = f"{output_dir}/signal_register"
+    register = KeyedTable(spark, path, changes.schema.toDDL(), key=["user_id"])
     run_stream(changes, register.upsert, output_dir, "signal_register", pace, output_mode="update")
     return register.read()

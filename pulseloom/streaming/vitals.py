@@ -9,11 +9,10 @@ from pulseloom.agent.features import VITALS, Horizon, with_rolling_vitals
 from pulseloom.defaults import AS_OF
 from pulseloom.operators.selection import first_per_key
 from pulseloom.operators.skew import lookup_join
-from pulseloom.operators.timeline import Timeline
 from pulseloom.profiles.profile import heart_rate_limits
 from pulseloom.sources.schemas import FITNESS_EVENTS, USERS, ddl
 from pulseloom.sources.sinks import AppendTable, KeyedTable
-from pulseloom.sources.tables import DataDir, read_table, stream_table
+from pulseloom.sources.tables import DataDir, read_table, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
 from pulseloom.workspace import fresh_folder, materialize
 
@@ -36,10 +35,10 @@ _ALERTS = {
 
 
 class RollingVitals:
-    """Extends each user's rolling means batch by batch. The state is their last ``window`` readings.
+    """Extends each user's rolling means batch by batch, from their last ``window`` readings.
 
-    Spark's keyed state would pass all of a heavy user's batch through one task. Keeping the state in
-    a table lets each batch go through the same sliced window as the stored events do.
+    Spark's keyed state would pass all of a heavy user's batch through one task. Keeping the state
+    in a table lets each batch go through the same sliced window as the stored events do.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, window: int) -> None:
@@ -59,12 +58,16 @@ class RollingVitals:
         remembered readings. It never enters a new event's window, and is not emitted again.
         """
         remembered = self._state.read(keys=events.select("user_id"))
-        earlier = remembered.select("user_id", F.inline("readings"))
-        readings = materialize(events.unionByName(earlier).distinct(), "readings")
-        means = with_rolling_vitals(readings, self._window)
-        self.means.append(means.join(events, "seq", "left_semi").select(*_MEANS))
+        readings = union_all(
+            [
+                events.withColumn("just_arrived", F.lit(True)),
+                remembered.select("user_id", F.inline("readings")),
+            ]
+        )
+        rolled = materialize(with_rolling_vitals(readings, self._window), "rolling-vitals")
+        self.means.append(rolled.where("just_arrived").select(*_MEANS))
 
-        newest = first_per_key(readings, ["user_id"], [F.desc("seq")], self._window, rank="age")
+        newest = first_per_key(rolled, ["user_id"], [F.desc("seq")], self._window, rank="age")
         self._state.upsert(
             newest.groupBy("user_id").agg(F.collect_list(F.struct(*_READING)).alias("readings"))
         )
@@ -102,7 +105,7 @@ def rolling_vitals_stream(
     window: int = Horizon.window,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Emit each user's mean heart rate and steps over their last 30 events, as the events arrive."""
+    """Emit each user's mean heart rate and steps over their last 30 events, as events arrive."""
     output_dir = output_dir or fresh_folder(spark, "live")
     vitals = RollingVitals(spark, output_dir, window)
     events = stream_table(spark, data_dir, FITNESS_EVENTS, pace.files_per_batch)

@@ -48,7 +48,7 @@ def finish_profile(counts: DataFrame) -> DataFrame:
 def wire_profile_stream(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``wire_profile`` current: how often each stream's fields are present, absent or blank."""
+    """Keep ``wire_profile`` current: how often each field is present, absent or blank."""
     output_dir = output_dir or fresh_folder(spark, "live")
     profile = KeyedTable(spark, f"{output_dir}/wire_profile", ddl(_PROFILE), _FIELD)
 

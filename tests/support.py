@@ -1,15 +1,19 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,9 +54,11 @@ def deliver(folder: Path, table: Table, rows: pa.Table | Iterable[Mapping[str, A
     target = folder / table.name
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    path = target / f"part-{number:03}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    # A running stream must not see the file before it is complete.
+    hidden = target / ".unfinished"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(target / f"part-{number:03}.parquet")
 
 
 def data_folder(folder: Path, **rows: Iterable[Mapping[str, Any]]) -> str:
@@ -110,7 +116,8 @@ def assert_same_rows(actual: DataFrame | list[Record], wanted: DataFrame | list[
 
 
 def _sort_key(row: Record) -> tuple:
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row.values() if not _inexact(v)]
+    exact = [value for value in row.values() if not _inexact(value)]
+    exact = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
     return repr(exact), [round(v, 6) for v in row.values() if isinstance(v, float)]
 
 
@@ -124,5 +131,19 @@ def _close(got: Any, want: Any, tolerance: float = 2e-9) -> bool:
     return got == want and type(got) is type(want)
 
 
+@contextmanager
+def failing_once(owner: type, method: str, at_call: int) -> Iterator[None]:
+    """Expect the block to be ended by a crash, injected into the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crashing(*arguments, **options):
+        if next(calls) == at_call:
+            raise RuntimeError("injected crash")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, crashing), pytest.raises(Exception, match="injected"):
+        yield
+
+
 def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
