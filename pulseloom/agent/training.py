@@ -34,7 +34,7 @@ from pulseloom.agent.rewards import (
 from pulseloom.agent.scaling import CLIP, REWARD_MEMORY, measure_columns
 from pulseloom.sources import files
 from pulseloom.sources.tables import DataDir, small_table
-from pulseloom.workspace import cached, fresh_folder, materialize
+from pulseloom.workspace import fresh_folder, materialize
 
 cloudpickle.register_pickle_by_value(replay)
 
@@ -114,7 +114,9 @@ class Progress:
 class Trainer:
     """Improves ``policy``, keeping the latest and the best version of it in ``folder``."""
 
-    def __init__(self, spark: SparkSession, policy: Policy, schedule: Schedule, folder: str):
+    def __init__(
+        self, spark: SparkSession, policy: Policy, schedule: Schedule, folder: str
+    ) -> None:
         self._spark, self._start, self._schedule, self._folder = spark, policy, schedule, folder
         self._rules = replay_rules(policy, schedule)
         self._progress_path = f"{folder}/training_progress.json"
@@ -237,15 +239,24 @@ def replay_rules(policy: Policy, schedule: Schedule) -> Rules:
     )
 
 
-def random_policy(features: DataFrame, window: int, seed: int) -> Policy:
-    """An untrained policy, with scaling fitted to ``features``."""
-    shape = (window, len(FEATURES), len(ACTION))
-    weights = np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(shape[0] * shape[1]), shape)
-    return Policy(measure_columns(features), CLIP, weights, np.zeros(len(ACTION)))
+def replayable_episodes(features: DataFrame) -> DataFrame:
+    """One row per episode, with its vectors end to end. A user's episodes are held out together."""
+    return pack_episodes(features).selectExpr(
+        "xxhash64(user_id, episode) AS episode_id",
+        f"pmod(xxhash64(user_id), {HELD_OUT_EVERY}) = 0 AS is_held_out",
+        "vectors",
+    )
 
 
-def replayable_episodes(features: DataFrame) -> DataFrame:
-    return pack_episodes(features).selectExpr("xxhash64(user_id, episode) AS episode_id", "vectors")
+def random_policy(episodes: DataFrame, window: int, seed: int) -> Policy:
+    """An untrained policy, with scaling fitted to the steps of ``episodes``."""
+    width = len(FEATURES)
+    steps = episodes.selectExpr(
+        "vectors", f"explode(sequence(0, size(vectors) - 1, {width})) AS start"
+    ).selectExpr(*(f"vectors[start + {index}] AS {name}" for index, name in enumerate(FEATURES)))
+    shape = (window, width, len(ACTION))
+    weights = np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(window * width), shape)
+    return Policy(measure_columns(steps), CLIP, weights, np.zeros(len(ACTION)))
 
 
 def train_policy(
@@ -263,19 +274,13 @@ def train_policy(
     one starts from the policy at ``start_from``, or else from a random one.
     """
     output_dir = output_dir or fresh_folder(spark, "agent")
-    steps = read_features(spark, data_dir, horizon).select("user_id", "episode", "step", *FEATURES)
-    features = materialize(steps, "features")
+    episodes = materialize(replayable_episodes(read_features(spark, data_dir, horizon)), "episodes")
+    training, held_out = episodes.where("NOT is_held_out"), episodes.where("is_held_out")
     if files.exists(spark, f"{output_dir}/policy.json"):
         start_from = f"{output_dir}/policy.json"
     if start_from:
         policy = Policy.load(spark, start_from)
     else:
-        policy = random_policy(features, horizon.window, schedule.seed)
-
-    is_held_out = F.pmod(F.xxhash64("user_id"), F.lit(HELD_OUT_EVERY)) == 0
-    with (
-        cached(replayable_episodes(features.where(~is_held_out))) as training,
-        cached(replayable_episodes(features.where(is_held_out))) as held_out,
-    ):
-        log = Trainer(spark, policy, schedule, output_dir).train(training, held_out)
+        policy = random_policy(training, horizon.window, schedule.seed)
+    log = Trainer(spark, policy, schedule, output_dir).train(training, held_out)
     return small_table(spark, log, _LOG_SCHEMA)

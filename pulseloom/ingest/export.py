@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.sources.revisions import replacing
 from pulseloom.sources.schemas import FITNESS_EVENTS, STREAMED_TABLES, Table, ddl
 from pulseloom.sources.tables import DataDir, read_table, small_table, union_all, write_table
 from pulseloom.workspace import fresh_folder, run_together
@@ -34,7 +35,7 @@ def _nested_columns(table: Table) -> dict[str, str]:
 def write_csv(rows: DataFrame, table: Table, path: str) -> None:
     """Write ``rows`` as CSV files with a header, and with nested values as JSON."""
     flat = rows.withColumns({name: F.to_json(name) for name in _nested_columns(table)})
-    flat.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path, "overwrite")
+    flat.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -49,9 +50,9 @@ def export_table(rows: DataFrame, table: Table, output_dir: str) -> DataFrame:
     """Export one table and read it back. Fitness events are too many for CSV and stay Parquet."""
     if table is FITNESS_EVENTS:
         return write_table(rows, output_dir, table.name)
-    path = f"{output_dir}/{table.name}"
-    write_csv(rows, table, path)
-    return read_csv(rows.sparkSession, table, path)
+    with replacing(rows.sparkSession, f"{output_dir}/{table.name}") as folder:
+        write_csv(rows, table, folder)
+    return read_csv(rows.sparkSession, table, folder)
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -110,7 +111,10 @@ def _cells(rows: DataFrame, table: Table) -> DataFrame:
 def export_tables(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Export five tables as CSV and fitness events as Parquet; profile what reads back."""
+    """Export five tables as CSV and fitness events as Parquet; profile what reads back.
+
+    Each table has a folder, in which a new export becomes the revision that replaces the last.
+    """
     output_dir = output_dir or fresh_folder(spark, "export")
     exports = [
         partial(export_table, read_table(spark, data_dir, table), table, output_dir)

@@ -176,7 +176,7 @@ class Timeline:
         )
         # Leaving out rows without values lets the optimizer skip whole inputs, such as probes.
         summaries = (
-            values.dropna(how="all", subset=list(totals))
+            values.where(" OR ".join(f"{name} IS NOT NULL" for name in totals))
             .unionByName(every_slice, allowMissingColumns=True)
             .groupBy(*self._groups)
             .agg(*(t.summarize(F.col(n), F.col("_place")).alias(n) for n, t in totals.items()))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pulseloom.defaults import AS_OF
 from pulseloom.functions.times import week_start
 from pulseloom.plans.prompts import with_prompts
-from pulseloom.plans.requests import NUTRITION, WORKOUT, answered_requests, plan_requests
+from pulseloom.plans.requests import NUTRITION, WORKOUT, read_answers, read_responses
 from pulseloom.plans.validation import ERRORS, WORKOUT_PLAN_TYPE, judge_answers
 from pulseloom.profiles.context import read_context
-from pulseloom.sources.schemas import API_REQUESTS, ddl
+from pulseloom.sources.schemas import ddl
 from pulseloom.sources.sinks import AppendTable
-from pulseloom.sources.tables import DataDir, read_table
+from pulseloom.sources.tables import DataDir
 from pulseloom.workspace import fresh_folder, materialize
 
 _PLAN_ID = {"request_id": "bigint", "user_id": "string"}
@@ -101,10 +101,10 @@ def plan_audit_log(
     The result shows only the first line of each prompt; the stored log has all of it.
     """
     output_dir = output_dir or fresh_folder(spark, "plans")
-    answers = answered_requests(read_table(spark, data_dir, API_REQUESTS))
+    answers = read_answers(spark, data_dir)
     return log_answers(answers, read_context(spark, data_dir, as_of), output_dir).drop("prompt")
 
 
 def plan_failure_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often model answers are missing, need recovery or fail, by week and plan type."""
-    return count_failures(plan_requests(read_table(spark, data_dir, API_REQUESTS)))
+    return count_failures(read_responses(spark, data_dir))

@@ -9,27 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.defaults import AS_OF
-from pulseloom.operators.selection import latest_per_key
 from pulseloom.plans import model_client
 from pulseloom.plans.model_client import HttpModel, LanguageModel
 from pulseloom.plans.prompts import with_prompts
-from pulseloom.plans.requests import plan_requests
+from pulseloom.plans.requests import PLAN_ANSWERS, final_attempts, plan_requests
 from pulseloom.profiles.context import read_context
-from pulseloom.sources.schemas import API_REQUESTS, ddl
+from pulseloom.sources.schemas import API_REQUESTS
 from pulseloom.sources.sinks import AppendTable
 from pulseloom.sources.tables import DataDir, read_table
 from pulseloom.workspace import fresh_folder, materialize
 
 cloudpickle.register_pickle_by_value(model_client)
 
-_PROMPT_COLUMNS = {
-    "request_id": "bigint",
-    "user_id": "string",
-    "route": "string",
-    "received_ts": "timestamp",
-    "prompt": "string",
-}
-_ATTEMPT_SCHEMA = f"{ddl(_PROMPT_COLUMNS)}, response string, failure string"
+_PROMPT_COLUMNS = ("request_id", "user_id", "route", "received_ts", "prompt")
 
 # Prompts draw one of this many lots, and a wave takes a range of lots.
 _LOTS = 2**31
@@ -44,7 +36,7 @@ def answer_prompts(
     is stored before the next begins. Only a wave that was cut off in flight is ever asked again. A
     call that fails leaves its ``failure`` in place of a ``response``; the next run tries it again.
     """
-    attempts = AppendTable(prompts.sparkSession, path, _ATTEMPT_SCHEMA, key=["request_id"])
+    attempts = AppendTable(prompts.sparkSession, path, PLAN_ANSWERS.schema, key=["request_id"])
     answered = attempts.read().where("response IS NOT NULL")
     pending = materialize(
         prompts.join(answered, "request_id", "left_anti")
@@ -59,9 +51,9 @@ def answer_prompts(
             pending.where(lots)
             .select(*_PROMPT_COLUMNS)
             .repartition(connections, "request_id")
-            .mapInPandas(partial(model_client.answer_batches, model), _ATTEMPT_SCHEMA)
+            .mapInPandas(partial(model_client.answer_batches, model), PLAN_ANSWERS.schema)
         )
-    return latest_per_key(attempts.read(), ["request_id"], ["response", "failure"])
+    return final_attempts(attempts.read())
 
 
 def generate_plans(
@@ -76,8 +68,8 @@ def generate_plans(
 ) -> DataFrame:
     """Ask the model for every known user's requested plan and store its raw answers.
 
-    ``model`` is any picklable function from a prompt to an answer. The table ``plan_answers`` has
-    the columns that validation and the audit log read.
+    ``model`` is any picklable function from a prompt to an answer. With ``output_dir`` among their
+    data folders, validation and the audit log judge these answers.
     """
     output_dir = output_dir or fresh_folder(spark, "plans")
     requests = plan_requests(read_table(spark, data_dir, API_REQUESTS)).drop("response")
@@ -85,7 +77,7 @@ def generate_plans(
     return answer_prompts(
         prompts.select(*_PROMPT_COLUMNS),
         model,
-        f"{output_dir}/plan_answers",
+        f"{output_dir}/{PLAN_ANSWERS.name}",
         connections=connections,
         wave_size=wave_size,
     )

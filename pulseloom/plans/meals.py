@@ -7,9 +7,9 @@ from pulseloom.functions.json_values import as_number, is_object, member, opens_
 from pulseloom.functions.parsing import evaluated_once
 from pulseloom.operators.skew import lookup_join
 from pulseloom.plans.recovery import recover_json
-from pulseloom.plans.requests import NUTRITION, answered_requests
+from pulseloom.plans.requests import NUTRITION, read_answers
 from pulseloom.profiles.profile import current_profiles
-from pulseloom.sources.schemas import API_REQUESTS, USERS, ddl
+from pulseloom.sources.schemas import USERS, ddl
 from pulseloom.sources.tables import DataDir, read_table
 
 PLAN_DAYS = ("day1", "day2", "day3")
@@ -65,5 +65,5 @@ def _total(nutrient: str) -> Column:
 
 def meal_plan_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each planned day's nutrient totals, its empty meals and its gap to the calorie target."""
-    answers = answered_requests(read_table(spark, data_dir, API_REQUESTS), NUTRITION)
+    answers = read_answers(spark, data_dir, NUTRITION)
     return total_meal_days(answers, read_table(spark, data_dir, USERS))

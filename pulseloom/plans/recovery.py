@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.json_values import is_json
-from pulseloom.plans.requests import answered_requests
-from pulseloom.sources.schemas import API_REQUESTS
-from pulseloom.sources.tables import DataDir, read_table
+from pulseloom.plans.requests import read_answers
+from pulseloom.sources.tables import DataDir
 
 _FENCE_CHARACTERS = "`\n"
 
@@ -47,5 +46,4 @@ def _widest_bracketed_part(text: Column) -> Column:
 
 def extract_plan_json(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The JSON in each answer to a plan request, and whether it had to be cut out of other text."""
-    answers = answered_requests(read_table(spark, data_dir, API_REQUESTS))
-    return recover_json(answers).select("request_id", "method", "json_text")
+    return recover_json(read_answers(spark, data_dir)).select("request_id", "method", "json_text")

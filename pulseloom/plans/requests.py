@@ -3,25 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.operators.selection import first_per_key
+from pulseloom.operators.selection import first_per_key, latest_per_key
 from pulseloom.operators.skew import lookup_join
 from pulseloom.profiles.profile import current_profiles
-from pulseloom.sources.schemas import API_REQUESTS, USERS
-from pulseloom.sources.tables import DataDir, read_table, write_table
+from pulseloom.sources.schemas import API_REQUESTS, USERS, Table
+from pulseloom.sources.tables import DataDir, find_table, read_table, spread_over_cores, write_table
 from pulseloom.workspace import cached, fresh_folder
 
 PLAN_ROUTES = WORKOUT, NUTRITION = "workout", "nutrition"
 HISTORY_LENGTH = 10
 
+# What ``generate_plans`` appends: a row per call to the model, with a response or else a failure.
+PLAN_ANSWERS = Table(
+    "plan_answers",
+    {
+        "request_id": "bigint",
+        "user_id": "string",
+        "route": "string",
+        "received_ts": "timestamp",
+        "prompt": "string",
+        "response": "string",
+        "failure": "string",
+    },
+)
+
 
 def plan_requests(requests: DataFrame, *routes: str) -> DataFrame:
     """The requests for a plan of the given routes, or of either."""
     return requests.where(F.col("route").isin(*(routes or PLAN_ROUTES))).drop("payload")
 
 
-def answered_requests(requests: DataFrame, *routes: str) -> DataFrame:
+def final_attempts(attempts: DataFrame) -> DataFrame:
+    """Of each request's rows in ``PLAN_ANSWERS``, the one that was answered or else a failure."""
+    return latest_per_key(attempts, ["request_id"], ["response", "failure"])
+
+
+def read_responses(spark: SparkSession, data_dir: DataDir, *routes: str) -> DataFrame:
+    """The plan requests with the model's ``response``, if there was one.
+
+    Answers that ``generate_plans`` wrote to a data folder take the place of the service's own.
+    """
+    if find_table(spark, data_dir, PLAN_ANSWERS):
+        requests = final_attempts(read_table(spark, data_dir, PLAN_ANSWERS)).drop("prompt")
+    else:
+        requests = spread_over_cores(read_table(spark, data_dir, API_REQUESTS))
+    return plan_requests(requests, *routes)
+
+
+def read_answers(spark: SparkSession, data_dir: DataDir, *routes: str) -> DataFrame:
     """The plan requests that the model answered, if only with empty text."""
-    return plan_requests(requests, *routes).where("response IS NOT NULL")
+    return read_responses(spark, data_dir, *routes).where("response IS NOT NULL")
 
 
 def with_user(requests: DataFrame, per_user: DataFrame) -> DataFrame:
@@ -75,4 +106,4 @@ def plan_history(
     spark: SparkSession, data_dir: DataDir, *, length: int = HISTORY_LENGTH
 ) -> DataFrame:
     """Each user's ten newest plans, overall and by plan type."""
-    return list_recent_plans(answered_requests(read_table(spark, data_dir, API_REQUESTS)), length)
+    return list_recent_plans(read_answers(spark, data_dir), length)

@@ -23,9 +23,9 @@ from pulseloom.functions.json_values import (
 )
 from pulseloom.functions.parsing import first_decimal, first_integer
 from pulseloom.plans.recovery import recover_json
-from pulseloom.plans.requests import WORKOUT, answered_requests
-from pulseloom.sources.schemas import API_REQUESTS, ddl
-from pulseloom.sources.tables import DataDir, read_table
+from pulseloom.plans.requests import WORKOUT, read_answers
+from pulseloom.sources.schemas import ddl
+from pulseloom.sources.tables import DataDir
 
 ERRORS = PARSE, SHAPE, VALIDATION = "parse", "shape", "validation"
 
@@ -194,13 +194,9 @@ def plan_exercises(judged: DataFrame) -> DataFrame:
     )
 
 
-def read_judged_workouts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return judge_answers(answered_requests(read_table(spark, data_dir, API_REQUESTS), WORKOUT))
-
-
 def validate_plans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The verdict on every workout answer. One unacceptable field fails the whole plan."""
-    return read_judged_workouts(spark, data_dir).selectExpr(
+    return judge_answers(read_answers(spark, data_dir, WORKOUT)).selectExpr(
         "request_id",
         "error IS NULL AS valid",
         "error",
@@ -210,4 +206,4 @@ def validate_plans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def normalize_plans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The valid workout plans as typed rows, one per exercise."""
-    return plan_exercises(read_judged_workouts(spark, data_dir))
+    return plan_exercises(judge_answers(read_answers(spark, data_dir, WORKOUT)))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pulseloom.functions.body import training_seconds
 from pulseloom.functions.times import utc_date
 from pulseloom.operators.skew import lookup_join
-from pulseloom.plans.requests import WORKOUT, answered_requests
+from pulseloom.plans.requests import WORKOUT, read_answers
 from pulseloom.plans.validation import judge_answers, normalize_plans, plan_days
-from pulseloom.sources.schemas import API_REQUESTS, FITNESS_EVENTS
+from pulseloom.sources.schemas import FITNESS_EVENTS
 from pulseloom.sources.tables import DataDir, attributed_entries, read_table
 
 
@@ -64,7 +64,7 @@ def find_frequent_exercises(exercises: DataFrame, min_share: float) -> DataFrame
 
 def plan_adherence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each day of each valid workout plan, whether the user then trained that long."""
-    answers = answered_requests(read_table(spark, data_dir, API_REQUESTS), WORKOUT)
+    answers = read_answers(spark, data_dir, WORKOUT)
     return compare_with_training(answers, read_table(spark, data_dir, FITNESS_EVENTS))
 
 

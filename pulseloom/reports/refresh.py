@@ -17,7 +17,7 @@ from pulseloom.sources.schemas import FACTS, WIRE_ENTRIES, ddl
 from pulseloom.sources.sinks import KeyedTable, not_held
 from pulseloom.sources.tables import DataDir, Facts, read_facts, read_table, union_all
 from pulseloom.sources.wire import decode_entries
-from pulseloom.workspace import cached, fresh_folder, materialize
+from pulseloom.workspace import fresh_folder, materialize
 
 _ENTRY_ID = ("seq", "source")
 
@@ -56,9 +56,9 @@ class StoredWeeks:
             [rows.selectExpr("seq", f"'{t.name}' AS source") for t, rows in self._facts.items()]
         )
         uncounted = self._table.uncounted(arrived, _ENTRY_ID)
-        with cached(not_held(uncounted, stored_ids, _ENTRY_ID)) as fresh:
-            if not fresh.isEmpty():
-                self._table.upsert(self._revised_weeks(fresh), counting=fresh.select(*_ENTRY_ID))
+        fresh = materialize(not_held(uncounted, stored_ids, _ENTRY_ID), "fresh-entries")
+        if not fresh.isEmpty():
+            self._table.upsert(self._revised_weeks(fresh), counting=fresh.select(*_ENTRY_ID))
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*SUMMARY_COLUMNS, "is_new", "new_rows")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.operators.selection import latest_per_key
 from pulseloom.sources import files
+from pulseloom.sources.revisions import CHANGES, SNAPSHOT, Revisions
 from pulseloom.sources.tables import small_table
 
 # After this many sets of changes a keyed table writes a full snapshot, so reads stay short.
@@ -33,7 +34,8 @@ def on_dates_of(rows: DataFrame, column: str) -> Column:
 
 def not_held(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not in ``held``. The key starts with an id that grows over time."""
-    return rows.join(within_range_of(held.select(*key), rows, key[0]), list(key), "left_anti")
+    held_keys = within_range_of(held.select(*key), rows, key[0]).distinct()
+    return rows.join(held_keys, list(key), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -75,39 +77,33 @@ class AppendTable:
         rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table in which the last write of a key wins.
 
-    Parquet files cannot be changed, so each upsert goes to a new ``revision=N`` folder and a read
-    takes each key's newest row. An upsert therefore costs as much as its rows, not as the table. A
-    revision counts only once its marker is in ``_commits``, so a failed write is never seen.
+    Parquet files cannot be changed, so each upsert is a new revision and a read takes each key's
+    newest row. An upsert therefore costs as much as its rows, not as much as the table.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        self._spark, self._schema, self._key = spark, schema, key
+        self._revisions = Revisions(spark, path)
+        self._counted_path = f"{path}_counted"
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._revisions.committed())
 
-    def read(self, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, optionally only those in ``keys`` or passing a filter on the key.
-
-        ``keys`` may have only some of the key columns.
-        """
-        declared = small_table(self.spark, [], self.schema)
-        live = self._live_revisions()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in ``keys``, which has some or all of the key columns."""
+        declared = small_table(self._spark, [], self._schema)
+        live = self._revisions.live_folders()
         if not live:
             return declared
-        rows = self._read_revisions(self.path, self.schema, live)
-        if where is not None:
-            rows = rows.where(where)
+        reader = self._spark.read.schema(f"{self._schema}, revision bigint")
+        rows = reader.option("basePath", self._revisions.path).parquet(*live)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(live) > 1:
-            rows = latest_per_key(rows, self.key, ["revision"])
+            rows = latest_per_key(rows, self._key, ["revision"])
         return rows.selectExpr(*declared.columns)
 
     def upsert(self, rows: DataFrame, counting: DataFrame | None = None) -> None:
@@ -116,50 +112,26 @@ class KeyedTable:
         A table of totals passes as ``counting`` the ids of the entries it has just added up. They
         are committed together with the rows, so ``uncounted`` is always in step with the totals.
         """
-        revision = self._unused_revision()
-        if counting is not None:
-            counting.write.parquet(f"{self._counted_path}/revision={revision}")
-        self._commit(rows, revision, "changes")
-        if len(self._live_revisions()) > MAX_CHANGE_SETS:
+        with self._revisions.new(CHANGES) as number:
+            if counting is not None:
+                counting.write.parquet(f"{self._counted_path}/revision={number}")
+            self._write(rows, number)
+        if len(self._revisions.live_folders()) > MAX_CHANGE_SETS:
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._unused_revision(), "snapshot")
+        with self._revisions.new(SNAPSHOT) as number:
+            self._write(rows, number)
 
     def uncounted(self, entries: DataFrame, ids: Sequence[str]) -> DataFrame:
         """The ``entries`` whose ``ids`` no upsert has counted yet."""
-        revisions = self._revisions_in(self._counted_path) & self._commits().keys()
-        if not revisions:
+        if not files.exists(self._spark, self._counted_path):
             return entries
-        schema = entries.select(*ids).schema.toDDL()
-        return not_held(entries, self._read_revisions(self._counted_path, schema, revisions), ids)
-
-    @property
-    def _counted_path(self) -> str:
-        return f"{self.path}_counted"
-
-    def _commit(self, rows: DataFrame, revision: int, kind: str) -> None:
-        rows.sortWithinPartitions(*self.key).write.parquet(f"{self.path}/revision={revision}")
-        files.write_text(self.spark, f"{self.path}/_commits/{revision}.{kind}", "")
-
-    def _commits(self) -> dict[int, str]:
-        markers = files.list_names(self.spark, f"{self.path}/_commits")
-        return {int(revision): kind for revision, kind in (name.split(".") for name in markers)}
-
-    def _live_revisions(self) -> set[int]:
-        commits = self._commits()
-        start = max((number for number, kind in commits.items() if kind == "snapshot"), default=0)
-        return {revision for revision in commits if revision >= start}
-
-    def _revisions_in(self, folder: str) -> set[int]:
-        names = files.list_names(self.spark, folder)
-        return {int(name.partition("=")[2]) for name in names if name.startswith("revision=")}
-
-    def _unused_revision(self) -> int:
-        used = self._revisions_in(self.path) | self._revisions_in(self._counted_path)
-        return max(used, default=-1) + 1
+        schema = f"{entries.select(*ids).schema.toDDL()}, revision bigint"
+        attempted = self._spark.read.schema(schema).parquet(self._counted_path)
+        counted = attempted.where(~F.col("revision").isin(self._revisions.abandoned()))
+        return not_held(entries, counted, ids)
 
-    def _read_revisions(self, folder: str, schema: str, revisions: set[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, revision bigint").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/revision={revision}" for revision in sorted(revisions)))
+    def _write(self, rows: DataFrame, number: int) -> None:
+        rows.sortWithinPartitions(*self._key).write.parquet(self._revisions.folder(number))

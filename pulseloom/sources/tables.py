@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulseloom.operators.selection import without_copies
 from pulseloom.sources import files
+from pulseloom.sources.revisions import current_paths, replacing
 from pulseloom.sources.schemas import FACTS, StreamedTable, Table
 
 DataDir = str | Sequence[str]
@@ -23,14 +24,12 @@ Facts = Mapping[StreamedTable, DataFrame]
 
 
 def find_table(spark: SparkSession, data_dir: DataDir, table: Table) -> list[str]:
-    """The path of ``table`` in each data folder that has it."""
+    """The paths that hold ``table`` in the data folders; none if it is nowhere."""
     folders = [data_dir] if isinstance(data_dir, (str, os.PathLike)) else data_dir
     paths = []
     for folder in folders:
-        for path in (f"{folder}/{table.name}.parquet", f"{folder}/{table.name}"):
-            if files.exists(spark, path):
-                paths.append(path)
-                break
+        path = f"{folder}/{table.name}"
+        paths += current_paths(spark, f"{path}.parquet") or current_paths(spark, path)
     return paths
 
 
@@ -71,6 +70,16 @@ def read_facts(spark: SparkSession, data_dir: DataDir) -> Facts:
     return {table: read_table(spark, data_dir, table) for table in FACTS}
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, ahead of work that is costly for each row.
+
+    Text compresses so well that one Parquet row group, which a single task reads, can hold minutes
+    of parsing. A scan with more splits than there are cores is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def each_entry_once(rows: DataFrame, table: StreamedTable) -> DataFrame:
     """Drop the copies from a table that can have some."""
     return without_copies(rows, "seq") if table.has_copies else rows
@@ -103,9 +112,14 @@ def write_table(
     rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Make ``rows`` the content of the table ``name`` in ``output_dir``, and read it back."""
-    path = f"{output_dir}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    with replacing(rows.sparkSession, f"{output_dir}/{name}") as folder:
+        rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+
+
+def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current content of a table that a job wrote whole or appended to."""
+    return spark.read.parquet(*current_paths(spark, f"{output_dir}/{name}"))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

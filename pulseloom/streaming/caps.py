@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import utc_date
-from pulseloom.operators.selection import first_per_key
+from pulseloom.operators.selection import first_per_key, without_copies
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, NUTRITION_LOGS, SLEEP_SESSIONS
 from pulseloom.sources.sinks import AppendTable, on_dates_of
 from pulseloom.sources.tables import DataDir, Facts, read_table, stream_table, union_all
@@ -88,7 +88,7 @@ def daily_cap_stream(
         earlier = None
         if admitted.exists():
             earlier = admitted.read().where(on_dates_of(batch, "event_date"))
-        admitted.append_unchecked(assign_slots(batch.distinct(), earlier))
+        admitted.append_unchecked(assign_slots(without_copies(batch, "kind", "seq"), earlier))
 
     streams = {t: stream_table(spark, data_dir, t, pace.files_per_batch) for t in DAILY_CAPS}
     run_stream(applications(streams), admit, output_dir, "daily_caps", pace)

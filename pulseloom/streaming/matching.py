@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.body import training_seconds
 from pulseloom.functions.times import utc_date
 from pulseloom.operators.as_of import as_of_join
+from pulseloom.operators.selection import without_copies
 from pulseloom.operators.skew import lookup_join
 from pulseloom.operators.timeline import running_max, running_sum
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS, ddl
@@ -78,7 +79,7 @@ class FeedbackMatcher:
 
     def add(self, arrivals: DataFrame) -> None:
         self.matches.upsert(match_feedback(union_all([arrivals, *self._same_days_as(arrivals)])))
-        self._past.append(arrivals)
+        self._past.append(without_copies(arrivals, *self._past.key))
 
     def _same_days_as(self, arrivals: DataFrame) -> list[DataFrame]:
         if not self._past.exists():

@@ -10,7 +10,7 @@ from pulseloom.sources.schemas import FITNESS_EVENTS, ddl
 from pulseloom.sources.sinks import KeyedTable
 from pulseloom.sources.tables import DataDir, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
-from pulseloom.workspace import cached, fresh_folder
+from pulseloom.workspace import fresh_folder, materialize
 
 _TOTALS = ("workout_count", "step_increment", "avg_hr_sum", "avg_hr_n")
 _COLUMNS = {
@@ -39,20 +39,17 @@ class WeeklyProgress:
 
     def add(self, entries: DataFrame) -> None:
         """Upsert the weeks that a batch of ``contributions`` changes."""
-        with cached(self._weeks.uncounted(without_copies(entries, "seq"), ["seq"])) as fresh:
-            revised = (
-                union_all([self._weeks.read(keys=fresh.select(*WEEK_KEY)), fresh])
-                .groupBy(*WEEK_KEY)
-                .agg(*(F.zeroifnull(F.sum(total)).alias(total) for total in _TOTALS))
-                .withColumns(
-                    {
-                        "avg_hr": F.try_divide("avg_hr_sum", "avg_hr_n"),
-                        "workouts_met": F.col("workout_count") >= self._goals.workouts,
-                        "steps_met": F.col("step_increment") >= self._goals.steps,
-                    }
-                )
-            )
-            self._weeks.upsert(revised.select(*_COLUMNS), counting=fresh.select("seq"))
+        uncounted = self._weeks.uncounted(without_copies(entries, "seq"), ["seq"])
+        fresh = materialize(uncounted, "fresh-entries")
+        revised = (
+            union_all([self._weeks.read(keys=fresh.select(*WEEK_KEY)), fresh])
+            .groupBy(*WEEK_KEY)
+            .agg(*(F.zeroifnull(F.sum(total)).alias(total) for total in _TOTALS))
+            .withColumn("avg_hr", F.try_divide("avg_hr_sum", "avg_hr_n"))
+            .withColumn("workouts_met", F.col("workout_count") >= self._goals.workouts)
+            .withColumn("steps_met", F.col("step_increment") >= self._goals.steps)
+        )
+        self._weeks.upsert(revised.select(*_COLUMNS), counting=fresh.select("seq"))
 
     def read(self) -> DataFrame:
         return self._weeks.read().drop("avg_hr_sum", "avg_hr_n")

@@ -2,6 +2,7 @@ import csv
 import io
 import json
 import random
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from pulseloom.ingest.targets import FactTarget, open_target
 from pulseloom.ingest.writer import append_sleep_sessions, ingest_streams
 from pulseloom.profiles.profile import current_profiles
 from pulseloom.sources.csv_layout import FEEDBACK_CSV, SLEEP_CSV, load_records
+from pulseloom.sources.revisions import current_paths
 from pulseloom.sources.schemas import (
     CSV_LINES,
     DEVICES,
@@ -24,7 +26,7 @@ from pulseloom.sources.schemas import (
     USERS,
     WIRE_ENTRIES,
 )
-from pulseloom.sources.tables import read_table
+from pulseloom.sources.tables import read_output, read_table
 from pulseloom.sources.wire import decode_entries
 from pulseloom.streaming.runner import Pace
 from tests.support import (
@@ -118,7 +120,7 @@ def test_ingestion_survives_small_batches_a_crash_and_a_replay(spark, small_dir,
     profiles = current_profiles(read_table(spark, output, USERS), "seq")
     assert values(profiles, "seq", order="seq") == in_force
 
-    kept = by_key(spark.read.parquet(f"{output}/unreadable_entries"), "stream_name", "seq")
+    kept = by_key(read_output(spark, output, "unreadable_entries"), "stream_name", "seq")
     outcomes = by_key(expected(small_dir, "ingest_streams"), "stream_name", "seq")
     assert kept.keys() == {key for key, row in outcomes.items() if row["bad_fields"]}
     raw = {(row["stream_name"], row["seq"]): row["entry_fields"] for row in entries.to_pylist()}
@@ -185,7 +187,7 @@ def test_posts_are_typed_stamped_and_stored_once(spark, tmp_path):
         ("u", True, received, None, None, []),
         *[("u", False, None, None, None, None)] * 4,
     ]
-    stored = spark.read.parquet(f"{output}/posted_feedback")
+    stored = read_output(spark, output, "posted_feedback")
     assert values(stored, "extra", order="request_id") == [[("Mood", "[1]"), ("a", "x")], [], []]
 
 
@@ -201,7 +203,8 @@ def test_exported_text_reads_back_whole_here_and_in_other_parsers(spark, tmp_pat
     assert by_key(export_table(users, USERS, str(tmp_path)), "seq") == by_key(users, "seq")
 
     names = {}
-    for path in (tmp_path / "users").glob("*.csv"):
+    [current] = current_paths(spark, str(tmp_path / "users"))
+    for path in Path(current).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             names |= {int(line["seq"]): line["user_name"] for line in csv.DictReader(file)}
     assert [names[seq] for seq in sorted(names)] == [*awkward_texts(400), ""]
@@ -238,9 +241,9 @@ def test_every_csv_line_is_accounted_for_and_faults_are_quarantined(spark, tmp_p
     statuses = values(import_lines(lines, str(tmp_path)), "status", order="line_id")
 
     assert statuses == [*(status for _, status in cases), "skipped"]
-    [loaded] = records(spark.read.parquet(str(tmp_path / "file_feedback_events")))
+    [loaded] = records(read_output(spark, str(tmp_path), "file_feedback_events"))
     assert (loaded["mood_level"], loaded["event_ts"]) == (2, utc("2026-01-05 09:00"))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = read_output(spark, str(tmp_path), "quarantine")
     assert values(quarantine, "line_text", "reason", order="line_id") == cases[5:]
 
 
@@ -265,5 +268,5 @@ def test_stage_shares_count_only_usable_segments(spark, segments, shares):
 
 def test_conformed_minutes_are_stored_with_the_full_event_schema(spark, tiny_dir, tmp_path):
     conform_minute_events(spark, tiny_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "file_fitness_events"))
+    stored = read_output(spark, str(tmp_path), "file_fitness_events")
     assert dict(stored.dtypes) == {**FITNESS_EVENTS.columns, "step_calories": "double"}

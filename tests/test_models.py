@@ -11,6 +11,7 @@ from pulseloom.models.segments import HABITS, Segmentation, user_segments
 from pulseloom.models.sleep import sleep_quality_model
 from pulseloom.models.soreness import soreness_model
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS, SLEEP_SESSIONS
+from pulseloom.sources.tables import read_output
 from tests.support import assert_same_rows, deliver, records, stored_rows, utc, values
 
 LONG_AGO = utc("2000-01-01")
@@ -36,7 +37,7 @@ def test_activities_are_recognised(spark, small_dir, tmp_path):
     assert predictions["seq"].is_unique and predictions["predicted_activity"].isin(ACTIVITIES).all()
     assert len(labelled) > 500 and is_right.mean() > 0.93 and recalls.mean() > 0.8
 
-    scores = spark.read.parquet(str(tmp_path / "activity_scores"))
+    scores = read_output(spark, str(tmp_path), "activity_scores")
     reported = dict(values(scores, "activity_type", "share_right", order="activity_type"))
     assert reported == pytest.approx({"all": is_right.mean(), **recalls})
 
@@ -52,7 +53,7 @@ def test_sleep_quality_is_predicted_better_than_by_the_mean(spark, small_dir, tm
     error = np.sqrt(np.mean((labelled["predicted_quality"] - labelled["quality"]) ** 2))
     assert predictions["predicted_quality"].between(0, 100).all()
     assert len(labelled) > 100 and error < 0.7 * labelled["quality"].std()
-    [scores] = records(spark.read.parquet(str(tmp_path / "sleep_quality_scores")))
+    [scores] = records(read_output(spark, str(tmp_path), "sleep_quality_scores"))
     assert scores["rmse"] == pytest.approx(error) and error < scores["baseline_rmse"]
 
     relabelled = with_later_labels(tmp_path / "in", small_dir, SLEEP_SESSIONS, quality=2.0)
@@ -68,7 +69,7 @@ def test_soreness_is_ranked_better_than_by_chance(spark, small_dir, tmp_path):
     )
     area = np.mean(np.sign(sore[:, None] - fine) + 1) / 2
     assert predictions["rest_probability"].between(0, 1).all() and area > 0.63
-    [scores] = records(spark.read.parquet(str(tmp_path / "soreness_scores")))
+    [scores] = records(read_output(spark, str(tmp_path), "soreness_scores"))
     assert scores["area_under_roc"] == pytest.approx(area)
 
     relabelled = with_later_labels(tmp_path / "in", small_dir, FEEDBACK_EVENTS, soreness_level=1)

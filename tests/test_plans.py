@@ -28,6 +28,7 @@ from pulseloom.plans.workouts import (
 )
 from pulseloom.sources.schemas import API_REQUESTS, FITNESS_EVENTS, USERS
 from pulseloom.sources.sinks import AppendTable
+from pulseloom.sources.tables import read_output
 from tests.support import by_key, expected, failing_once, frame, records, utc, values
 
 ABSENT = object()
@@ -158,7 +159,7 @@ def test_known_users_get_prompts_and_others_are_set_aside(
         assert got.pop("prompt") == row["profile_line"] + ending.format(notes=row["notes"])
         assert got.items() <= row.items()
 
-    not_found = spark.read.parquet(str(tmp_path / f"{route}_not_found"))
+    not_found = read_output(spark, str(tmp_path), f"{route}_not_found")
     assert set(by_key(not_found, "request_id")) == {
         row["request_id"]
         for row in expected(small_dir, "resolve_users")
@@ -192,6 +193,9 @@ def test_generation_resumes_without_asking_twice_and_retries_failures(spark, tin
     requests = len(expected(tiny_dir, "personal_prompt_lines"))
     assert len(finished) == len(list(calls.iterdir())) == requests
 
+    log = plan_audit_log(spark, [tiny_dir, str(tmp_path / "out")])
+    assert values(log, "response", order="response") == sorted(r["response"] for r in finished)
+
 
 def test_the_http_model_posts_the_prompt_and_retries(monkeypatch):
     sent = []
@@ -215,7 +219,7 @@ def test_a_restarted_audit_logs_and_stores_each_answer_once(spark, tiny_dir, tmp
     assert log == by_key(expected(tiny_dir, "plan_audit_log"), "request_id")
 
     def stored(table):
-        return by_key(spark.read.parquet(str(tmp_path / table)), "request_id")
+        return by_key(read_output(spark, str(tmp_path), table), "request_id")
 
     workouts, meals = stored("workout_plans"), stored("nutrition_plans")
     assert workouts.keys() | meals.keys() == {request for request in log if log[request]["valid"]}

@@ -9,7 +9,7 @@ from pulseloom.sources import sinks
 from pulseloom.sources.browse import filter_match, sample_n
 from pulseloom.sources.schemas import FITNESS_EVENTS, USERS
 from pulseloom.sources.sinks import AppendTable, KeyedTable
-from pulseloom.sources.tables import read_table, small_table
+from pulseloom.sources.tables import read_output, read_table, small_table, write_table
 from pulseloom.workspace import shared_root
 from tests.support import assert_same_rows, by_key, deliver, records, run_sql, stored_rows, values
 
@@ -67,6 +67,17 @@ def test_a_failed_upsert_neither_shows_rows_nor_counts_entries(spark, tmp_path):
     assert values(table.uncounted(entries, ["entry"]), "entry", order="entry") == [2]
 
 
+def test_a_rewrite_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spark, tmp_path):
+    first = write_table(notes(spark, (1, "a")), str(tmp_path), "t")
+    with pytest.raises(PySparkException):
+        write_table(spark.range(1).selectExpr("1 div id"), str(tmp_path), "t")
+    assert content(read_output(spark, str(tmp_path), "t")) == [(1, "a")]
+
+    write_table(first.withColumn("note", F.upper("note")), str(tmp_path), "t")
+    assert content(read_output(spark, str(tmp_path), "t")) == [(1, "A")]
+    assert content(first) == [(1, "a")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

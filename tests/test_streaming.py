@@ -28,7 +28,7 @@ LIVE_VIEWS = {
     "rolling_vitals_stream": ("rolling_vitals", True, (KeyedTable, "upsert")),
     "heart_rate_alert_stream": ("heart_rate_alerts", False, (AppendTable, "append")),
     "latest_signals_stream": ("signal_register", False, (KeyedTable, "upsert")),
-    "weekly_progress_stream": ("weekly_progress", False, (KeyedTable, "_commit")),
+    "weekly_progress_stream": ("weekly_progress", False, (KeyedTable, "_write")),
     "feedback_workout_stream": ("feedback_matches", False, (AppendTable, "append")),
     "wire_profile_stream": ("wire_profile", False, (KeyedTable, "replace")),
 }
