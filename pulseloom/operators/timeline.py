@@ -207,7 +207,7 @@ class Timeline:
         return tails.select(
             *self._groups,
             F.sum("_count").over(self._earlier_slices()).alias(position),
-            F.sort_array(earlier_tails, asc=False).alias("_newest_first"),
+            F.slice(F.sort_array(earlier_tails, asc=False), 1, size).alias("_newest_first"),
         ).select(*self._groups, F.struct(position, *sums).alias(_CARRIED))
 
 

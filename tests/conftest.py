@@ -20,7 +20,7 @@ def spark():
             "spark.driver.memory": "4g",
             # The tests run many short queries, which gain nothing from the optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
         },
     )
