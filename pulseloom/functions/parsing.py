@@ -60,12 +60,3 @@ def first_integer(text: Column) -> Column:
 def first_decimal(text: Column) -> Column:
     """The first run of digits with its decimal fraction: 2.5 for ``about 2.5 min``."""
     return F.regexp_substr(text, F.lit(r"\d+(\.\d+)?")).try_cast("double")
-
-
-def evaluated_once(costly: Column) -> Column:
-    """Select ``costly`` so that later filters use its value instead of computing it again.
-
-    The optimizer moves a filter below a projection by pasting the projected expression into every
-    place where the filter uses it. It cannot move a filter below the generator that feeds it.
-    """
-    return F.explode(F.array(costly))

@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pulseloom.functions.evaluation import evaluated_once
 from pulseloom.operators.selection import without_copies
 from pulseloom.operators.skew import SAMPLES_PER_SLICE, join_summary, pinned, sample_for_slicing
 
@@ -94,11 +95,11 @@ class Timeline:
         cuts = _choose_cuts(rows if like is None else like, keys, order)
         timeline = cls(rows, keys, order)
         if cuts is not None:
-            sizes = cuts.selectExpr("size(_cuts)", "size(array_distinct(_cuts))").collect()
-            if drop_copies and any(count > distinct for count, distinct in sizes):
+            places = [row["_cuts"] for row in cuts.collect()]
+            if drop_copies and any(len(set(of_key)) < len(of_key) for of_key in places):
                 # One row's copies alone fill a slice, so they must go before the shuffle.
                 rows, drop_copies = without_copies(rows, *keys, *order), False
-            sliced = _number_slices(rows, cuts, keys, order, max(count for count, _ in sizes))
+            sliced = _number_slices(rows, cuts, keys, order, max(map(len, places)))
             heavy_rows = sliced.where("_cuts IS NOT NULL").drop("_cuts")
             timeline = cls(sliced.drop("_cuts"), keys, order, cuts, heavy_rows)
         return timeline._apply(timeline._first_of_ties) if drop_copies else timeline
@@ -234,4 +235,6 @@ def _number_slices(
         further = F.col(_SLICE) + 2**power
         reached = F.get("_cuts", further - 1) <= place
         rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return rows
+    # Each step uses the one before it three times, so tracing a join key back through them all
+    # would take the optimizer exponential time.
+    return rows.withColumn(_SLICE, evaluated_once(F.col(_SLICE)))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.functions.evaluation import evaluated_once
 from pulseloom.functions.json_values import as_number, is_object, member, opens_object
-from pulseloom.functions.parsing import evaluated_once
 from pulseloom.operators.skew import lookup_join
 from pulseloom.plans.recovery import recover_json
 from pulseloom.plans.requests import NUTRITION, read_answers

@@ -1,5 +1,7 @@
 """A stored weekly table that absorbs new and late entries without being rebuilt."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from pulseloom.reports.weekly import (
     add_up,
     complete_weeks,
     contributions,
+    measures_of,
 )
-from pulseloom.sources.schemas import FACTS, WIRE_ENTRIES, ddl
+from pulseloom.sources.schemas import FACTS, WIRE_ENTRIES, StreamedTable, ddl
 from pulseloom.sources.sinks import KeyedTable, not_held
 from pulseloom.sources.tables import DataDir, Facts, read_facts, read_table, union_all
 from pulseloom.sources.wire import decode_entries
@@ -32,6 +35,12 @@ _COLUMNS = {
 }
 
 
+def _measured_part(table: StreamedTable) -> StreamedTable:
+    """``table`` with only the columns that the weekly table reads, to decode no other fields."""
+    needed = ["seq", "user_id", table.time, *(measure.column for measure in measures_of(table))]
+    return replace(table, columns={name: table.columns[name] for name in needed})
+
+
 class StoredWeeks:
     """The weekly table of ``facts``, extended by the wire entries that ``facts`` do not hold.
 
@@ -50,7 +59,7 @@ class StoredWeeks:
 
     def merge(self, entries: DataFrame) -> None:
         """Count each entry once, and write only the weeks that it changes or brings into range."""
-        decoded = {table: decode_entries(entries, table) for table in FACTS}
+        decoded = {table: decode_entries(entries, _measured_part(table)) for table in FACTS}
         arrived = materialize(without_copies(contributions(decoded), *_ENTRY_ID), "arrived-entries")
         stored_ids = union_all(
             [rows.selectExpr("seq", f"'{t.name}' AS source") for t, rows in self._facts.items()]

@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.parsing import evaluated_once, parse_as
+from pulseloom.functions.evaluation import evaluated_once
+from pulseloom.functions.parsing import parse_as
 from pulseloom.operators.selection import latest_per_key
 from pulseloom.sources.schemas import Table, ddl
 

@@ -48,6 +48,8 @@ class Revisions:
     @contextmanager
     def new(self, kind: str) -> Iterator[int]:
         """Reserve a number for the block to write under, and commit it if the block succeeds."""
+        if not self.is_in_use() and files.list_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds other data, which a revision would hide.")
         number = max((number for number, _ in self._markers()), default=-1) + 1
         files.write_text(self.spark, f"{self.path}/_log/{number}.{_STARTED}", "")
         yield number

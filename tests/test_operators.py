@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulseloom.operators.as_of import RangeSum, as_of_join, range_join
 from pulseloom.operators.resample import resample_by_week
 from pulseloom.operators.selection import latest_per_key, matching, since, top_distinct
-from pulseloom.operators.skew import lookup_join
+from pulseloom.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, lookup_join
 from pulseloom.operators.timeline import Timeline, running_last, running_max, running_sum
 from pulseloom.sources.schemas import NUTRITION_LOGS, Table
 from pulseloom.sources.tables import small_table
@@ -82,6 +82,15 @@ def test_no_slice_is_much_larger_than_asked_even_if_all_times_tie(spark, slice_r
     assert sizes.where("key >= 0").count() == 500
 
 
+def test_a_key_can_be_cut_into_as_many_slices_as_the_largest_tables_have(spark, slice_rows):
+    slice_rows(1)
+    rows = spark.range(MAX_SLICES * SAMPLES_PER_SLICE).selectExpr("'heavy' AS key", "id")
+    timeline = Timeline.of(rows, ["key"], ["id"])
+    assert len(timeline.cuts.first()["_cuts"]) == MAX_SLICES
+    numbered = timeline.running(position=running_sum(F.lit(1))).to_frame()
+    assert numbered.where("position = id + 1").count() == rows.count()
+
+
 def test_without_heavy_keys_a_timeline_is_one_shuffle(spark):
     rows = frame(spark, READINGS, random_readings(50, seed=2))
     timeline = Timeline.of(rows, ["key"], ["seq"], drop_copies=True)

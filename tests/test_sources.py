@@ -78,6 +78,13 @@ def test_a_rewrite_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spar
     assert content(first) == [(1, "a")]
 
 
+def test_a_job_refuses_to_write_over_an_input_table(spark, tmp_path):
+    deliver(tmp_path, USERS, [{"seq": 1}])
+    with pytest.raises(FileExistsError):
+        write_table(notes(spark), str(tmp_path), USERS.name)
+    assert read_table(spark, str(tmp_path), USERS).count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
