@@ -5,8 +5,9 @@ Both kinds only ever add files. Each expects one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.operators.selection import latest_per_key
@@ -17,25 +18,32 @@ from pulseloom.sources.tables import small_table
 # After this many sets of changes a keyed table writes a full snapshot, so reads stay short.
 MAX_CHANGE_SETS = 16
 
+# The keys of a batch up to this size are broadcast; a larger batch is joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
-def within_range_of(held: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of ``held`` between the least and greatest ``column`` of ``rows``.
 
-    Ids and dates grow with arrival, so Parquet statistics let the scan skip most of a long history.
+def held_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``held`` that can occur in ``rows``, found cheaply in a long history.
+
+    The key starts with an id that grows with arrival, so Parquet statistics let the scan skip what
+    lies outside the batch's range. One replayed old entry widens that range, so a batch of moderate
+    size also filters the history before any of it is shuffled.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return held.where(F.col(column).between(F.lit(low), F.lit(high)))
+    low, high, count = rows.agg(F.min(key[0]), F.max(key[0]), F.count("*")).first()
+    in_range = held.select(*key).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+    if count <= MAX_BROADCAST_KEYS:
+        in_range = in_range.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
+    return in_range.distinct()
 
 
-def on_dates_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the dates that occur in ``rows``. The calendar bounds their number."""
-    return F.col(column).isin([row[0] for row in rows.select(column).distinct().collect()])
+def not_held(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not in ``held``."""
+    return rows.join(held_keys(rows, held, key), list(key), "left_anti")
 
 
-def not_held(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``held``. The key starts with an id that grows over time."""
-    held_keys = within_range_of(held.select(*key), rows, key[0]).distinct()
-    return rows.join(held_keys, list(key), "left_anti")
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The dates that occur in ``rows``, oldest first. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.times import utc_date
 from pulseloom.operators.selection import first_per_key, without_copies
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, NUTRITION_LOGS, SLEEP_SESSIONS
-from pulseloom.sources.sinks import AppendTable, on_dates_of
+from pulseloom.sources.sinks import AppendTable, dates_in
 from pulseloom.sources.tables import DataDir, Facts, read_table, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
 from pulseloom.workspace import fresh_folder
@@ -87,7 +87,7 @@ def daily_cap_stream(
     def admit(batch: DataFrame) -> None:
         earlier = None
         if admitted.exists():
-            earlier = admitted.read().where(on_dates_of(batch, "event_date"))
+            earlier = admitted.read().where(F.col("event_date").isin(dates_in(batch, "event_date")))
         admitted.append_unchecked(assign_slots(without_copies(batch, "kind", "seq"), earlier))
 
     streams = {t: stream_table(spark, data_dir, t, pace.files_per_batch) for t in DAILY_CAPS}

@@ -10,7 +10,7 @@ from pulseloom.operators.selection import without_copies
 from pulseloom.operators.skew import lookup_join
 from pulseloom.operators.timeline import running_max, running_sum
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS, ddl
-from pulseloom.sources.sinks import AppendTable, KeyedTable, on_dates_of
+from pulseloom.sources.sinks import AppendTable, KeyedTable, dates_in
 from pulseloom.sources.tables import DataDir, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
 from pulseloom.workspace import fresh_folder
@@ -84,7 +84,8 @@ class FeedbackMatcher:
     def _same_days_as(self, arrivals: DataFrame) -> list[DataFrame]:
         if not self._past.exists():
             return []
-        same_dates = self._past.read().where(on_dates_of(arrivals, "event_date"))
+        dates = dates_in(arrivals, "event_date")
+        same_dates = self._past.read().where(F.col("event_date").isin(dates))
         touched = arrivals.select(*_USER_DAY).distinct()
         return [lookup_join(same_dates, touched, _USER_DAY, spread_by="seq", how="inner")]
 

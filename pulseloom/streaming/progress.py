@@ -7,7 +7,7 @@ from pulseloom.operators.selection import without_copies
 from pulseloom.reports.advice import WeeklyGoals
 from pulseloom.reports.weekly import WEEK_KEY, contributions
 from pulseloom.sources.schemas import FITNESS_EVENTS, ddl
-from pulseloom.sources.sinks import KeyedTable
+from pulseloom.sources.sinks import KeyedTable, dates_in
 from pulseloom.sources.tables import DataDir, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
 from pulseloom.workspace import fresh_folder, materialize
@@ -35,14 +35,18 @@ class WeeklyProgress:
 
     def __init__(self, spark: SparkSession, path: str, goals: WeeklyGoals) -> None:
         self._goals = goals
-        self._weeks = KeyedTable(spark, path, ddl(_COLUMNS), WEEK_KEY)
+        self._weeks = KeyedTable(spark, path, ddl(_COLUMNS), key=["week_start", "user_id"])
 
     def add(self, entries: DataFrame) -> None:
         """Upsert the weeks that a batch of ``contributions`` changes."""
         uncounted = self._weeks.uncounted(without_copies(entries, "seq"), ["seq"])
         fresh = materialize(uncounted, "fresh-entries")
+        before = self._weeks.read(keys=fresh.select(*WEEK_KEY))
+        if self._weeks.exists():
+            # The table is sorted by week, so the scan can skip the weeks that are not concerned.
+            before = before.where(F.col("week_start").isin(dates_in(fresh, "week_start")))
         revised = (
-            union_all([self._weeks.read(keys=fresh.select(*WEEK_KEY)), fresh])
+            union_all([before, fresh])
             .groupBy(*WEEK_KEY)
             .agg(*(F.zeroifnull(F.sum(total)).alias(total) for total in _TOTALS))
             .withColumn("avg_hr", F.try_divide("avg_hr_sum", "avg_hr_n"))

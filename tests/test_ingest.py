@@ -1,3 +1,5 @@
+"""Ingestion and files. The damaged entries, posts and lines here are made up for the tests."""
+
 import csv
 import io
 import json

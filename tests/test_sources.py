@@ -33,7 +33,9 @@ def test_a_table_is_the_union_of_its_parts_in_the_data_folders(spark, tmp_path):
         read_table(spark, folders, FITNESS_EVENTS)
 
 
-def test_in_an_append_table_the_first_write_wins(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_in_an_append_table_the_first_write_wins(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_KEYS", broadcast_keys)
     table = AppendTable(spark, str(tmp_path / "t"), f"{SCHEMA}, day date", partition_by="day")
     assert table.read().count() == 0
     table.append(small_table(spark, [], table.schema))
