@@ -177,6 +177,13 @@ def conform_sleep_file(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return convert_sleep(load_records(read_table(spark, data_dir, CSV_LINES), SLEEP_CSV))
 
 
+def conform_nutrition_file(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The meal CSV with the stream's columns, plus the sugar and fibre that only the file has."""
+    meals = load_records(read_table(spark, data_dir, CSV_LINES), NUTRITION_CSV)
+    renamed = meals.withColumnsRenamed(STREAM_NAMES)
+    return in_layout_of(renamed, NUTRITION_LOGS, "sugar_g", "fibre_g").drop("seq")
+
+
 def conform_feedback_file(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """File feedback and streamed feedback in one table, with the stream's column names."""
     exported = load_records(read_table(spark, data_dir, CSV_LINES), FEEDBACK_CSV)

@@ -1,4 +1,4 @@
-"""Looking into the stored tables: by value, by time, by arrival or at random."""
+"""Looking into the tables and the wire: by value, by time, by arrival or at random."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -9,9 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.defaults import AS_OF
-from pulseloom.operators.selection import matching, since, top_distinct, uniform_sample
-from pulseloom.sources.schemas import FITNESS_EVENTS, NUTRITION_LOGS, STREAMED_TABLES, table_named
+from pulseloom.operators.selection import (
+    matching,
+    since,
+    top_distinct,
+    uniform_sample,
+    without_copies,
+)
+from pulseloom.sources.schemas import (
+    FITNESS_EVENTS,
+    NUTRITION_LOGS,
+    STREAMED_TABLES,
+    USERS,
+    WIRE_ENTRIES,
+    table_named,
+)
 from pulseloom.sources.tables import DataDir, read_table
+from pulseloom.sources.wire import decode_entries
 
 RUNS = MappingProxyType({"activity_type": "running"})
 OUTDOOR_RUNS = MappingProxyType({**RUNS, "indoor": False})
@@ -58,6 +72,13 @@ def trailing_range(
     return since(rows, declared.time, as_of, days, stop_at_as_of=stop_at_as_of)
 
 
+def decode_wire(spark: SparkSession, data_dir: DataDir, *, table: str = USERS.name) -> DataFrame:
+    """A dry run of ingestion: one stream's waiting entries, typed, with their unreadable fields."""
+    entries = read_table(spark, data_dir, WIRE_ENTRIES)
+    rows = decode_entries(entries, table_named(table, STREAMED_TABLES), list_unreadable=True)
+    return without_copies(rows.drop("entry_fields"), "seq")
+
+
 def sample_n(
     spark: SparkSession,
     data_dir: DataDir,
