@@ -26,7 +26,7 @@ from pulseloom.agent.scaling import FeatureStats, clipped, measure_columns, stan
 from pulseloom.defaults import TRAINING_CUTOFF
 from pulseloom.functions.times import instant
 from pulseloom.models.linear import fit_ridge
-from pulseloom.sources import files
+from pulseloom.sources.documents import load_document, save_document
 from pulseloom.sources.schemas import PLAN_UPDATES
 from pulseloom.sources.tables import DataDir, read_table, write_table
 from pulseloom.workspace import fresh_folder, materialize
@@ -71,11 +71,11 @@ class Policy:
             "weights": self.weights.tolist(),
             "bias": self.bias.tolist(),
         }
-        files.write_json(spark, path, saved)
+        save_document(spark, path, saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        saved = files.read_json(spark, path)
+        saved = load_document(spark, path)
         stats = {name: Moments(*figures) for name, figures in saved["stats"].items()}
         return cls(stats, saved["clip"], np.array(saved["weights"]), np.array(saved["bias"]))
 
@@ -122,7 +122,7 @@ def policy_rollout(
     """Run a saved policy over the steps from ``cutoff`` on; publish its actions and total rewards.
 
     Without ``policy_path``, a policy is first learned from the actions logged before ``cutoff`` and
-    saved as ``imitated_policy.json``. The actions go to ``proposed_plan_updates``, which has the
+    saved as ``imitated_policy``. The actions go to ``proposed_plan_updates``, which has the
     columns of ``plan_updates``; an action's ``seq`` is that of its step's event.
     """
     output_dir = output_dir or fresh_folder(spark, "agent")
@@ -131,7 +131,7 @@ def policy_rollout(
         features = materialize(features, "features")
         earlier = features.where(F.col("event_ts") < instant(cutoff))
         logged = score_actions(earlier, read_table(spark, data_dir, PLAN_UPDATES))
-        policy_path = f"{output_dir}/imitated_policy.json"
+        policy_path = f"{output_dir}/imitated_policy"
         imitate(logged.select(*FEATURES, *ACTION), horizon.window).save(spark, policy_path)
     rollout = roll_out(Policy.load(spark, policy_path), features, cutoff)
     return write_table(rollout, output_dir, "proposed_plan_updates").drop("seq")

@@ -32,7 +32,7 @@ from pulseloom.agent.rewards import (
     REWARDED_SIGNALS,
 )
 from pulseloom.agent.scaling import CLIP, REWARD_MEMORY, measure_columns
-from pulseloom.sources import files
+from pulseloom.sources.documents import has_document, load_document, save_document
 from pulseloom.sources.tables import DataDir, small_table
 from pulseloom.workspace import fresh_folder, materialize
 
@@ -102,11 +102,11 @@ class Progress:
 
     def save(self, spark: SparkSession, path: str) -> None:
         plain = {"parameters": self.parameters.tolist(), "returns": astuple(self.returns)}
-        files.write_json(spark, path, vars(self) | plain)
+        save_document(spark, path, vars(self) | plain)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        saved = files.read_json(spark, path)
+        saved = load_document(spark, path)
         typed = {"parameters": np.array(saved["parameters"]), "returns": Moments(*saved["returns"])}
         return cls(**saved | typed)
 
@@ -119,8 +119,8 @@ class Trainer:
     ) -> None:
         self._spark, self._start, self._schedule, self._folder = spark, policy, schedule, folder
         self._rules = replay_rules(policy, schedule)
-        self._progress_path = f"{folder}/training_progress.json"
-        if files.exists(spark, self._progress_path):
+        self._progress_path = f"{folder}/training_progress"
+        if has_document(spark, self._progress_path):
             self._progress = Progress.load(spark, self._progress_path)
         else:
             self._progress = Progress.starting_from(policy)
@@ -183,10 +183,10 @@ class Trainer:
             weights=progress.parameters[:BIAS_ROW, ACTIONS].reshape(self._start.weights.shape),
             bias=progress.parameters[BIAS_ROW, ACTIONS],
         )
-        policy.save(self._spark, f"{self._folder}/policy.json")
+        policy.save(self._spark, f"{self._folder}/policy")
         if is_best:
             progress.best_return = score
-            policy.save(self._spark, f"{self._folder}/best_policy.json")
+            policy.save(self._spark, f"{self._folder}/best_policy")
         progress.save(self._spark, self._progress_path)
         fit = (_mean_return(trained), _explained_variance(trained)) if trained else (None, None)
         return Evaluation(progress.updates, progress.trained_steps, *fit, score, is_best)
@@ -270,14 +270,15 @@ def train_policy(
 ) -> DataFrame:
     """Train the coaching policy with periodic evaluation and early stopping; return the log.
 
-    A run carries on from the policy, scaling and value estimate saved in ``output_dir``. The first
-    one starts from the policy at ``start_from``, or else from a random one.
+    Each evaluation saves ``policy``, and ``best_policy`` if it is the best so far. A run carries on
+    from what ``output_dir`` holds; the first starts from the policy at ``start_from``, or else from
+    a random one.
     """
     output_dir = output_dir or fresh_folder(spark, "agent")
     episodes = materialize(replayable_episodes(read_features(spark, data_dir, horizon)), "episodes")
     training, held_out = episodes.where("NOT is_held_out"), episodes.where("is_held_out")
-    if files.exists(spark, f"{output_dir}/policy.json"):
-        start_from = f"{output_dir}/policy.json"
+    if has_document(spark, f"{output_dir}/policy"):
+        start_from = f"{output_dir}/policy"
     if start_from:
         policy = Policy.load(spark, start_from)
     else:

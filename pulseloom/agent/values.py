@@ -93,7 +93,7 @@ def value_model(
     model = fit_value_model(read_rewards(spark, data_dir, horizon))
     if model is None:
         return small_table(spark, [], schema)
-    model.save(spark, f"{output_dir or fresh_folder(spark, 'agent')}/value_model.json")
+    model.save(spark, f"{output_dir or fresh_folder(spark, 'agent')}/value_model")
     terms = [("intercept", model.intercept), *zip(model.inputs, model.weights, strict=True)]
     rows = [(*term, model.example_count, model.explained_variance) for term in terms]
     return small_table(spark, rows, schema)

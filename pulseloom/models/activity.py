@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pulseloom.defaults import TRAINING_CUTOFF
 from pulseloom.functions.times import instant
 from pulseloom.operators.selection import without_copies
-from pulseloom.sources import files
+from pulseloom.sources.documents import load_document, save_document
 from pulseloom.sources.schemas import FITNESS_EVENTS
 from pulseloom.sources.tables import DataDir, read_table, write_table
 from pulseloom.workspace import fresh_folder
@@ -100,11 +100,11 @@ class ActivityModel:
         return F.expr(" + ".join(lookups)) + float(np.log(counts[0].sum()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+        save_document(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+        return cls(**load_document(spark, path))
 
 
 def score_predictions(predictions: DataFrame) -> DataFrame:
@@ -127,12 +127,12 @@ def activity_classifier(
 ) -> DataFrame:
     """Learn from the labelled events before ``cutoff`` and predict the activity of all others.
 
-    Saves ``activity_model.json``, ``activity_predictions`` and the held-out ``activity_scores``.
+    Saves ``activity_model``, ``activity_predictions`` and the held-out ``activity_scores``.
     """
     output_dir = output_dir or fresh_folder(spark, "models")
     events = read_table(spark, data_dir, FITNESS_EVENTS)
     is_example = _is_labelled() & (F.col("event_ts") < instant(cutoff))
-    model_path = f"{output_dir}/activity_model.json"
+    model_path = f"{output_dir}/activity_model"
     ActivityModel.fit(without_copies(events.where(is_example), "seq")).save(spark, model_path)
 
     others = events.where(~is_example.eqNullSafe(True))

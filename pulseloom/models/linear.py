@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.sources import files
+from pulseloom.sources.documents import load_document, save_document
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,11 @@ class LinearModel:
         return self.intercept + sum((F.col(name) - mean) * slope for name, mean, slope in terms)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+        save_document(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+        return cls(**load_document(spark, path))
 
 
 def fit_ridge(

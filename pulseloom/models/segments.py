@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import utc_date
-from pulseloom.sources import files
+from pulseloom.sources.documents import load_document, save_document
 from pulseloom.sources.schemas import FITNESS_EVENTS
 from pulseloom.sources.tables import DataDir, attributed_entries, read_table
 from pulseloom.workspace import cached, fresh_folder, materialize
@@ -60,11 +60,11 @@ class Segmentation:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+        save_document(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+        return cls(**load_document(spark, path))
 
 
 def describe_habits(events: DataFrame) -> DataFrame:
@@ -114,10 +114,10 @@ def _segment_means(members: DataFrame, model: Segmentation) -> dict[int, list[fl
 def user_segments(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, segments: int = 4
 ) -> DataFrame:
-    """Group users into behaviour profiles, and save ``user_segments.json`` to place new users."""
+    """Group users into behaviour profiles, and save ``user_segments`` to place new users."""
     output_dir = output_dir or fresh_folder(spark, "models")
     habits = materialize(describe_habits(read_table(spark, data_dir, FITNESS_EVENTS)), "habits")
     model, members = fit_segments(habits, segments)
-    model.save(spark, f"{output_dir}/user_segments.json")
+    model.save(spark, f"{output_dir}/user_segments")
     own_distance = F.get(model.distances(), F.col("segment").cast("int"))
     return members.withColumn("centre_distance", own_distance)

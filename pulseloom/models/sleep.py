@@ -74,7 +74,7 @@ def sleep_quality_model(
 ) -> DataFrame:
     """Learn from the 100-point scores before ``cutoff`` and predict one for every other session.
 
-    Saves ``sleep_quality_model.json`` and the held-out ``sleep_quality_scores``.
+    Saves ``sleep_quality_model`` and the held-out ``sleep_quality_scores``.
     """
     output_dir = output_dir or fresh_folder(spark, "models")
     sessions = read_table(spark, data_dir, SLEEP_SESSIONS).where("end_ts > start_ts")
@@ -83,7 +83,7 @@ def sleep_quality_model(
     model = fit_quality_model(sessions.where(is_example))
     if model is None:
         return predict_quality(None, others)
-    model_path = f"{output_dir}/sleep_quality_model.json"
+    model_path = f"{output_dir}/sleep_quality_model"
     model.save(spark, model_path)
     predictions = predict_quality(LinearModel.load(spark, model_path), others)
     write_table(score_predictions(predictions, model.intercept), output_dir, "sleep_quality_scores")

@@ -33,8 +33,9 @@ def answer_prompts(
     """Put every prompt without a stored answer to ``model``; return one row per request asked.
 
     Prompts go out in waves of about ``wave_size`` over ``connections`` parallel tasks, and a wave
-    is stored before the next begins. Only a wave that was cut off in flight is ever asked again. A
-    call that fails leaves its ``failure`` in place of a ``response``; the next run tries it again.
+    is stored before the next begins. So only prompts that are in flight when a task or the run is
+    lost are asked again. A call that fails leaves its ``failure`` in place of a ``response``, and
+    the next run tries it again.
     """
     attempts = AppendTable(prompts.sparkSession, path, PLAN_ANSWERS.schema, key=["request_id"])
     answered = attempts.read().where("response IS NOT NULL")

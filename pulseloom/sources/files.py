@@ -1,8 +1,5 @@
 """Small files and listings on any file system that Spark can reach: local, HDFS or object store."""
 
-import json
-from typing import Any
-
 from pyspark.sql import SparkSession
 
 
@@ -46,11 +43,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
-
-
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    write_text(spark, path, json.dumps(value, indent=1))
-
-
-def read_json(spark: SparkSession, path: str) -> Any:
-    return json.loads(read_text(spark, path))

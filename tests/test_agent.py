@@ -176,7 +176,7 @@ def test_training_improves_resumes_and_leaves_a_policy_to_roll_out(
     assert resumed == pytest.approx(paused)
     assert start + 1 < paused < end - 1
 
-    path = str(tmp_path / "best_policy.json")
+    path = str(tmp_path / "best_policy")
     policy = Policy.load(spark, path)
     means, spreads = np.array([(m.mean, m.spread) for m in policy.stats.values()]).T
     observations = by_key(expected(small_dir, "observation_window"), *STEP)

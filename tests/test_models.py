@@ -110,7 +110,7 @@ def test_segments_are_tight_settled_and_independent_of_layout(spark, small_dir,
     assert np.mean(distances.argmin(axis=1) == users["segment"]) >= 0.99
     assert np.mean(users["centre_distance"] ** 2) < 0.6 * len(HABITS)
 
-    saved = Segmentation.load(spark, str(tmp_path / "user_segments.json"))
+    saved = Segmentation.load(spark, str(tmp_path / "user_segments"))
     placed = saved.assign(result.select("user_id", *HABITS))
     assert_same_rows(placed, result.drop("centre_distance"))
     rearranged = with_later_labels(tmp_path / "in", small_dir, FITNESS_EVENTS)
