@@ -109,7 +109,7 @@ _RAW_PLAN_TYPE = (
 
 
 def judge_answers(answers: DataFrame) -> DataFrame:
-    """Add ``recover_json``'s columns, the ``error`` if any, and a valid workout's typed ``days``.
+    """Add ``recover_json``'s columns, ``error``, and a valid workout's ``days`` and ``day_count``.
 
     ``PARSE``: there is no JSON. ``SHAPE``: a workout is not a list of days with lists of exercises.
     ``VALIDATION``: one of its fields is not acceptable. Any JSON passes as a meal plan.
@@ -122,6 +122,7 @@ def judge_answers(answers: DataFrame) -> DataFrame:
         .withColumn("_raw_days", parsed)
         .withColumn("error", F.when(text.isNull(), PARSE).when(is_workout, workout_error))
         .withColumn("days", F.when(F.isnull("error"), F.transform(days, _typed_day)))
+        .withColumn("day_count", F.when(F.isnull("error"), F.array_size(days).cast("bigint")))
         .drop("_raw_days")
     )
 
@@ -197,10 +198,7 @@ def plan_exercises(judged: DataFrame) -> DataFrame:
 def validate_plans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The verdict on every workout answer. One unacceptable field fails the whole plan."""
     return judge_answers(read_answers(spark, data_dir, WORKOUT)).selectExpr(
-        "request_id",
-        "error IS NULL AS valid",
-        "error",
-        "CAST(array_size(days) AS BIGINT) AS day_count",
+        "request_id", "error IS NULL AS valid", "error", "day_count"
     )
 
 

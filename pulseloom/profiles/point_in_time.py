@@ -84,11 +84,14 @@ def _possible_favorites(events: DataFrame, probes: DataFrame) -> DataFrame:
     whole_day = F.datediff("day", "event_date").between(1, ACTIVITY_DAYS - 1)
     probed_days = probes.groupBy("user_id").agg(F.collect_set("day").alias("days"))
     in_reach = F.sequence("event_date", F.date_add("event_date", ACTIVITY_DAYS))
-    bounds = (
+    daily = (
         events.dropna(subset=["user_id", "event_ts"])
         .groupBy("user_id", "activity_type", utc_date("event_ts").alias("event_date"))
         .count()
-        .join(probed_days, "user_id")
+    )
+    # From here on a user has one row per day and activity, however many events they have.
+    bounds = (
+        daily.join(probed_days, "user_id")
         .withColumn("day", F.explode(F.array_intersect("days", in_reach)))
         .groupBy("user_id", "day", "activity_type")
         .agg(

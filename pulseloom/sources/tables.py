@@ -111,7 +111,7 @@ def stream_table(
 def write_table(
     rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Make ``rows`` the content of the table ``name`` in ``output_dir``, and read it back."""
+    """Commit ``rows`` as the revision that replaces the table ``name``, and read it back."""
     with replacing(rows.sparkSession, f"{output_dir}/{name}") as folder:
         rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)

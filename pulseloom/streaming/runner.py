@@ -14,7 +14,8 @@ class Pace:
 
     By default it takes all that has arrived and stops, which suits a scheduler. When ``live``, it
     starts a batch every ``interval`` until its query is stopped. ``files_per_batch`` splits a
-    backlog into smaller batches, oldest files first.
+    backlog into smaller batches, oldest files first. Where the first entry wins or a rolling mean
+    is extended, that needs files that were written in ``seq`` order.
     """
 
     live: bool = False
