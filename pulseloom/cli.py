@@ -18,9 +18,11 @@ from pulseloom.jobs import Job, all_jobs
 from pulseloom.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job = all_jobs()[arguments["job"]]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that ``argv`` names, out of ``jobs`` or else out of the wellness jobs."""
+    jobs = jobs or all_jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[arguments["job"]]
     spark = build_session(f"pulseloom {arguments['job']}", arguments["master"])
     result = job(spark, arguments["data"], **_job_options(job, arguments))
     if arguments["save"]:
@@ -29,10 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("pulseloom", description="Wearable and wellness analytics.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("pulseloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("--data", nargs="+", required=True, help="folders of input tables")

@@ -5,22 +5,43 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import pulseloom
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "agent",
+    "ingest",
+    "insights",
+    "models",
+    "plans",
+    "profiles",
+    "reports",
+    "sources",
+    "streaming",
+)
+
 
 @cache
 def all_jobs() -> dict[str, Job]:
+    """The jobs on the wellness tables."""
+    packages = [importlib.import_module(f"pulseloom.{name}") for name in _JOB_PACKAGES]
+    return {
+        name: job
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        for name, job in jobs_of(importlib.import_module(module.name)).items()
+    }
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     """The public functions that run with just ``(spark, data_dir)``, except ``read_`` helpers."""
     return {
         name: function
-        for _, module, _ in pkgutil.walk_packages(pulseloom.__path__, "pulseloom.")
-        for name, function in vars(importlib.import_module(module)).items()
-        if inspect.isfunction(function) and function.__module__ == module and _is_job(function)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 

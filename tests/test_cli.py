@@ -7,7 +7,7 @@ from tests.support import data_folder, utc, values
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["--help"])
+        build_parser(all_jobs()).parse_args(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
 
@@ -22,7 +22,7 @@ def test_options_reach_the_job(spark, tmp_path):
 
 
 def test_times_and_filters_are_parsed():
-    parse = build_parser().parse_args
+    parse = build_parser(all_jobs()).parse_args
     assert parse(["user_context", "--data", "d", "--as-of", "2026-01-05T00:00Z"]).as_of == utc(
         "2026-01-05"
     )
