@@ -3,11 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulseloom.llm.arrays import bounded_batches
+from pulseloom.llm.arrays import BATCH_BYTES, bounded_batches
 from pulseloom.workspace import materialize
 
 # A table of fixed-width keys with this many rows takes some tens of megabytes when broadcast.
@@ -24,13 +24,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, record: Column, fields: Sequence[str]) -> DataFrame:
-    """Add fields of a struct as columns, replacing any of the same names; it is computed once."""
-    holder = unused_name(rows, "record")
-    added = {field: F.col(holder)[field] for field in fields}
-    return rows.withColumn(holder, record).withColumns(added).drop(holder)
-
-
 def with_looked_up(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per ``key``, replacing any of their names.
 
@@ -50,12 +43,25 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def text_function(prepare: Callable[[], TextFunction], schema: str) -> Callable[[Column], Column]:
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes in a batch sent to Python, which changes no result.
+
+    At the default, the copies of one batch of texts take hundreds of megabytes outside the heap.
+    Plans run later than they are built, so the setting has to stay.
+    """
+    current = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", min(current, BATCH_BYTES))
+
+
+def text_function(
+    spark: SparkSession, prepare: Callable[[], TextFunction], schema: str
+) -> Callable[[Column], Column]:
     """A vectorised function from texts to structs of ``schema``.
 
     ``prepare`` runs once per task. What it returns is called on a bounded number of bytes at a
     time, and gives one array per field.
     """
+    limit_arrow_batches(spark)
     fields = StructType.fromDDL(schema)
     names = fields.names
 

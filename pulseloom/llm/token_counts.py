@@ -100,9 +100,10 @@ def count_tokens(
     """
     definition = read_tokenizer_file(tokenizer_path)
     WordBpe.check(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    split = text_function(lambda: WordBpe(shared.value).frequencies, FREQUENCIES)
-    measure = text_function(lambda: WordBpe(shared.value).pieces, "pieces long")
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(definition)
+    split = text_function(spark, lambda: WordBpe(shared.value).frequencies, FREQUENCIES)
+    measure = text_function(spark, lambda: WordBpe(shared.value).pieces, "pieces long")
 
     frequencies = docs.select(document_key().alias("key"), split(F.col("text")).alias("found"))
     frequencies = frequencies.select("key", "found.*")

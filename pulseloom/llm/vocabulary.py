@@ -27,7 +27,8 @@ def read_tokenizer_file(path: str) -> str:
 def _entries(frequencies: DataFrame, *kept: str) -> DataFrame:
     """A row per document and ``term``, with its ``count``; one of nulls if there is no term."""
     exploded = frequencies.select(*kept, "counts", F.posexplode_outer("terms").alias("at", "term"))
-    return exploded.select(*kept, "term", F.get("counts", "at").cast("long").alias("count"))
+    count, opens_row = F.get("counts", "at").cast("long"), F.coalesce("at", F.lit(0)) == 0
+    return exploded.select(*kept, "term", count.alias("count"), opens_row.alias("opens_row"))
 
 
 def count_terms(frequencies: DataFrame) -> DataFrame:
@@ -61,25 +62,23 @@ def total_by_document(
     Word frequencies are so skewed that a join on the term would send much of the corpus to a few
     tasks. So the common terms are broadcast and summed in place, and only rare ones are shuffled.
     """
-
-    def total(values: Column, name: str) -> Column:
-        return F.coalesce(F.sum(values), F.lit(0)).alias(name)
-
     count = F.col("count")
     common = F.broadcast(_common_terms(vocabulary, max_broadcast_terms))
-    numbered = frequencies.withColumn("row", F.monotonically_increasing_id())
-    entries = _entries(numbered, "key", "row").join(common, "term", "left")
-    is_rare = F.isnull("occurrences") & F.isnotnull("term")
-    by_row = entries.groupBy("key", "row").agg(
-        total(count, "count"),
-        *(total(count * F.col(name), name) for name in unknown),
-        F.collect_list(F.when(is_rare, F.struct("term", "count"))).alias("rare"),
+    entries = _entries(frequencies, "key").join(common, "term", "left")
+    rare_term = F.when(F.isnull("occurrences"), F.col("term")).alias("term")
+    parts = entries.groupBy("key", rare_term).agg(
+        F.count_if("opens_row").alias("copies"),
+        F.sum(count).alias("count"),
+        *(F.sum(count * F.col(name)).alias(name) for name in unknown),
     )
-    by_row = materialize(by_row, "common-term-totals")
-
-    rare = by_row.select("key", "row", F.inline("rare")).join(vocabulary, "term", "left")
-    values = [(count * F.coalesce(name, F.lit(v))).alias(name) for name, v in unknown.items()]
-    parts = by_row.drop("rare").unionByName(rare.select("key", "row", *values), True)
-    names = ["count", *unknown]
-    sums = parts.groupBy("key", "row").agg(*(total(F.col(name), name) for name in names))
-    return sums.groupBy("key").agg(*(F.max(name).alias(name) for name in names))
+    parts = materialize(parts, "term-totals")
+
+    rare = parts.where("term IS NOT NULL").drop(*unknown).join(vocabulary, "term", "left")
+    rare = rare.withColumns({name: count * F.nvl(name, F.lit(v)) for name, v in unknown.items()})
+    parts = parts.where("term IS NULL").unionByName(rare.select(*parts.columns))
+
+    def per_copy(name: str) -> Column:
+        total = F.coalesce(F.sum(name), F.lit(0)) / F.sum("copies")
+        return total.cast(parts.schema[name].dataType).alias(name)
+
+    return parts.groupBy("key").agg(*map(per_copy, ["count", *unknown]))
