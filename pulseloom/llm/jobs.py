@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.columns import is_held_out, text_or_empty
 from pulseloom.llm.decontamination import find_contamination
+from pulseloom.llm.embedding_dedup import EmbeddingSettings, link_embeddings
+from pulseloom.llm.extraction import LabellerSettings, extract_main_text, fit_block_labeller
+from pulseloom.llm.language_model import LanguageSettings, score_language
 from pulseloom.llm.mixing import plan_mix, weights_in_turn
 from pulseloom.llm.pii import BASE_RECOGNISERS, find_personal_data
 from pulseloom.llm.quality import MIN_QUALITY, fit_quality_model, score_quality
-from pulseloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from pulseloom.llm.simhash import SimHashSettings, group_near_duplicates
+from pulseloom.llm.substrings import RepeatSettings, remove_repeats
+from pulseloom.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from pulseloom.llm.token_counts import WORD_BPE, count_tokens
 from pulseloom.sources.tables import DataDir, read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_FOLDS = 5
+LANGUAGE_FOLDS = 10
 
 
 def _digest(text: Column) -> Column:
@@ -33,6 +39,16 @@ def read_training_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, LABELS).where(~is_held_out(QUALITY_FOLDS))
 
 
+def main_text(
+    spark: SparkSession, data_dir: DataDir, *, labeller: LabellerSettings = LabellerSettings()
+) -> DataFrame:
+    """Extract the article of every web page, without menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, PAGES)
+    extracted = extract_main_text(pages, fit_block_labeller(pages, labeller))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def personal_data(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count and locate the personal data in every document.
 
@@ -85,6 +101,43 @@ def token_counts(
     return count_tokens(sized, tokenizer).select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def repeated_passages(
+    spark: SparkSession, data_dir: DataDir, *, repeats: RepeatSettings = RepeatSettings()
+) -> DataFrame:
+    """Cut every passage that occurs twice out of all documents, and report what is left."""
+    cut = remove_repeats(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"), repeats)
+    digest = _digest(F.col("kept_text")).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: DataDir, *, simhash: SimHashSettings = SimHashSettings()
+) -> DataFrame:
+    """Give every document its SimHash fingerprint and its group of near duplicates."""
+    groups = group_near_duplicates(read_table(spark, data_dir, DOCUMENTS), simhash)
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def language_scores(
+    spark: SparkSession, data_dir: DataDir, *, model: LanguageSettings = LanguageSettings()
+) -> DataFrame:
+    """Train a language model on nine tenths of the documents, and score all of them."""
+    held_out = is_held_out(LANGUAGE_FOLDS)
+    scored = score_language(read_table(spark, data_dir, DOCUMENTS), ~held_out, model)
+    return scored.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def near_duplicate_vectors(
+    spark: SparkSession, data_dir: DataDir, *, forest: EmbeddingSettings = EmbeddingSettings()
+) -> DataFrame:
+    """Link embeddings that point almost the same way, and keep one of each group."""
+    linked = link_embeddings(read_table(spark, data_dir, EMBEDDINGS), forest)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report how much of every document repeats benchmark items, and which items."""
     docs, benchmark = (read_table(spark, data_dir, table) for table in (DOCUMENTS, BENCHMARK))
