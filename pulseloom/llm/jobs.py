@@ -19,7 +19,8 @@ from pulseloom.llm.simhash import SimHashSettings, group_near_duplicates
 from pulseloom.llm.substrings import RepeatSettings, remove_repeats
 from pulseloom.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from pulseloom.llm.token_counts import WORD_BPE, count_tokens
-from pulseloom.sources.tables import DataDir, read_table
+from pulseloom.sources.schemas import Table
+from pulseloom.sources.tables import DataDir, read_table, spread_over_cores
 
 SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_FOLDS = 5
@@ -34,6 +35,10 @@ def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
 
+def _read_spread(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
+    return spread_over_cores(read_table(spark, data_dir, table))
+
+
 def read_training_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The labels that the quality model may learn from; a fifth is kept back to judge it."""
     return read_table(spark, data_dir, LABELS).where(~is_held_out(QUALITY_FOLDS))
@@ -43,7 +48,7 @@ def main_text(
     spark: SparkSession, data_dir: DataDir, *, labeller: LabellerSettings = LabellerSettings()
 ) -> DataFrame:
     """Extract the article of every web page, without menus, adverts, comments and markup."""
-    pages = read_table(spark, data_dir, PAGES)
+    pages = _read_spread(spark, data_dir, PAGES)
     extracted = extract_main_text(pages, fit_block_labeller(pages, labeller))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
@@ -83,7 +88,7 @@ def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Learn quality from the labelled documents, and score every document."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     model = fit_quality_model(docs, read_training_labels(spark, data_dir))
-    return score_quality(docs, model).select(
+    return score_quality(spread_over_cores(docs), model).select(
         "doc_id",
         is_held_out(QUALITY_FOLDS).alias("held_out"),
         "score",
@@ -95,7 +100,7 @@ def token_counts(
     spark: SparkSession, data_dir: DataDir, *, tokenizer: str = WORD_BPE, max_tokens: int = 2048
 ) -> DataFrame:
     """Count every document's bytes and tokens, and flag those too long for one model context."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
+    docs = _read_spread(spark, data_dir, DOCUMENTS)
     sized = docs.withColumn("n_bytes", F.octet_length(text_or_empty()).cast("long"))
     over_limit = (F.col("n_tokens") > max_tokens).alias("over_limit")
     return count_tokens(sized, tokenizer).select("doc_id", "n_bytes", "n_tokens", over_limit)
@@ -105,7 +110,7 @@ def repeated_passages(
     spark: SparkSession, data_dir: DataDir, *, repeats: RepeatSettings = RepeatSettings()
 ) -> DataFrame:
     """Cut every passage that occurs twice out of all documents, and report what is left."""
-    cut = remove_repeats(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"), repeats)
+    cut = remove_repeats(_read_spread(spark, data_dir, DOCUMENTS).select("doc_id", "text"), repeats)
     digest = _digest(F.col("kept_text")).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
@@ -114,7 +119,7 @@ def near_duplicate_documents(
     spark: SparkSession, data_dir: DataDir, *, simhash: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
-    groups = group_near_duplicates(read_table(spark, data_dir, DOCUMENTS), simhash)
+    groups = group_near_duplicates(_read_spread(spark, data_dir, DOCUMENTS), simhash)
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return groups.select("doc_id", fingerprint, "component_id")
 
@@ -124,7 +129,7 @@ def language_scores(
 ) -> DataFrame:
     """Train a language model on nine tenths of the documents, and score all of them."""
     held_out = is_held_out(LANGUAGE_FOLDS)
-    scored = score_language(read_table(spark, data_dir, DOCUMENTS), ~held_out, model)
+    scored = score_language(_read_spread(spark, data_dir, DOCUMENTS), ~held_out, model)
     return scored.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -39,6 +39,8 @@ _ID, BOUNDARY = np.dtype("<u2"), 0xFFFF
 _PIECE = r" ?[^\x00-\x40]{1,48}| ?[\x00-\x40]"
 # Each phase of training reads three times as many documents as all before it.
 _PHASES = 4
+# Averaging learns no more than one task does, so a small phase is not split among many.
+_MIN_TASK_TOKENS = 2_000_000
 _BATCH_WINDOWS = 384
 
 
@@ -212,7 +214,8 @@ def train_language_model(encoded: DataFrame, settings: LanguageSettings) -> Lang
     counts = _smoothed_counts(encoded.where("phase IS NOT NULL"), settings)
     model = LanguageModel.from_counts(counts, settings)
     for phase in range(_PHASES):
-        model = _train_phase(model, encoded.where(F.col("phase") == phase))
+        tasks = math.ceil(counts.sum() * 4.0 ** (phase + 1 - _PHASES) / _MIN_TASK_TOKENS)
+        model = _train_phase(model, encoded.where(F.col("phase") == phase).coalesce(tasks))
     return model
 
 
