@@ -9,6 +9,7 @@ from pulseloom.agent.features import FEATURES, Horizon, read_features
 from pulseloom.agent.moments import Moments
 from pulseloom.agent.rewards import STEP_KEY, read_rewards, with_discounted_sum
 from pulseloom.defaults import TRAINING_CUTOFF
+from pulseloom.functions.statistics import variance
 from pulseloom.functions.times import instant
 from pulseloom.sources.schemas import Table
 from pulseloom.sources.tables import DataDir, read_table_or_empty, small_table, write_table
@@ -30,8 +31,8 @@ FeatureStats = dict[str, Moments]
 
 def measure_columns(rows: DataFrame, columns: tuple[str, ...] = FEATURES) -> FeatureStats:
     """The moments of each column, from one pass."""
-    figures = [f"struct(count({name}), avg({name}), var_pop({name})) AS {name}" for name in columns]
-    row = rows.selectExpr(*figures).first()
+    means = {n: F.expr(f"IF(min({n}) = max({n}), double(min({n})), avg({n}))") for n in columns}
+    row = rows.agg(*(F.struct(F.count(n), means[n], variance(n)).alias(n) for n in columns)).first()
     return {name: Moments(*row[name]) if row[name][0] else Moments() for name in columns}
 
 

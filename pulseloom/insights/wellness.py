@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.body import training_seconds
+from pulseloom.functions.statistics import variance
 from pulseloom.functions.times import DAY, utc_date
 from pulseloom.operators.as_of import RangeSum, as_of_join, range_join
 from pulseloom.operators.timeline import running_last, running_max
@@ -126,7 +127,7 @@ def correlate_days(facts: Facts) -> DataFrame:
     ]
     pairs = ", ".join(f"'{name}', {x}, {y}" for name, (x, y) in CORRELATED_PAIRS.items())
     # Unlike ``corr``, this gives null instead of an error when a measure is constant.
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(variance("x") * variance("y")))
     return (
         union_all([_by_day(facts[table], table, "day") for table in FACTS])
         .groupBy("user_id", "day")

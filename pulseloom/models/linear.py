@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.functions import statistics
 from pulseloom.sources.documents import load_document, save_document
 
 
@@ -49,11 +50,11 @@ def fit_ridge(
     """
     columns = [*inputs, *targets]
     upper = np.triu_indices(len(columns))
-    pairs = [f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper, strict=True)]
-    count, means, covariances = examples.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in columns)}) AS means",
-        f"array({', '.join(pairs)}) AS covariances",
+    pairs = [statistics.covariance(columns[i], columns[j]) for i, j in zip(*upper, strict=True)]
+    count, means, covariances = examples.agg(
+        F.count("*"),
+        F.array(*map(F.avg, columns)).alias("means"),
+        F.array(*pairs).alias("covariances"),
     ).first()
     if not count:
         return {}

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.functions.statistics import variance
 from pulseloom.functions.times import utc_date
 from pulseloom.sources.documents import load_document, save_document
 from pulseloom.sources.schemas import FITNESS_EVENTS
@@ -84,7 +85,7 @@ def fit_segments(habits: DataFrame, size: int) -> tuple[Segmentation, DataFrame]
 
     There are fewer than ``size`` segments only if fewer users differ.
     """
-    users, *deviations = habits.agg(F.count("*"), *map(F.stddev_pop, HABITS)).first()
+    users, *deviations = habits.agg(F.count("*"), *(F.sqrt(variance(h)) for h in HABITS)).first()
     model = Segmentation([1 / sd if sd else 0.0 for sd in deviations], [[0.0] * len(HABITS)])
     if not users:
         return model, model.assign(habits)
