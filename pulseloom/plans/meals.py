@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.evaluation import evaluated_once
-from pulseloom.functions.json_values import as_number, is_object, member, opens_object
+from pulseloom.functions.json_values import (
+    accept_repeated_members,
+    as_number,
+    is_object,
+    member,
+    opens_object,
+)
 from pulseloom.operators.skew import lookup_join
 from pulseloom.plans.recovery import recover_json
 from pulseloom.plans.requests import NUTRITION, read_answers
@@ -22,6 +28,7 @@ _PLAN_SCHEMA = ddl(dict.fromkeys(PLAN_DAYS, f"struct<{ddl(dict.fromkeys(MEALS, '
 
 def total_meal_days(answers: DataFrame, users: DataFrame) -> DataFrame:
     """Three rows for each answer that holds JSON, whether or not it has the three days."""
+    accept_repeated_members(answers.sparkSession)
     text = F.col("plan_text")
     days = (
         recover_json(answers)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.json_values import (
+    accept_repeated_members,
     as_number,
     as_string,
     as_whole_number,
@@ -46,19 +47,21 @@ class Field:
     optional: bool = False
     alias: "Field | None" = None
 
-    def is_valid(self, parent: Column) -> Column:
-        given = parent[self.name]
-        if_missing = self.alias.is_valid(parent) if self.alias else F.lit(self.optional)
-        readable = self.read(given).isNotNull()
-        acceptable = is_string(given) | readable if self.from_text else readable
-        return F.when(is_missing(given), if_missing).otherwise(acceptable)
-
     def value(self, parent: Column) -> Column:
+        """The first reading that works, so that a well-formed member is looked at only once."""
         given = parent[self.name]
-        value = F.when(is_missing(given), self.alias.value(parent) if self.alias else None)
+        readings = [self.read(given)]
         if self.from_text:
-            value = value.when(is_string(given), self.from_text(given.cast("string")))
-        return value.otherwise(self.read(given))
+            readings.append(F.when(is_string(given), self.from_text(given.cast("string"))))
+        if_missing = self.alias.value(parent) if self.alias else None
+        return F.when(is_missing(given), if_missing).otherwise(F.coalesce(*readings))
+
+    def may_be_null(self, parent: Column) -> Column:
+        """Whether the member is acceptable although it has no ``value``."""
+        given = parent[self.name]
+        if_missing = self.alias.may_be_null(parent) if self.alias else F.lit(self.optional)
+        if_given = is_string(given) if self.from_text else F.lit(False)
+        return F.when(is_missing(given), if_missing).otherwise(if_given)
 
 
 def _day_number(text: Column) -> Column:
@@ -114,16 +117,19 @@ def judge_answers(answers: DataFrame) -> DataFrame:
     ``PARSE``: there is no JSON. ``SHAPE``: a workout is not a list of days with lists of exercises.
     ``VALIDATION``: one of its fields is not acceptable. Any JSON passes as a meal plan.
     """
+    accept_repeated_members(answers.sparkSession)
     text, days, is_workout = F.col("json_text"), F.col("_raw_days"), F.col("route") == WORKOUT
     parsed = F.when(is_workout & opens_array(text), F.from_json(text, _RAW_PLAN_TYPE))
-    workout_error = F.when(~_has_shape(days, text), SHAPE).when(~_is_valid(days), VALIDATION)
+    is_valid = _is_valid(days, F.col("_typed_days"))
+    workout_error = F.when(~_has_shape(days, text), SHAPE).when(~is_valid, VALIDATION)
     return (
         recover_json(answers)
         .withColumn("_raw_days", parsed)
+        .withColumn("_typed_days", F.transform(days, _typed_day))
         .withColumn("error", F.when(text.isNull(), PARSE).when(is_workout, workout_error))
-        .withColumn("days", F.when(F.isnull("error"), F.transform(days, _typed_day)))
+        .withColumn("days", F.when(F.isnull("error"), F.col("_typed_days")))
         .withColumn("day_count", F.when(F.isnull("error"), F.array_size(days).cast("bigint")))
-        .drop("_raw_days")
+        .drop("_raw_days", "_typed_days")
     )
 
 
@@ -144,15 +150,20 @@ def _has_shape(days: Column, text: Column) -> Column:
     return F.when(all_objects, all_lists).otherwise(False)
 
 
-def _is_valid(days: Column) -> Column:
-    def all_valid(fields: tuple[Field, ...], parent: Column) -> Column:
-        return reduce(and_, (field.is_valid(parent) for field in fields))
+def _is_valid(raw_days: Column, typed_days: Column) -> Column:
+    """Whether every member has a value or may lack one. Only the latter are examined again."""
+
+    def all_valid(fields: tuple[Field, ...], raw: Column, typed: Column) -> Column:
+        return reduce(and_, (typed[f.name].isNotNull() | f.may_be_null(raw) for f in fields))
+
+    def exercise_is_valid(raw: Column, typed: Column) -> Column:
+        return all_valid(EXERCISE_FIELDS, raw, typed)
 
-    def day_is_valid(day: Column) -> Column:
-        exercises = F.forall(_exercises(day), lambda exercise: all_valid(EXERCISE_FIELDS, exercise))
-        return all_valid(DAY_FIELDS, day) & exercises
+    def day_is_valid(raw: Column, typed: Column) -> Column:
+        exercises = F.zip_with(_exercises(raw), typed["exercises"], exercise_is_valid)
+        return all_valid(DAY_FIELDS, raw, typed) & ~F.array_contains(exercises, False)
 
-    return F.forall(days, day_is_valid)
+    return ~F.array_contains(F.zip_with(raw_days, typed_days, day_is_valid), False)
 
 
 def _typed_day(day: Column) -> Column:
