@@ -31,7 +31,7 @@ from pulseloom.agent.rewards import (
     IMPROVEMENT_WEIGHT,
     REWARDED_SIGNALS,
 )
-from pulseloom.agent.scaling import CLIP, REWARD_MEMORY, measure_columns
+from pulseloom.agent.scaling import CLIP, REWARD_MEMORY, FeatureStats, measure_columns
 from pulseloom.sources.documents import has_document, load_document, save_document
 from pulseloom.sources.tables import DataDir, small_table
 from pulseloom.workspace import fresh_folder, materialize
@@ -52,34 +52,43 @@ class Schedule:
     """How long and how fast one run trains.
 
     An update rolls the policy out once and takes one step. That moves the actions by
-    ``learning_rate`` times their exploration noise, falling linearly to zero over the run, and
-    closes ``value_rate`` of the value estimate's gap. The run stops early once ``patience``
-    evaluations in a row have not beaten the best so far.
+    ``learning_rate`` times their exploration noise, falling linearly to zero at ``updates``, and
+    closes ``value_rate`` of the value estimate's gap. A run normally ends long before that, once
+    ``patience`` evaluations in a row have not beaten the best before them by ``min_gain``.
+
+    A new policy's actions are about ``initial_action`` in size, and its noise ``exploration``.
     """
 
-    updates: int = 9
+    updates: int = 500
     learning_rate: float = 0.4
     value_rate: float = 0.5
-    entropy_weight: float = 0.01
+    entropy_weight: float = 0.0001
     evaluate_every: int = 3
     patience: int = 3
+    min_gain: float = 0.05
+    initial_action: float = 0.02
+    exploration: float = 0.2
     seed: int = 0
 
 
 class Evaluation(NamedTuple):
-    """One line of the training log. Returns are means per episode."""
+    """One line of the training log. Returns are means per episode.
+
+    ``idle_return`` is the yardstick: the held-out return of never changing a plan.
+    """
 
     update_no: int
     trained_steps: int
     train_return: float | None
     explained_variance: float | None
     eval_return: float | None
+    idle_return: float | None
     is_best: bool
 
 
 _LOG_SCHEMA = (
     "update_no bigint, trained_steps bigint, train_return double, explained_variance double,"
-    " eval_return double, is_best boolean"
+    " eval_return double, idle_return double, is_best boolean"
 )
 
 
@@ -94,12 +103,19 @@ class Progress:
     returns: Moments = field(default_factory=Moments)
 
     @classmethod
-    def starting_from(cls, policy: Policy) -> Self:
+    def starting_from(cls, policy: Policy, exploration: float) -> Self:
         weights = policy.weights.reshape(-1, len(ACTION))
         parameters = np.zeros((len(weights) + 2, len(ACTION) + 1))
         parameters[:LOG_STD_ROW, ACTIONS] = np.vstack([weights, policy.bias])
+        parameters[LOG_STD_ROW, ACTIONS] = np.log(exploration)
         return cls(parameters)
 
+    def rescale(self, old: Rules, new: Rules) -> None:
+        """Express the parameters in new scaling statistics, so that their outputs stay the same."""
+        weights = self.parameters[:BIAS_ROW].reshape(old.window, len(old.centre), -1)
+        self.parameters[BIAS_ROW] += ((new.centre - old.centre) * old.scale) @ weights.sum(axis=0)
+        weights *= np.divide(old.scale, new.scale, out=0 * old.scale, where=new.scale > 0)[:, None]
+
     def save(self, spark: SparkSession, path: str) -> None:
         plain = {"parameters": self.parameters.tolist(), "returns": astuple(self.returns)}
         save_document(spark, path, vars(self) | plain)
@@ -123,11 +139,21 @@ class Trainer:
         if has_document(spark, self._progress_path):
             self._progress = Progress.load(spark, self._progress_path)
         else:
-            self._progress = Progress.starting_from(policy)
+            self._progress = Progress.starting_from(policy, schedule.exploration)
+        self._idle_return: float | None = None
+
+    def extend_scaling(self, added: FeatureStats) -> None:
+        """Fold the statistics of the steps about to be replayed into those of earlier runs."""
+        stats = {name: self._start.stats[name] + added[name] for name in FEATURES}
+        self._start = replace(self._start, stats=stats)
+        old, self._rules = self._rules, replay_rules(self._start, self._schedule)
+        self._progress.rescale(old, self._rules)
 
     def train(self, training: DataFrame, held_out: DataFrame) -> list[Evaluation]:
         """Run the schedule. The first evaluation is of the policy as it was found."""
         schedule = self._schedule
+        idle = np.zeros_like(self._progress.parameters)
+        self._idle_return = _mean_return(self._replay(held_out, None, idle)[1])
         log = [self._evaluate(held_out)]
         curvature = self._curvature(training)
         if curvature is None:
@@ -137,8 +163,7 @@ class Trainer:
             totals = self._update(training, curvature, rate)
             if (done + 1) % schedule.evaluate_every == 0 or done + 1 == schedule.updates:
                 log.append(self._evaluate(held_out, totals))
-                recent = log[1:][-schedule.patience :]
-                if len(recent) == schedule.patience and not any(e.is_best for e in recent):
+                if _has_stalled(log, schedule):
                     break
         return log
 
@@ -189,18 +214,30 @@ class Trainer:
             policy.save(self._spark, f"{self._folder}/best_policy")
         progress.save(self._spark, self._progress_path)
         fit = (_mean_return(trained), _explained_variance(trained)) if trained else (None, None)
-        return Evaluation(progress.updates, progress.trained_steps, *fit, score, is_best)
+        position = progress.updates, progress.trained_steps
+        return Evaluation(*position, *fit, score, self._idle_return, is_best)
 
     def _replay(
-        self, episodes: DataFrame, noise_seed: tuple[int, ...] | None
+        self,
+        episodes: DataFrame,
+        noise_seed: tuple[int, ...] | None,
+        parameters: np.ndarray | None = None,
     ) -> tuple[np.ndarray, Totals]:
-        parameters = self._progress.parameters
+        parameters = self._progress.parameters if parameters is None else parameters
         tally = Replay(self._rules, parameters, self._progress.returns.spread, noise_seed)
         sums = _sum_over(episodes, tally, parameters.size + len(replay.TOTALS))
         totals = dict(zip(replay.TOTALS, sums[parameters.size :].tolist(), strict=True))
         return sums[: parameters.size].reshape(parameters.shape), totals
 
 
+def _has_stalled(log: list[Evaluation], schedule: Schedule) -> bool:
+    """Judged by the held-out return, or by the training return if no user is held out."""
+    scores = [line.train_return if line.eval_return is None else line.eval_return for line in log]
+    scores = [score for score in scores if score is not None]
+    earlier, recent = scores[: -schedule.patience], scores[-schedule.patience :]
+    return bool(earlier) and max(recent) < max(earlier) + schedule.min_gain
+
+
 def _sum_over(episodes: DataFrame, tally: replay.Tally, size: int) -> np.ndarray:
     by_task = episodes.mapInPandas(partial(replay.sum_tallies, tally), "position int, value double")
     summed = by_task.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
@@ -248,15 +285,20 @@ def replayable_episodes(features: DataFrame) -> DataFrame:
     )
 
 
-def random_policy(episodes: DataFrame, window: int, seed: int) -> Policy:
-    """An untrained policy, with scaling fitted to the steps of ``episodes``."""
+def measure_steps(episodes: DataFrame) -> FeatureStats:
     width = len(FEATURES)
     steps = episodes.selectExpr(
         "vectors", f"explode(sequence(0, size(vectors) - 1, {width})) AS start"
     ).selectExpr(*(f"vectors[start + {index}] AS {name}" for index, name in enumerate(FEATURES)))
-    shape = (window, width, len(ACTION))
-    weights = np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(window * width), shape)
-    return Policy(measure_columns(steps), CLIP, weights, np.zeros(len(ACTION)))
+    return measure_columns(steps)
+
+
+def random_policy(stats: FeatureStats, window: int, schedule: Schedule) -> Policy:
+    """An untrained policy that changes plans only a little."""
+    shape = (window, len(FEATURES), len(ACTION))
+    size = schedule.initial_action / np.sqrt(window * len(FEATURES))
+    weights = np.random.default_rng(schedule.seed).normal(0, size, shape)
+    return Policy(stats, CLIP, weights, np.zeros(len(ACTION)))
 
 
 def train_policy(
@@ -272,16 +314,18 @@ def train_policy(
 
     Each evaluation saves ``policy``, and ``best_policy`` if it is the best so far. A run carries on
     from what ``output_dir`` holds; the first starts from the policy at ``start_from``, or else from
-    a random one.
+    a random one. A saved policy's scaling statistics go on learning from the new steps.
     """
     output_dir = output_dir or fresh_folder(spark, "agent")
     episodes = materialize(replayable_episodes(read_features(spark, data_dir, horizon)), "episodes")
     training, held_out = episodes.where("NOT is_held_out"), episodes.where("is_held_out")
     if has_document(spark, f"{output_dir}/policy"):
         start_from = f"{output_dir}/policy"
+    stats = measure_steps(training)
     if start_from:
-        policy = Policy.load(spark, start_from)
+        trainer = Trainer(spark, Policy.load(spark, start_from), schedule, output_dir)
+        trainer.extend_scaling(stats)
     else:
-        policy = random_policy(training, horizon.window, schedule.seed)
-    log = Trainer(spark, policy, schedule, output_dir).train(training, held_out)
-    return small_table(spark, log, _LOG_SCHEMA)
+        policy = random_policy(stats, horizon.window, schedule)
+        trainer = Trainer(spark, policy, schedule, output_dir)
+    return small_table(spark, trainer.train(training, held_out), _LOG_SCHEMA)

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -17,7 +18,7 @@ from pulseloom.agent.moments import Moments
 from pulseloom.agent.policy import Policy, policy_rollout
 from pulseloom.agent.rewards import ACTION, score_actions
 from pulseloom.agent.scaling import extend_stats, load_stats
-from pulseloom.agent.training import Schedule, train_policy
+from pulseloom.agent.training import Progress, Schedule, replay_rules, train_policy
 from pulseloom.agent.values import VALUE_INPUTS, action_values, value_model
 from pulseloom.defaults import TRAINING_CUTOFF
 from pulseloom.sources.schemas import PLAN_UPDATES
@@ -168,7 +169,7 @@ def test_without_logged_actions_the_policy_changes_nothing(spark, feature_dir, t
 def test_training_improves_resumes_and_leaves_a_policy_to_roll_out(
     spark, small_dir, feature_dir, tmp_path
 ):
-    schedule = Schedule(updates=4, evaluate_every=4)
+    schedule = Schedule(updates=4, evaluate_every=4, initial_action=0.5, exploration=1.0)
     first = records(train_policy(spark, feature_dir, str(tmp_path), schedule=schedule))
     second = records(train_policy(spark, feature_dir, str(tmp_path), schedule=schedule))
     assert [row["update_no"] for row in first + second] == [0, 4, 4, 8]
@@ -191,3 +192,31 @@ def test_training_stops_early_when_evaluations_stop_improving(spark, feature_dir
     wrong_way = Schedule(updates=50, learning_rate=-0.4, evaluate_every=1, patience=2)
     log = train_policy(spark, feature_dir, schedule=wrong_way)
     assert values(log, "is_best", order="update_no") == [True, False, False]
+
+
+def test_the_default_run_stops_by_itself_close_to_the_best_possible_return(
+    spark, feature_dir, tmp_path
+):
+    def counted_steps():
+        return Policy.load(spark, str(tmp_path / "policy")).stats["avg_hr"].count
+
+    log = records(train_policy(spark, feature_dir, str(tmp_path)))
+    best = max(row["eval_return"] for row in log)
+    assert log[-1]["update_no"] < Schedule.updates
+    assert log[0]["eval_return"] < log[0]["idle_return"] - 0.5 < best
+
+    once = counted_steps()
+    train_policy(spark, feature_dir, str(tmp_path), schedule=Schedule(updates=0))
+    assert counted_steps() == 2 * once
+
+
+def test_new_scaling_statistics_leave_the_actions_as_they_were():
+    draw = np.random.default_rng(0)
+    stats = [{name: Moments(9, *draw.uniform(1, 3, 2)) for name in FEATURES} for _ in range(2)]
+    policy = Policy(stats[0], 10.0, draw.normal(size=(3, 5, 2)), draw.normal(size=2))
+    old, new = (replay_rules(replace(policy, stats=each), Schedule()) for each in stats)
+    steps = draw.random((1, 6, 5)), np.ones((1, 6), bool)
+    progress = Progress.starting_from(policy, exploration=1.0)
+    before = old.observe(*steps) @ progress.parameters[:-1]
+    progress.rescale(old, new)
+    assert new.observe(*steps) @ progress.parameters[:-1] == pytest.approx(before)
