@@ -4,11 +4,13 @@ A *slice* is the number of rows of one key that a task is meant to get. Heavy ke
 random sample, which affects only how the work is spread and never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.workspace import cached
+
 MIN_SLICE_ROWS_SETTING = "spark.pulseloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 200_000
 
@@ -17,15 +19,24 @@ DEFAULT_MIN_SLICE_ROWS = 200_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 
+# Tasks add their number to a seed, so the second draw's must be far from the first's.
+_THINNING_SEED = 1 << 40
+
 
-def sample_for_slicing(rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, or None if all of ``rows`` fit into one."""
+def summarize_sample(
+    rows: DataFrame, columns: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """The pinned summary of about ``SAMPLES_PER_SLICE`` rows per slice, from one scan of ``rows``.
+
+    It is None if it is empty, or if all of ``rows`` fit into one slice.
+    """
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    if total <= smallest:
-        return None
-    slice_rows = max(smallest, total / MAX_SLICES)
-    return rows.select(*columns).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    drawn = rows.select(*columns).sample(min(1.0, SAMPLES_PER_SLICE / smallest), seed=0)
+    with cached(drawn):
+        slices = drawn.count() / SAMPLES_PER_SLICE
+        if slices <= 1:
+            return None
+        return pinned(summarize(drawn.sample(min(1.0, MAX_SLICES / slices), seed=_THINNING_SEED)))
 
 
 def pinned(summary: DataFrame) -> DataFrame | None:
@@ -79,8 +90,5 @@ def lookup_join(
 
 
 def _salts_per_heavy_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    sample = sample_for_slicing(rows, keys)
-    if sample is None:
-        return None
-    salts = F.ceil(F.count("*") / SAMPLES_PER_SLICE).cast("int")
-    return pinned(sample.groupBy(*keys).agg(salts.alias("_salts")).where("_salts > 1"))
+    salts = F.ceil(F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_salts")
+    return summarize_sample(rows, keys, lambda s: s.groupBy(*keys).agg(salts).where("_salts > 1"))

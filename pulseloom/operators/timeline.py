@@ -3,8 +3,9 @@
 ``Window.partitionBy(user)`` sends all of a user's rows to one task, and one shared account can own
 a third of a table. A ``Timeline`` cuts such a key into slices of consecutive rows, runs the window
 inside each slice, and hands each slice the little it needs from the ones before it: one value for a
-running total, or the last few for a trailing sum. Only the heavy keys' rows are read a second time
-for that. Other keys are not cut, and without heavy keys the plan is a plain window.
+running total, or the last few for a trailing sum. The heavy keys' rows are stored once for that, so
+the source is scanned three times however many steps are chained. Other keys are not cut, and
+without heavy keys the plan is a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.evaluation import evaluated_once
 from pulseloom.operators.selection import without_copies
-from pulseloom.operators.skew import SAMPLES_PER_SLICE, join_summary, pinned, sample_for_slicing
+from pulseloom.operators.skew import SAMPLES_PER_SLICE, join_summary, summarize_sample
+from pulseloom.workspace import materialize
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -100,7 +102,7 @@ class Timeline:
                 # One row's copies alone fill a slice, so they must go before the shuffle.
                 rows, drop_copies = without_copies(rows, *keys, *order), False
             sliced = _number_slices(rows, cuts, keys, order, max(map(len, places)))
-            heavy_rows = sliced.where("_cuts IS NOT NULL").drop("_cuts")
+            heavy_rows = materialize(sliced.where("_cuts IS NOT NULL").drop("_cuts"), "heavy-rows")
             timeline = cls(sliced.drop("_cuts"), keys, order, cuts, heavy_rows)
         return timeline._apply(timeline._first_of_ties) if drop_copies else timeline
 
@@ -140,6 +142,10 @@ class Timeline:
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE)
 
+    @property
+    def is_sliced(self) -> bool:
+        return self.cuts is not None
+
     @property
     def _groups(self) -> list[str]:
         return list(self.keys) if self.cuts is None else [*self.keys, _SLICE]
@@ -155,6 +161,8 @@ class Timeline:
         return replace(self, rows=change(self.rows), heavy_rows=heavy_rows)
 
     def _resume(self, carried: DataFrame, columns: dict[str, Column]) -> Self:
+        carried = materialize(carried, "carried")
+
         def resume(rows: DataFrame) -> DataFrame:
             return join_summary(rows, carried, self._groups).withColumns(columns).drop(_CARRIED)
 
@@ -214,15 +222,17 @@ class Timeline:
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """For each heavy key, the sorted places at which a new slice begins."""
-    sample = sample_for_slicing(rows, [*keys, *order])
-    if sample is None:
-        return None
-    return pinned(
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+    def cuts_in(sample: DataFrame) -> DataFrame:
+        return (
+            sample.withColumn("_rank", rank)
+            .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        )
+
+    return summarize_sample(rows, [*keys, *order], cuts_in)
 
 
 def _number_slices(

@@ -90,8 +90,9 @@ def _possible_favorites(events: DataFrame, probes: DataFrame) -> DataFrame:
         .count()
     )
     # From here on a user has one row per day and activity, however many events they have.
+    daily = materialize(daily, "daily-activities")
     bounds = (
-        daily.join(probed_days, "user_id")
+        lookup_join(daily, probed_days, ["user_id"], spread_by="activity_type", how="inner")
         .withColumn("day", F.explode(F.array_intersect("days", in_reach)))
         .groupBy("user_id", "day", "activity_type")
         .agg(
