@@ -4,13 +4,15 @@ Steps are cut into episodes of fixed length. Only numbering them needs a user's
 later work is per episode, so its groups are small however heavy the user is.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.operators.as_of import as_of_join
 from pulseloom.operators.timeline import Timeline, running_last
+from pulseloom.sources import files
 from pulseloom.sources.schemas import (
     FEEDBACK_EVENTS,
     FITNESS_EVENTS,
@@ -25,7 +27,6 @@ from pulseloom.sources.tables import (
     read_facts,
     read_table,
     union_all,
-    write_table,
 )
 from pulseloom.workspace import fresh_folder
 
@@ -53,6 +54,7 @@ AGENT_FEATURES = Table(
         **dict.fromkeys(FEATURES, "double"),
     },
 )
+_HORIZON_NOTE = "_horizon.json"
 
 
 @dataclass(frozen=True)
@@ -67,21 +69,28 @@ def in_episode() -> WindowSpec:
     return Window.partitionBy("user_id", "episode").orderBy("step")
 
 
-def with_rolling_vitals(events: DataFrame, window: int) -> DataFrame:
-    """Number each user's distinct events by arrival as ``step``, and add the ``VITALS``.
+def _by_arrival(events: DataFrame) -> Timeline:
+    return Timeline.of(events, ["user_id"], ["seq"], drop_copies=True)
 
-    These are means over the last ``window_size`` events, where a missing reading counts as 0.
-    """
+
+def _roll(timeline: Timeline, window: int) -> DataFrame:
     readings = {name: F.col(column) for name, column in VITALS.items()}
     return (
-        Timeline.of(events, ["user_id"], ["seq"], drop_copies=True)
-        .trailing_sums(window, "step", **readings)
+        timeline.trailing_sums(window, "step", **readings)
         .to_frame()
         .withColumn("window_size", F.least("step", F.lit(window)))
         .withColumns({name: F.col(name) / F.col("window_size") for name in VITALS})
     )
 
 
+def with_rolling_vitals(events: DataFrame, window: int) -> DataFrame:
+    """Number each user's distinct events by arrival as ``step``, and add the ``VITALS``.
+
+    These are means over the last ``window_size`` events, where a missing reading counts as 0.
+    """
+    return _roll(_by_arrival(events), window)
+
+
 def signal_readings(facts: Facts) -> DataFrame:
     """One row per usable reading of a signal, with the other signals null. Works on streams."""
     return union_all(
@@ -99,17 +108,19 @@ def signal_readings(facts: Facts) -> DataFrame:
     )
 
 
-def build_features(facts: Facts, horizon: Horizon = Horizon()) -> DataFrame:
-    """One row per step: rolling vitals in order of arrival, and signals as of the event's time."""
-    events = (
-        facts[FITNESS_EVENTS]
-        .where("user_id IS NOT NULL")
-        .selectExpr("user_id", "unix_micros(event_ts) AS at", "seq", *VITALS.values())
+def step_events(events: DataFrame) -> DataFrame:
+    """What the agent needs of the fitness events that have a user. Works on streams."""
+    return events.where("user_id IS NOT NULL").selectExpr(
+        "user_id", "unix_micros(event_ts) AS at", "seq", *VITALS.values()
     )
-    steps = with_rolling_vitals(events, horizon.window)
+
+
+def describe_steps(
+    steps: DataFrame, readings: DataFrame, horizon: Horizon, like: DataFrame | None = None
+) -> DataFrame:
+    """Complete numbered steps with their episode and the signals as of each event's time."""
     latest = {name: running_last(F.col(name)) for name in SIGNALS}
-    informed = as_of_join(steps, signal_readings(facts), ["user_id"], latest, probes_like=events)
-    return informed.selectExpr(
+    return as_of_join(steps, readings, ["user_id"], latest, probes_like=like).selectExpr(
         "user_id",
         "step",
         "seq",
@@ -121,11 +132,30 @@ def build_features(facts: Facts, horizon: Horizon = Horizon()) -> DataFrame:
     )
 
 
+def build_features(facts: Facts, horizon: Horizon = Horizon()) -> DataFrame:
+    """One row per step: rolling vitals in order of arrival, and signals as of the event's time."""
+    events = step_events(facts[FITNESS_EVENTS])
+    timeline = _by_arrival(events)
+    steps = _roll(timeline, horizon.window).select("user_id", "at", "seq", "step", *VITALS)
+    if timeline.is_sliced:
+        # The join will be sliced too, and would compute the steps a second time for that.
+        events = steps = materialize(steps, "steps")
+    return describe_steps(steps, signal_readings(facts), horizon, like=events)
+
+
 def read_features(spark: SparkSession, data_dir: DataDir, horizon: Horizon) -> DataFrame:
-    """The table that ``agent_features`` wrote, if a data folder has it; else computed afresh."""
-    if find_table(spark, data_dir, AGENT_FEATURES):
-        return read_table(spark, data_dir, AGENT_FEATURES)
-    return build_features(read_facts(spark, data_dir), horizon)
+    """The table that ``agent_features`` wrote, if a data folder has it; else computed afresh.
+
+    A table that was written for another horizon is refused.
+    """
+    paths = find_table(spark, data_dir, AGENT_FEATURES)
+    if not paths:
+        return build_features(read_facts(spark, data_dir), horizon)
+    for note in (f"{path}/{_HORIZON_NOTE}" for path in paths):
+        saved = json.loads(files.read_text(spark, note)) if files.exists(spark, note) else {}
+        if Horizon(**saved) != horizon:
+            raise ValueError(f"The stored features are for {Horizon(**saved)}, not {horizon}.")
+    return read_table(spark, data_dir, AGENT_FEATURES)
 
 
 def pack_episodes(features: DataFrame) -> DataFrame:
@@ -166,8 +196,10 @@ def agent_features(
     The other agent jobs use the written table when ``output_dir`` is among their data folders.
     """
     output_dir = output_dir or fresh_folder(spark, "agent")
-    features = build_features(read_facts(spark, data_dir), horizon)
-    return write_table(features, output_dir, AGENT_FEATURES.name)
+    with files.replacing(spark, f"{output_dir}/{AGENT_FEATURES.name}") as folder:
+        build_features(read_facts(spark, data_dir), horizon).write.parquet(folder)
+        files.write_text(spark, f"{folder}/{_HORIZON_NOTE}", json.dumps(asdict(horizon)))
+    return read_table(spark, output_dir, AGENT_FEATURES)
 
 
 def observation_window(

@@ -37,13 +37,6 @@ def week_start(time: Column | str) -> Column:
     return F.trunc(utc_date(time), "week")
 
 
-def between_dates(time: str, first: date, last: date) -> Column:
-    """Whether ``time`` lies on the given UTC dates or between them, as a filter for scans."""
-    start = datetime.combine(first, datetime.min.time())
-    end = datetime.combine(last, datetime.max.time())
-    return F.col(time).between(instant(start), instant(end))
-
-
 def zoneless_as_utc(wall_clock: Column) -> Column:
     """The instant at which UTC clocks show a ``timestamp_ntz`` value."""
     return F.timestamp_seconds((wall_clock - F.expr(_ZONELESS_EPOCH)).cast("decimal(19,6)"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.sources.revisions import replacing
+from pulseloom.sources.files import replacing
 from pulseloom.sources.schemas import FITNESS_EVENTS, STREAMED_TABLES, Table, ddl
 from pulseloom.sources.tables import DataDir, read_table, small_table, union_all, write_table
 from pulseloom.workspace import fresh_folder, run_together
@@ -50,9 +50,10 @@ def export_table(rows: DataFrame, table: Table, output_dir: str) -> DataFrame:
     """Export one table and read it back. Fitness events are too many for CSV and stay Parquet."""
     if table is FITNESS_EVENTS:
         return write_table(rows, output_dir, table.name)
-    with replacing(rows.sparkSession, f"{output_dir}/{table.name}") as folder:
+    path = f"{output_dir}/{table.name}"
+    with replacing(rows.sparkSession, path) as folder:
         write_csv(rows, table, folder)
-    return read_csv(rows.sparkSession, table, folder)
+    return read_csv(rows.sparkSession, table, path)
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -113,7 +114,7 @@ def export_tables(
 ) -> DataFrame:
     """Export five tables as CSV and fitness events as Parquet; profile what reads back.
 
-    Each table has a folder, in which a new export becomes the revision that replaces the last.
+    Each table is one plain folder, which a new export replaces.
     """
     output_dir = output_dir or fresh_folder(spark, "export")
     exports = [

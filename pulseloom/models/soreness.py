@@ -13,7 +13,7 @@ from pulseloom.functions.body import training_seconds
 from pulseloom.functions.times import HOUR, instant
 from pulseloom.operators.as_of import RangeSum, range_join
 from pulseloom.plans.prompts import REST_SORENESS
-from pulseloom.sources.revisions import replacing
+from pulseloom.sources.files import replacing
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS
 from pulseloom.sources.tables import DataDir, read_table, small_table, write_table
 from pulseloom.workspace import fresh_folder, materialize
@@ -100,8 +100,9 @@ def soreness_model(
     examples, later = loaded.where(is_early & F.isnotnull("needs_rest")), loaded.where(~is_early)
     if examples.isEmpty():
         return predict_rest(None, later)
-    with replacing(spark, f"{output_dir}/soreness_model") as model_path:
-        fit_rest_model(examples).save(model_path)
+    model_path = f"{output_dir}/soreness_model"
+    with replacing(spark, model_path) as folder:
+        fit_rest_model(examples).save(folder)
     predictions = predict_rest(LogisticRegressionModel.load(model_path), later)
     scores = small_table(spark, [(area_under_curve(predictions),)], "area_under_roc double")
     write_table(scores, output_dir, "soreness_scores")

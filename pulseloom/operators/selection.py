@@ -5,15 +5,25 @@ only a few rows per task across the network.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
-from typing import Any
+from datetime import date, datetime, timedelta
+from itertools import pairwise
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import instant
+from pulseloom.functions.times import day_of, instant
 
 _BUCKETS_PER_WANTED_ROW = 8
+_MAX_RANGES, _RANGE_RESOLUTION = 32, 4096
+
+
+class Range(NamedTuple):
+    """Integers from ``low`` to ``high``, both included, and how many ``rows`` have one of them."""
+
+    low: int
+    high: int
+    rows: int
 
 
 def matching(rows: DataFrame, condition: Column | Mapping[str, Any] | None) -> DataFrame:
@@ -36,6 +46,34 @@ def since(
     return rows.where(F.col(time) <= instant(as_of)) if stop_at_as_of else rows
 
 
+def first_day(as_of: datetime, days: int) -> date:
+    """The earliest UTC date that ``since`` keeps a row of."""
+    return day_of(as_of - timedelta(days=days))
+
+
+def covering_ranges(rows: DataFrame, number: Column) -> list[Range]:
+    """A few ranges that hold every value of ``number`` and leave out the widest gaps."""
+    figures = (F.min(number), F.max(number), F.count(number))
+    low, high, count = rows.agg(*figures).first()
+    if not count or high - low < 4 * count:
+        return [Range(low, high, count)] if count else []
+    cell = F.floor((number.cast("double") - low) * (_RANGE_RESOLUTION / (high - low)))
+    by_cell = rows.where(number.isNotNull()).groupBy(cell).agg(*figures)
+    cells = sorted(Range(*row[1:]) for row in by_cell.collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
+    runs = (cells[a:b] for a, b in pairwise([0, *sorted(by_gap[: _MAX_RANGES - 1]), len(cells)]))
+    return [Range(run[0].low, run[-1].high, sum(each.rows for each in run)) for run in runs]
+
+
+def in_ranges(column: str, ranges: Sequence[Range], literal: str = "{}L") -> Column:
+    """A filter that scans can apply. ``literal`` turns a bound into a value of the column."""
+    tests = (
+        f"({column} >= {literal.format(low)} AND {column} <= {literal.format(high)})"
+        for low, high, _ in ranges
+    )
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row that is greatest in ``order``, where null is least."""
     others = [name for name in rows.columns if name not in keys]

@@ -16,11 +16,12 @@ from pulseloom.reports.weekly import (
     contributions,
     measures_of,
 )
+from pulseloom.sources.documents import has_document, load_document, save_document
 from pulseloom.sources.schemas import FACTS, WIRE_ENTRIES, StreamedTable, ddl
-from pulseloom.sources.sinks import KeyedTable, not_held
+from pulseloom.sources.sinks import KeyedTable
 from pulseloom.sources.tables import DataDir, Facts, read_facts, read_table, union_all
 from pulseloom.sources.wire import decode_entries
-from pulseloom.workspace import fresh_folder, materialize
+from pulseloom.workspace import fresh_folder, materialized
 
 _ENTRY_ID = ("seq", "source")
 
@@ -41,37 +42,62 @@ def _measured_part(table: StreamedTable) -> StreamedTable:
     return replace(table, columns={name: table.columns[name] for name in needed})
 
 
+def _ids_of(facts: Facts) -> DataFrame:
+    return union_all([rows.selectExpr("seq", f"'{t.name}' AS source") for t, rows in facts.items()])
+
+
 class StoredWeeks:
-    """The weekly table of ``facts``, extended by the wire entries that ``facts`` do not hold.
+    """The weekly table of ``facts``, extended by wire entries and by facts stored later.
 
-    ``is_new`` and ``new_rows`` say what the entries have added since the table was built.
+    The table records the id of everything it has counted. So an entry counts once whether it is met
+    first on the wire, or in the facts after an ingestion between two refreshes, or in both.
+    ``is_new`` and ``new_rows`` say what has been added since the table was built.
     """
 
     def __init__(self, spark: SparkSession, path: str, facts: Facts) -> None:
-        self._facts = facts
+        self._spark, self._facts = spark, facts
         self._table = KeyedTable(spark, path, ddl(_COLUMNS), WEEK_KEY)
+        self._files = {table: rows.inputFiles() for table, rows in facts.items()}
+        self._seen_files_path = f"{path}_seen_files"
 
     def build_if_absent(self) -> None:
         if not self._table.exists():
             weeks = complete_weeks(add_up(contributions(self._facts)))
             unchanged = weeks.selectExpr("*", "false AS is_new", "0L AS new_rows")
-            self._table.replace(unchanged.selectExpr(*_COLUMNS))
+            self._table.replace(unchanged.selectExpr(*_COLUMNS), counting=_ids_of(self._facts))
+            self._remember_files()
+
+    def catch_up(self) -> None:
+        """Count the rows of the fact files that have appeared since the last run."""
+        was_saved = has_document(self._spark, self._seen_files_path)
+        seen = set(load_document(self._spark, self._seen_files_path) if was_saved else ())
+        added = {
+            table: self._spark.read.schema(table.schema).parquet(*unseen)
+            for table, paths in self._files.items()
+            if (unseen := set(paths) - seen)
+        }
+        if added:
+            self._count(contributions(added))
+            self._remember_files()
 
     def merge(self, entries: DataFrame) -> None:
         """Count each entry once, and write only the weeks that it changes or brings into range."""
         decoded = {table: decode_entries(entries, _measured_part(table)) for table in FACTS}
-        arrived = materialize(without_copies(contributions(decoded), *_ENTRY_ID), "arrived-entries")
-        stored_ids = union_all(
-            [rows.selectExpr("seq", f"'{t.name}' AS source") for t, rows in self._facts.items()]
-        )
-        uncounted = self._table.uncounted(arrived, _ENTRY_ID)
-        fresh = materialize(not_held(uncounted, stored_ids, _ENTRY_ID), "fresh-entries")
-        if not fresh.isEmpty():
-            self._table.upsert(self._revised_weeks(fresh), counting=fresh.select(*_ENTRY_ID))
+        with materialized(without_copies(contributions(decoded), *_ENTRY_ID)) as arrived:
+            self._count(arrived)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*SUMMARY_COLUMNS, "is_new", "new_rows")
 
+    def _count(self, arrived: DataFrame) -> None:
+        with materialized(self._table.uncounted(arrived, _ENTRY_ID)) as fresh:
+            if not fresh.isEmpty():
+                self._table.upsert(self._revised_weeks(fresh), counting=fresh.select(*_ENTRY_ID))
+
+    def _remember_files(self) -> None:
+        paths = [path for of_table in self._files.values() for path in of_table]
+        save_document(self._spark, self._seen_files_path, paths)
+
     def _revised_weeks(self, fresh: DataFrame) -> DataFrame:
         # All weeks of the users concerned are needed, because an entry can widen a table's range.
         before = self._table.read(keys=fresh.select("user_id"))
@@ -100,5 +126,6 @@ def weekly_summary_refresh(
     output_dir = output_dir or fresh_folder(spark, "weekly")
     weeks = StoredWeeks(spark, f"{output_dir}/weekly_summary", read_facts(spark, data_dir))
     weeks.build_if_absent()
+    weeks.catch_up()
     weeks.merge(read_table(spark, data_dir, WIRE_ENTRIES))
     return weeks.read()

@@ -24,7 +24,14 @@ from pulseloom.sources.schemas import (
     SLEEP_SESSIONS,
     StreamedTable,
 )
-from pulseloom.sources.tables import DataDir, Facts, read_facts, read_table, union_all
+from pulseloom.sources.tables import (
+    DataDir,
+    Facts,
+    read_feedback,
+    read_reported_facts,
+    read_table,
+    union_all,
+)
 
 WEEK_KEY = ("user_id", "week_start")
 
@@ -133,7 +140,7 @@ def resample_facts(rows: DataFrame, table: StreamedTable) -> DataFrame:
 
 def weekly_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Workouts, sleep, meals and feedback per user and week, with 0 for every missing measure."""
-    return summarize_weeks(read_facts(spark, data_dir))
+    return summarize_weeks(read_reported_facts(spark, data_dir))
 
 
 def weekly_summary_all_sources(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -141,13 +148,13 @@ def weekly_summary_all_sources(spark: SparkSession, data_dir: DataDir) -> DataFr
     exported = facts_from_files(
         read_table(spark, data_dir, MINUTE_EVENTS), read_table(spark, data_dir, CSV_LINES)
     )
-    streamed = read_facts(spark, data_dir)
-    return summarize_weeks({table: streamed[table].unionByName(exported[table]) for table in FACTS})
+    streamed = read_reported_facts(spark, data_dir)
+    return summarize_weeks({t: union_all([streamed[t], exported[t]]) for t in FACTS})
 
 
 def latest_week(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each user's most recent week with any data, however old or partial."""
-    return summarize_latest_week(read_facts(spark, data_dir))
+    return summarize_latest_week(read_reported_facts(spark, data_dir))
 
 
 def weekly_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -167,4 +174,4 @@ def weekly_nutrition(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def weekly_feedback(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean reported energy and exertion by week, idle weeks included."""
-    return resample_facts(read_table(spark, data_dir, FEEDBACK_EVENTS), FEEDBACK_EVENTS)
+    return resample_facts(read_feedback(spark, data_dir), FEEDBACK_EVENTS)

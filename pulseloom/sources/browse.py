@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.defaults import AS_OF
 from pulseloom.operators.selection import (
+    first_day,
     matching,
     since,
     top_distinct,
@@ -68,7 +69,7 @@ def trailing_range(
 ) -> DataFrame:
     """A table's records of the last few days; by default the meals that coaching looks at."""
     declared = table_named(table, STREAMED_TABLES)
-    rows = read_table(spark, data_dir, declared)
+    rows = read_table(spark, data_dir, declared, first_day(as_of, days))
     return since(rows, declared.time, as_of, days, stop_at_as_of=stop_at_as_of)
 
 

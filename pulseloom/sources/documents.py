@@ -6,14 +6,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from pulseloom.sources import files
-from pulseloom.sources.revisions import current_paths, replacing
+from pulseloom.sources.revisions import SNAPSHOT, Revisions, current_paths
 
 _FILE_NAME = "document.json"
 
 
 def save_document(spark: SparkSession, path: str, value: Any) -> None:
-    with replacing(spark, path) as folder:
-        files.write_text(spark, f"{folder}/{_FILE_NAME}", json.dumps(value, indent=1))
+    revisions = Revisions(spark, path)
+    with revisions.new(SNAPSHOT) as number:
+        file = f"{revisions.folder(number)}/{_FILE_NAME}"
+        files.write_text(spark, file, json.dumps(value, indent=1))
 
 
 def has_document(spark: SparkSession, path: str) -> bool:

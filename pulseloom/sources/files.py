@@ -1,7 +1,13 @@
 """Small files and listings on any file system that Spark can reach: local, HDFS or object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_OUTPUT_MARKER = "_JOB_OUTPUT"
+
 
 def _open_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,3 +49,49 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``."""
+    file_system, location = _open_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    file_system, old = _open_path(spark, source)
+    _, new = _open_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path in ``parent`` that readers skip. What the block leaves there is removed."""
+    path = f"{parent}/_scratch-{uuid.uuid4().hex}"
+    try:
+        yield f"{path}/content"
+    finally:
+        file_system, location = _open_path(spark, path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder for the block to fill, which becomes ``path`` if the block succeeds.
+
+    ``path`` stays a plain folder that any tool can read. Its earlier content is not deleted but
+    kept in ``_replaced`` beside it, and a folder that was not written this way is never touched.
+    """
+    parent, _, name = path.rpartition("/")
+    if list_names(spark, path) and not exists(spark, f"{path}/{_OUTPUT_MARKER}"):
+        raise FileExistsError(f"{path} holds data that is not the output of a job.")
+    with scratch_folder(spark, parent) as folder:
+        yield folder
+        write_text(spark, f"{folder}/{_OUTPUT_MARKER}", "")
+        if exists(spark, path):
+            archive = f"{parent}/_replaced/{name}"
+            version = max(map(int, list_names(spark, archive)), default=0) + 1
+            move(spark, path, f"{archive}/{version}")
+        move(spark, folder, path)

@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 
 from pulseloom.sources import files
 
-# A snapshot replaces all revisions before it, and a set of changes adds to them.
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# A snapshot replaces all revisions before it, and a set of changes adds to them. Merged changes
+# replace those since the snapshot.
+SNAPSHOT, CHANGES, MERGED_CHANGES = "snapshot", "changes", "merged"
 _STARTED = "started"
 
 
@@ -42,8 +43,9 @@ class Revisions:
     def live_folders(self) -> list[str]:
         """The folders that make up the table now: the last snapshot and the changes since."""
         committed = self.committed()
-        start = max((number for number, kind in committed.items() if kind == SNAPSHOT), default=0)
-        return [self.folder(number) for number in committed if number >= start]
+        last = {kind: number for number, kind in committed.items()}
+        start = max(last.get(SNAPSHOT, 0), last.get(MERGED_CHANGES, 0))
+        return [self.folder(n) for n in committed if n >= start or n == last.get(SNAPSHOT)]
 
     @contextmanager
     def new(self, kind: str) -> Iterator[int]:
@@ -60,14 +62,6 @@ class Revisions:
         return sorted((int(number), kind) for number, kind in names)
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new folder for the block to fill. If the block succeeds, it is the content of ``path``."""
-    revisions = Revisions(spark, path)
-    with revisions.new(SNAPSHOT) as number:
-        yield revisions.folder(number)
-
-
 def current_paths(spark: SparkSession, path: str) -> list[str]:
     """Where the content of ``path`` is now: its live revisions, itself, or nowhere."""
     if not files.exists(spark, path):

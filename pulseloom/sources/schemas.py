@@ -219,6 +219,20 @@ MINUTE_EVENTS = Table(
 CSV_LINES = Table("csv_lines", {"line_id": "bigint", "file_name": "string", "line_text": "string"})
 
 NUTRIENTS = ("calories", "protein_g", "carbs_g", "fat_g", "sugar_g", "fibre_g", "water_ml")
+RATINGS = ("mood", "energy", "perceived_exertion", "soreness_level")
+
+# What ``ingest_feedback`` appends. Reports and contexts read it wherever a data folder has it.
+POSTED_FEEDBACK = Table(
+    "posted_feedback",
+    {
+        "request_id": "bigint",
+        "user_id": "string",
+        "event_ts": "timestamp",
+        **dict.fromkeys(RATINGS, "bigint"),
+        "extra": "map<string,string>",
+    },
+)
+
 FOODS = Table("foods", {"food_name": "string", **dict.fromkeys(NUTRIENTS, "bigint")})
 
 DIMENSIONS = (USERS, DEVICES)

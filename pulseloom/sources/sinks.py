@@ -1,39 +1,50 @@
 """Parquet tables that micro-batches and reruns can write to without losing or repeating rows.
 
-Both kinds only ever add files. Each expects one writer at a time.
+Both kinds only ever add files, and look a batch up in just the folders that can hold its keys, so
+that its cost does not grow with the table. Each expects one writer at a time.
 """
 
+import math
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.operators.selection import latest_per_key
+from pulseloom.operators.selection import Range, covering_ranges, in_ranges, latest_per_key
 from pulseloom.sources import files
-from pulseloom.sources.revisions import CHANGES, SNAPSHOT, Revisions
-from pulseloom.sources.tables import small_table
+from pulseloom.sources.revisions import CHANGES, MERGED_CHANGES, SNAPSHOT, Revisions
+from pulseloom.sources.tables import small_table, union_all
 
-# After this many sets of changes a keyed table writes a full snapshot, so reads stay short.
+# After this many sets of changes a keyed table merges them, so reads stay short.
 MAX_CHANGE_SETS = 16
 
+# A keyed table's snapshot is split into buckets of about this size.
+BUCKET_BYTES = 16 << 20
+
 # The keys of a batch up to this size are broadcast; a larger batch is joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ID_RANGE = re.compile(r"ids=(-?\d+)_(-?\d+)_.*")
+
+
+def _among(held: DataFrame, keys: DataFrame, ranges: Sequence[Range]) -> DataFrame:
+    in_range = held.select(*keys.columns).where(in_ranges(keys.columns[0], ranges))
+    if sum(each.rows for each in ranges) <= MAX_BROADCAST_KEYS:
+        in_range = in_range.join(F.broadcast(keys), keys.columns, "left_semi")
+    return in_range.distinct()
+
 
 def held_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of ``held`` that can occur in ``rows``, found cheaply in a long history.
 
     The key starts with an id that grows with arrival, so Parquet statistics let the scan skip what
-    lies outside the batch's range. One replayed old entry widens that range, so a batch of moderate
-    size also filters the history before any of it is shuffled.
+    lies outside the batch's few ranges of ids. A replayed old entry is a range of its own.
     """
-    low, high, count = rows.agg(F.min(key[0]), F.max(key[0]), F.count("*")).first()
-    in_range = held.select(*key).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
-    if count <= MAX_BROADCAST_KEYS:
-        in_range = in_range.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
-    return in_range.distinct()
+    return _among(held, rows.select(*key), covering_ranges(rows, F.col(key[0])))
 
 
 def not_held(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,17 +52,25 @@ def not_held(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(held_keys(rows, held, key), list(key), "left_anti")
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The dates that occur in ``rows``, oldest first. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+def _partitions_of(rows: DataFrame, column: str, table_path: str) -> list[str]:
+    """The folders of a partitioned table for the values in ``rows``, as far as they exist.
+
+    The values stay text, since a device's placeholder date can lie outside Python's calendar.
+    """
+    values = rows.select(F.col(column).cast("string")).distinct().collect()
+    paths = (f"{table_path}/{column}={value or _NULL_PARTITION}" for (value,) in values)
+    return [path for path in paths if files.exists(rows.sparkSession, path)]
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet folder in which the first write of a key wins.
+    """A plain partitioned Parquet folder in which the first write of a key wins.
 
     Appending skips the keys that the table holds. A write that failed halfway is completed by its
     retry, and a replay from the very start adds nothing, with or without a stream checkpoint.
+
+    Without ``partition_by``, each append is a partition named after its range of ids. With it, and
+    ``copies_are_equal``, a key is looked for only in the partition of its row.
     """
 
     spark: SparkSession
@@ -59,55 +78,97 @@ class AppendTable:
     schema: str
     key: Sequence[str] = ("seq",)
     partition_by: str | None = None
+    copies_are_equal: bool = False
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        declared = small_table(self.spark, [], self.schema)
-        if not self.exists():
-            return declared
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*declared.columns)
-
-    def missing(self, rows: DataFrame) -> DataFrame:
+        return self._read([self.path] if self.exists() else [])
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with any of ``rows``; no other is even listed."""
+        paths = _partitions_of(rows, self.partition_by, self.path) if self.exists() else []
+        return self._read(paths)
+
+    def read_id_ranges(self, ranges: Sequence[Range]) -> DataFrame:
+        """The appends that overlap ``ranges``. For ids above all stored ones there are none."""
+        names = map(_ID_RANGE.match, files.list_names(self.spark, self.path))
+        return self._read(
+            [
+                f"{self.path}/{name[0]}"
+                for name in filter(None, names)
+                if any(low <= int(name[2]) and int(name[1]) <= high for low, high, _ in ranges)
+            ]
+        )
+
+    def missing(self, rows: DataFrame, only_held_if: str = "true") -> DataFrame:
         """The ``rows`` whose key the table does not hold yet."""
-        return not_held(rows, self.read(), self.key) if self.exists() else rows
+        if not self.exists():
+            return rows
+        ranges = covering_ranges(rows, F.col(self.key[0]))
+        if not self.partition_by:
+            near = self.read_id_ranges(ranges)
+        else:
+            near = self.read_partitions_of(rows) if self.copies_are_equal else self.read()
+        held = _among(near.where(only_held_if), rows.select(*self.key), ranges)
+        return rows.join(held, list(self.key), "left_anti").selectExpr(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add the missing ones of ``rows``, which hold each key at most once."""
-        self.append_unchecked(self.missing(rows).selectExpr(*rows.columns))
+        self.append_unchecked(self.missing(rows))
 
     def append_unchecked(self, rows: DataFrame) -> None:
         """Add rows that are known to be missing. They are computed exactly once."""
         if self.partition_by:
             # Few files per partition, while a very large partition is still split between tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+            balanced = rows.hint("rebalance", self.partition_by)
+            ordered = balanced.sortWithinPartitions(self.partition_by, self.key[0])
+            ordered.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+            return
+        with files.scratch_folder(self.spark, self.path) as staged:
+            rows.write.parquet(staged)
+            written = self.spark.read.schema(rows.schema).parquet(staged)
+            low, high = written.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+            if low is not None:
+                files.move(self.spark, staged, f"{self.path}/ids={low}_{high}_{uuid.uuid4().hex}")
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        declared = small_table(self.spark, [], self.schema)
+        if not paths:
+            return declared
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*declared.columns)
 
 
 class KeyedTable:
     """A table in which the last write of a key wins.
 
     Parquet files cannot be changed, so each upsert is a new revision and a read takes each key's
-    newest row. An upsert therefore costs as much as its rows, not as much as the table.
+    newest row. A large snapshot is bucketed by the first key column, so a lookup opens only its own
+    buckets, and it is rewritten only once the changes have grown to half its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self._spark, self._schema, self._key = spark, schema, key
         self._revisions = Revisions(spark, path)
-        self._counted_path = f"{path}_counted"
 
     def exists(self) -> bool:
         return bool(self._revisions.committed())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those in ``keys``, which has some or all of the key columns."""
+        """The current rows, or only those in ``keys``, which has the first key column or more."""
         declared = small_table(self._spark, [], self._schema)
         live = self._revisions.live_folders()
-        if not live:
+        groups = [live]
+        if live and (buckets := self._bucket_count(live[0])):
+            groups = [live[:1], live[1:]]
+            if keys is not None:
+                groups[0] = _partitions_of(self._with_bucket(keys, buckets), "bucket", live[0])
+        parts = [self._scan(folders) for folders in groups if folders]
+        if not parts:
             return declared
-        reader = self._spark.read.schema(f"{self._schema}, revision bigint")
-        rows = reader.option("basePath", self._revisions.path).parquet(*live)
+        rows = union_all(parts)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(live) > 1:
@@ -120,26 +181,57 @@ class KeyedTable:
         A table of totals passes as ``counting`` the ids of the entries it has just added up. They
         are committed together with the rows, so ``uncounted`` is always in step with the totals.
         """
-        with self._revisions.new(CHANGES) as number:
-            if counting is not None:
-                counting.write.parquet(f"{self._counted_path}/revision={number}")
-            self._write(rows, number)
-        if len(self._revisions.live_folders()) > MAX_CHANGE_SETS:
+        self._commit(CHANGES, rows, counting)
+        oldest, *later = self._revisions.live_folders()
+        if len(later) < MAX_CHANGE_SETS:
+            return
+        has_snapshot = SNAPSHOT in self._revisions.committed().values()
+        if has_snapshot and 2 * sum(map(self._size_of, later)) < self._size_of(oldest):
+            merged = latest_per_key(self._scan(later), self._key, ["revision"])
+            self._commit(MERGED_CHANGES, merged.drop("revision"))
+        else:
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, counting: DataFrame | None = None) -> None:
         """Make ``rows`` the whole table."""
-        with self._revisions.new(SNAPSHOT) as number:
-            self._write(rows, number)
+        buckets = math.ceil(self._size_of(self._commit(SNAPSHOT, rows, counting)) / BUCKET_BYTES)
+        if buckets > 1:
+            spread = self._with_bucket(self.read(), buckets).hint("rebalance", "bucket")
+            with self._revisions.new(SNAPSHOT) as number:
+                folder = self._revisions.folder(number)
+                spread.write.parquet(folder, partitionBy="bucket")
+                files.write_text(self._spark, f"{folder}/_buckets", str(buckets))
 
     def uncounted(self, entries: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """The ``entries`` whose ``ids`` no upsert has counted yet."""
-        if not files.exists(self._spark, self._counted_path):
-            return entries
-        schema = f"{entries.select(*ids).schema.toDDL()}, revision bigint"
-        attempted = self._spark.read.schema(schema).parquet(self._counted_path)
-        counted = attempted.where(~F.col("revision").isin(self._revisions.abandoned()))
-        return not_held(entries, counted, ids)
+        """The ``entries`` whose ``ids`` no write has counted yet."""
+        failed = ", ".join(map(str, [-1, *self._revisions.abandoned()]))
+        return self._ledger(entries.select(*ids)).missing(entries, f"revision NOT IN ({failed})")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, revision bigint")
+        return reader.option("basePath", self._revisions.path).parquet(*folders).drop("bucket")
+
+    def _commit(self, kind: str, rows: DataFrame, counting: DataFrame | None = None) -> str:
+        with self._revisions.new(kind) as number:
+            if counting is not None:
+                numbered = counting.withColumn("revision", F.lit(number).cast("bigint"))
+                self._ledger(counting).append_unchecked(numbered)
+            self._write(rows, number)
+        return self._revisions.folder(number)
 
     def _write(self, rows: DataFrame, number: int) -> None:
         rows.sortWithinPartitions(*self._key).write.parquet(self._revisions.folder(number))
+
+    def _ledger(self, ids: DataFrame) -> AppendTable:
+        schema = ", ".join(f"{name} {kind}" for name, kind in [*ids.dtypes, ("revision", "bigint")])
+        return AppendTable(self._spark, f"{self._revisions.path}_counted", schema, ids.columns)
+
+    def _size_of(self, folder: str) -> int:
+        return files.size_of(self._spark, folder)
+
+    def _bucket_count(self, folder: str) -> int:
+        note = f"{folder}/_buckets"
+        return int(files.read_text(self._spark, note)) if files.exists(self._spark, note) else 0
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self._key[0]), F.lit(buckets)))

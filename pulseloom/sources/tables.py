@@ -7,6 +7,7 @@ folders, a table is the union of its parts, for example stored history plus newl
 
 import os
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -16,18 +17,31 @@ from pyspark.sql.types import StructType
 
 from pulseloom.operators.selection import without_copies
 from pulseloom.sources import files
-from pulseloom.sources.revisions import current_paths, replacing
-from pulseloom.sources.schemas import FACTS, StreamedTable, Table
+from pulseloom.sources.revisions import current_paths
+from pulseloom.sources.schemas import FACTS, FEEDBACK_EVENTS, POSTED_FEEDBACK, StreamedTable, Table
 
 DataDir = str | Sequence[str]
 Facts = Mapping[StreamedTable, DataFrame]
 
+# By default a stream silently skips a new file that is dated a week before its newest one, as a
+# backfill that was copied with its times is.
+_NEVER_EXPIRE = "365000d"
+
+
+def _folders(data_dir: DataDir) -> list[str]:
+    folders = [data_dir] if isinstance(data_dir, (str, os.PathLike)) else data_dir
+    return list(dict.fromkeys(str(folder).rstrip("/") for folder in folders))
+
+
+def with_folder(data_dir: DataDir, folder: str) -> list[str]:
+    """The data folders and one more. A folder that is named twice is read once."""
+    return _folders([*_folders(data_dir), folder])
+
 
 def find_table(spark: SparkSession, data_dir: DataDir, table: Table) -> list[str]:
     """The paths that hold ``table`` in the data folders; none if it is nowhere."""
-    folders = [data_dir] if isinstance(data_dir, (str, os.PathLike)) else data_dir
     paths = []
-    for folder in folders:
+    for folder in _folders(data_dir):
         path = f"{folder}/{table.name}"
         paths += current_paths(spark, f"{path}.parquet") or current_paths(spark, path)
     return paths
@@ -48,14 +62,23 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return stacked
 
 
-def read_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
-    """Read a table against its declared schema."""
-    return union_all(
-        [
-            spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
-            for path in _require_table(spark, data_dir, table)
-        ]
-    )
+def read_table(
+    spark: SparkSession, data_dir: DataDir, table: Table, needed_from: date | None = None
+) -> DataFrame:
+    """Read a table against its declared schema.
+
+    Parts that are partitioned by ``event_date`` leave out the dates before ``needed_from``.
+    """
+
+    def read_part(path: str) -> DataFrame:
+        rows = spark.read.schema(table.schema).parquet(path)
+        if needed_from and "event_date" in rows.columns:
+            # As text, since that is the type inferred once a year lies beyond 9999 and has a sign.
+            day = "CAST(event_date AS STRING)"
+            rows = rows.where(f"{day} >= '{needed_from}' OR startswith({day}, '+')")
+        return rows.selectExpr(*table.columns)
+
+    return union_all([read_part(path) for path in _require_table(spark, data_dir, table)])
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
@@ -70,6 +93,24 @@ def read_facts(spark: SparkSession, data_dir: DataDir) -> Facts:
     return {table: read_table(spark, data_dir, table) for table in FACTS}
 
 
+def read_feedback(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The streamed feedback, and the stored posts if a data folder has any.
+
+    ``is_posted`` tells them apart. A post's ``seq`` is its ``request_id``.
+    """
+    streamed = read_table(spark, data_dir, FEEDBACK_EVENTS).selectExpr("*", "false AS is_posted")
+    if not find_table(spark, data_dir, POSTED_FEEDBACK):
+        return streamed
+    posts = read_table(spark, data_dir, POSTED_FEEDBACK).withColumnRenamed("request_id", "seq")
+    return union_all([streamed, posts.drop("extra").selectExpr("*", "true AS is_posted")])
+
+
+def read_reported_facts(spark: SparkSession, data_dir: DataDir) -> Facts:
+    """The four fact tables, with posts among the feedback."""
+    others = {t: read_table(spark, data_dir, t) for t in FACTS if t is not FEEDBACK_EVENTS}
+    return others | {FEEDBACK_EVENTS: read_feedback(spark, data_dir)}
+
+
 def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores, ahead of work that is costly for each row.
 
@@ -97,7 +138,7 @@ def stream_table(
     """Read a table as a stream: first the files it has, oldest first, then those that arrive."""
     streams = []
     for path in _require_table(spark, data_dir, table):
-        reader = spark.readStream.schema(table.schema)
+        reader = spark.readStream.schema(table.schema).option("maxFileAge", _NEVER_EXPIRE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not files.is_folder(spark, path):
@@ -111,15 +152,16 @@ def stream_table(
 def write_table(
     rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Commit ``rows`` as the revision that replaces the table ``name``, and read it back."""
-    with replacing(rows.sparkSession, f"{output_dir}/{name}") as folder:
+    """Make ``rows`` the plain Parquet table ``name``, in place of an earlier one; read it back."""
+    spark, path = rows.sparkSession, f"{output_dir}/{name}"
+    with files.replacing(spark, path) as folder:
         rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current content of a table that a job wrote whole or appended to."""
-    return spark.read.parquet(*current_paths(spark, f"{output_dir}/{name}"))
+    return spark.read.parquet(f"{output_dir}/{name}").drop("ids")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

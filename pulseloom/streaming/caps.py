@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.times import utc_date
 from pulseloom.operators.selection import first_per_key, without_copies
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, NUTRITION_LOGS, SLEEP_SESSIONS
-from pulseloom.sources.sinks import AppendTable, dates_in
+from pulseloom.sources.sinks import AppendTable
 from pulseloom.sources.tables import DataDir, Facts, read_table, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
 from pulseloom.workspace import fresh_folder
@@ -61,6 +61,18 @@ def assign_slots(applicants: DataFrame, admitted: DataFrame | None = None) -> Da
     return queue.select("kind", "seq", "user_id", "event_date", slot).where("slot IS NOT NULL")
 
 
+def find_stragglers(applicants: DataFrame, admitted: DataFrame) -> DataFrame:
+    """The applicants that should have had a slot that a later entry has got."""
+    most = max(cap.per_day for cap in DAILY_CAPS.values())
+    waiting = applicants.join(admitted, ["kind", "seq"], "left_anti")
+    # A batch that was written in part can have left lower slots free for them.
+    counters = admitted.groupBy(*_COUNTER).agg(
+        F.max("seq").alias("last_seq"), F.expr("max(slot) - count(*) AS left_free")
+    )
+    queue = first_per_key(waiting, _COUNTER, ["seq"], most, rank="place").join(counters, _COUNTER)
+    return queue.where("seq < last_seq AND place > left_free")
+
+
 def first_feedback_of_each_day(feedback: DataFrame) -> DataFrame:
     kept = [name for name in feedback.columns if name != "user_id"]
     return (
@@ -80,18 +92,18 @@ def daily_cap_stream(
     row of any age counts against its own day and no state piles up in memory.
     """
     output_dir = output_dir or fresh_folder(spark, "live")
-    admitted = AppendTable(
-        spark, f"{output_dir}/admitted", _ADMITTED, key=["seq", "kind"], partition_by="event_date"
-    )
+    path = f"{output_dir}/admitted"
+    admitted = AppendTable(spark, path, _ADMITTED, key=["seq", "kind"], partition_by="event_date")
 
     def admit(batch: DataFrame) -> None:
-        earlier = None
+        applicants, earlier = without_copies(batch, "kind", "seq"), None
         if admitted.exists():
-            earlier = admitted.read().where(F.col("event_date").isin(dates_in(batch, "event_date")))
-        admitted.append_unchecked(assign_slots(without_copies(batch, "kind", "seq"), earlier))
+            earlier = admitted.read_partitions_of(batch)
+            pace.refuse(find_stragglers(applicants, earlier))
+        admitted.append_unchecked(assign_slots(applicants, earlier))
 
-    streams = {t: stream_table(spark, data_dir, t, pace.files_per_batch) for t in DAILY_CAPS}
-    run_stream(applications(streams), admit, output_dir, "daily_caps", pace)
+    streams = {table: stream_table(spark, data_dir, table) for table in DAILY_CAPS}
+    run_stream(applications(streams), pace.in_seq_order(admit), output_dir, "daily_caps", pace)
     return admitted.read()
 
 

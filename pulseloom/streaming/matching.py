@@ -10,7 +10,7 @@ from pulseloom.operators.selection import without_copies
 from pulseloom.operators.skew import lookup_join
 from pulseloom.operators.timeline import running_max, running_sum
 from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS, ddl
-from pulseloom.sources.sinks import AppendTable, KeyedTable, dates_in
+from pulseloom.sources.sinks import AppendTable, KeyedTable
 from pulseloom.sources.tables import DataDir, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
 from pulseloom.workspace import fresh_folder
@@ -74,18 +74,22 @@ class FeedbackMatcher:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.matches = KeyedTable(spark, f"{output_dir}/feedback_matches", ddl(_MATCH), ["seq"])
         self._past = AppendTable(
-            spark, f"{output_dir}/arrivals", ddl(_ARRIVAL), ["seq", "is_feedback"], "event_date"
+            spark,
+            f"{output_dir}/arrivals",
+            ddl(_ARRIVAL),
+            key=["seq", "is_feedback"],
+            partition_by="event_date",
+            copies_are_equal=True,
         )
 
     def add(self, arrivals: DataFrame) -> None:
         self.matches.upsert(match_feedback(union_all([arrivals, *self._same_days_as(arrivals)])))
-        self._past.append(without_copies(arrivals, *self._past.key))
+        self._past.append_unchecked(without_copies(self._past.missing(arrivals), *self._past.key))
 
     def _same_days_as(self, arrivals: DataFrame) -> list[DataFrame]:
         if not self._past.exists():
             return []
-        dates = dates_in(arrivals, "event_date")
-        same_dates = self._past.read().where(F.col("event_date").isin(dates))
+        same_dates = self._past.read_partitions_of(arrivals)
         touched = arrivals.select(*_USER_DAY).distinct()
         return [lookup_join(same_dates, touched, _USER_DAY, spread_by="seq", how="inner")]
 

@@ -7,10 +7,10 @@ from pulseloom.operators.selection import without_copies
 from pulseloom.reports.advice import WeeklyGoals
 from pulseloom.reports.weekly import WEEK_KEY, contributions
 from pulseloom.sources.schemas import FITNESS_EVENTS, ddl
-from pulseloom.sources.sinks import KeyedTable, dates_in
+from pulseloom.sources.sinks import KeyedTable
 from pulseloom.sources.tables import DataDir, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
-from pulseloom.workspace import fresh_folder, materialize
+from pulseloom.workspace import fresh_folder, materialized
 
 _TOTALS = ("workout_count", "step_increment", "avg_hr_sum", "avg_hr_n")
 _COLUMNS = {
@@ -39,12 +39,11 @@ class WeeklyProgress:
 
     def add(self, entries: DataFrame) -> None:
         """Upsert the weeks that a batch of ``contributions`` changes."""
-        uncounted = self._weeks.uncounted(without_copies(entries, "seq"), ["seq"])
-        fresh = materialize(uncounted, "fresh-entries")
+        with materialized(without_copies(self._weeks.uncounted(entries, ["seq"]), "seq")) as fresh:
+            self._count(fresh)
+
+    def _count(self, fresh: DataFrame) -> None:
         before = self._weeks.read(keys=fresh.select(*WEEK_KEY))
-        if self._weeks.exists():
-            # The table is sorted by week, so the scan can skip the weeks that are not concerned.
-            before = before.where(F.col("week_start").isin(dates_in(fresh, "week_start")))
         revised = (
             union_all([before, fresh])
             .groupBy(*WEEK_KEY)

@@ -1,31 +1,65 @@
 """Running a stream through a batch handler, either until it is drained or for good."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseloom.workspace import cached
 
+BatchHandler = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a streaming job consumes its input.
+    """How a streaming job consumes its input. Batch sizes never change a result.
 
     By default it takes all that has arrived and stops, which suits a scheduler. When ``live``, it
     starts a batch every ``interval`` until its query is stopped. ``files_per_batch`` splits a
-    backlog into smaller batches, oldest files first. Where the first entry wins or a rolling mean
-    is extended, that needs files that were written in ``seq`` order.
+    backlog by file.
+
+    Files need not be in ``seq`` order, so jobs in which the first entry wins or a sequence is
+    extended split theirs by ``seq`` instead, into about ``entries_per_batch``. They stop at a
+    *straggler*: an entry that arrives only after a later one has been acted on in its place. With
+    ``skip_stragglers`` they leave it out and go on.
     """
 
     live: bool = False
     interval: str = "60 seconds"
     files_per_batch: int | None = None
+    entries_per_batch: int | None = None
+    skip_stragglers: bool = False
+
+    def in_seq_order(self, handle_batch: BatchHandler) -> BatchHandler:
+        """A handler that passes a backlog on in ranges of ``seq``, lowest first."""
+
+        def handle_ranges(backlog: DataFrame) -> None:
+            count = math.ceil(backlog.count() / self.entries_per_batch)
+            if count <= 1:
+                return handle_batch(backlog)
+            shares = [number / count for number in range(1, count)]
+            cuts = backlog.agg(F.percentile_approx("seq", shares)).first()[0]
+            for above, up_to in pairwise([None, *sorted(set(cuts)), None]):
+                part = backlog if above is None else backlog.where(F.col("seq") > above)
+                handle_batch(part if up_to is None else part.where(F.col("seq") <= up_to))
+
+        return handle_ranges if self.entries_per_batch else handle_batch
+
+    def refuse(self, stragglers: DataFrame) -> None:
+        """Stop if there is a straggler, unless they are skipped."""
+        if not self.skip_stragglers and (found := stragglers.select("seq").take(1)):
+            raise ValueError(
+                f"Entry {found[0].seq} arrived after later entries had been acted on. Rebuild into"
+                " a new output folder, or set skip_stragglers to leave such entries out."
+            )
 
 
 def run_stream(
     stream: DataFrame,
-    handle_batch: Callable[[DataFrame], None],
+    handle_batch: BatchHandler,
     output_dir: str,
     name: str,
     pace: Pace,

@@ -14,7 +14,7 @@ from pulseloom.sources.schemas import FITNESS_EVENTS, USERS, ddl
 from pulseloom.sources.sinks import AppendTable, KeyedTable
 from pulseloom.sources.tables import DataDir, read_table, stream_table, union_all
 from pulseloom.streaming.runner import Pace, run_stream
-from pulseloom.workspace import fresh_folder, materialize
+from pulseloom.workspace import cached, fresh_folder, materialized
 
 _READING = {"seq": "bigint", **dict.fromkeys(VITALS.values(), "bigint")}
 _MEANS = {
@@ -41,8 +41,8 @@ class RollingVitals:
     in a table lets each batch go through the same sliced window as the stored events do.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, window: int) -> None:
-        self._window = window
+    def __init__(self, spark: SparkSession, output_dir: str, window: int, pace: Pace) -> None:
+        self._window, self._pace = window, pace
         self.means = AppendTable(spark, f"{output_dir}/rolling_vitals", ddl(_MEANS))
         self._state = KeyedTable(
             spark,
@@ -52,25 +52,35 @@ class RollingVitals:
         )
 
     def advance(self, events: DataFrame) -> None:
-        """Emit the means of a batch of readings, then remember the newest ones.
-
-        A copy of an earlier entry either merges with its remembered twin or sorts before all the
-        remembered readings. It never enters a new event's window, and is not emitted again.
-        """
+        """Emit the means of a batch of readings, then remember the newest ones."""
         remembered = self._state.read(keys=events.select("user_id"))
+        if self._state.exists():
+            newest = remembered.selectExpr("user_id", "array_max(readings.seq) AS last_seq")
+            events = continuing_events(events, newest, self.means, self._pace)
         readings = union_all(
             [
                 events.withColumn("just_arrived", F.lit(True)),
                 remembered.select("user_id", F.inline("readings")),
             ]
         )
-        rolled = materialize(with_rolling_vitals(readings, self._window), "rolling-vitals")
-        self.means.append(rolled.where("just_arrived").select(*_MEANS))
+        with materialized(with_rolling_vitals(readings, self._window)) as rolled:
+            self.means.append(rolled.where("just_arrived").select(*_MEANS))
+            kept = first_per_key(rolled, ["user_id"], [F.desc("seq")], self._window, rank="age")
+            self._state.upsert(
+                kept.groupBy("user_id").agg(F.collect_list(F.struct(*_READING)).alias("readings"))
+            )
 
-        newest = first_per_key(rolled, ["user_id"], [F.desc("seq")], self._window, rank="age")
-        self._state.upsert(
-            newest.groupBy("user_id").agg(F.collect_list(F.struct(*_READING)).alias("readings"))
-        )
+
+def continuing_events(
+    events: DataFrame, progress: DataFrame, emitted: AppendTable, pace: Pace
+) -> DataFrame:
+    """The ``events`` after their user's ``last_seq``, with that user's row of ``progress``.
+
+    The others are copies of events that have been ``emitted``, or else stragglers.
+    """
+    placed = lookup_join(events, progress, ["user_id"], spread_by="seq")
+    pace.refuse(emitted.missing(placed.where("seq < last_seq")))
+    return placed.where("last_seq IS NULL OR seq > last_seq")
 
 
 def find_alerts(events: DataFrame, limits: DataFrame) -> DataFrame:
@@ -107,9 +117,9 @@ def rolling_vitals_stream(
 ) -> DataFrame:
     """Emit each user's mean heart rate and steps over their last 30 events, as events arrive."""
     output_dir = output_dir or fresh_folder(spark, "live")
-    vitals = RollingVitals(spark, output_dir, window)
-    events = stream_table(spark, data_dir, FITNESS_EVENTS, pace.files_per_batch)
-    run_stream(_user_readings(events), vitals.advance, output_dir, "rolling_vitals", pace)
+    vitals = RollingVitals(spark, output_dir, window, pace)
+    readings = _user_readings(stream_table(spark, data_dir, FITNESS_EVENTS))
+    run_stream(readings, pace.in_seq_order(vitals.advance), output_dir, "rolling_vitals", pace)
     return vitals.means.read()
 
 
@@ -123,14 +133,17 @@ def heart_rate_alert_stream(
 ) -> DataFrame:
     """Raise one alert for each live reading above its user's estimated maximum heart rate.
 
-    Profiles are read anew for each batch, so a running query picks up new users.
+    The profiles of each batch's users are read anew, so a running query picks up new users.
     """
     output_dir = output_dir or fresh_folder(spark, "live")
     alerts = AppendTable(spark, f"{output_dir}/heart_rate_alerts", ddl(_ALERTS))
 
     def raise_alerts(batch: DataFrame) -> None:
-        limits = heart_rate_limits(read_table(spark, data_dir, USERS), as_of)
-        alerts.append(find_alerts(batch, limits))
+        present = batch.select("user_id").distinct()
+        users = read_table(spark, data_dir, USERS).join(present, "user_id", "left_semi")
+        with cached(heart_rate_limits(users, as_of)) as limits:
+            with cached(find_alerts(batch, limits)) as found:
+                alerts.append(found)
 
     events = stream_table(spark, data_dir, FITNESS_EVENTS, pace.files_per_batch)
     readings = events.select("seq", "user_id", "event_ts", "activity_type", "heart_rate_bpm")

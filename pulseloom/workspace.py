@@ -4,13 +4,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.sources import files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,6 +51,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a ``with`` block, so that live jobs leave nothing."""
+    spark = rows.sparkSession
+    with files.scratch_folder(spark, f"{shared_root(spark)}/pulseloom") as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block; lost blocks are recomputed."""
@@ -59,8 +70,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
+
+    After a failure those that are running finish, and no further one starts.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        wait(futures, return_when=FIRST_EXCEPTION)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures if not future.cancelled()]

@@ -4,7 +4,6 @@ import csv
 import io
 import json
 import random
-from pathlib import Path
 
 import pytest
 
@@ -17,7 +16,6 @@ from pulseloom.ingest.targets import FactTarget, open_target
 from pulseloom.ingest.writer import append_sleep_sessions, ingest_streams
 from pulseloom.profiles.profile import current_profiles
 from pulseloom.sources.csv_layout import FEEDBACK_CSV, SLEEP_CSV, load_records
-from pulseloom.sources.revisions import current_paths
 from pulseloom.sources.schemas import (
     CSV_LINES,
     DEVICES,
@@ -107,7 +105,7 @@ def test_ingestion_survives_small_batches_a_crash_and_a_replay(spark, small_dir,
         deliver(wire, WIRE_ENTRIES, part)
 
     def ingest():
-        return ingest_streams(spark, str(wire), output, pace=Pace(files_per_batch=1))
+        return ingest_streams(spark, str(wire), output, pace=Pace(entries_per_batch=1200))
 
     with failing_once(FactTarget, "write", at_call=6):
         ingest()
@@ -205,8 +203,7 @@ def test_exported_text_reads_back_whole_here_and_in_other_parsers(spark, tmp_pat
     assert by_key(export_table(users, USERS, str(tmp_path)), "seq") == by_key(users, "seq")
 
     names = {}
-    [current] = current_paths(spark, str(tmp_path / "users"))
-    for path in Path(current).glob("*.csv"):
+    for path in (tmp_path / "users").rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             names |= {int(line["seq"]): line["user_name"] for line in csv.DictReader(file)}
     assert [names[seq] for seq in sorted(names)] == [*awkward_texts(400), ""]

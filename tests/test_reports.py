@@ -147,13 +147,15 @@ def test_chosen_pages_become_files_and_a_rerun_replaces_them(spark, tmp_path):
     after = data_folder(tmp_path / "b", nutrition_logs=[meal("2026-01-05")])
 
     render_reports(spark, before, str(output), user_ids=["u", hostile, "nobody"])
-    assert NO_WEEKS in (output / "u_weekly.html").read_text("utf-8")
-    escaped = (output / "..%2F<script>é_weekly.html").read_text("utf-8")
+    assert NO_WEEKS in (output / "report_files/u_weekly.html").read_text("utf-8")
+    escaped = (output / "report_files/..%2F<script>é_weekly.html").read_text("utf-8")
     assert "&lt;script&gt;é" in escaped and "<script>" not in escaped
     assert len(list(tmp_path.rglob("*.html"))) == 2
 
     assert render_reports(spark, after, str(output), user_ids=["u"]).count() == 1
-    assert "Aim for ≥ 3." in (output / "u_weekly.html").read_text("utf-8")
+    [page] = (output / "report_files").glob("*.html")
+    assert page.name == "u_weekly.html" and "Aim for ≥ 3." in page.read_text("utf-8")
+    assert spark.read.parquet(str(output / "report_pages")).count() == 1
 
 
 def test_a_refresh_writes_only_changed_weeks_and_counts_entries_once(spark, tmp_path):

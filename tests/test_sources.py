@@ -57,6 +57,30 @@ def test_in_a_keyed_table_the_last_write_wins_across_snapshots(spark, tmp_path,
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_lookup_opens_only_the_appends_that_can_hold_its_ids(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "t"), SCHEMA)
+    for first in (-100, 1000, 2000, 3000):
+        table.append(notes(spark, (first, "a"), (first + 9, "b")).coalesce(1))
+    missing = table.missing(notes(spark, (-100, ""), (-99, ""), (3009, ""), (4000, "")))
+    assert values(missing, "seq", order="seq") == [-99, 4000]
+    assert len(missing.inputFiles()) == 2
+    assert table.missing(notes(spark, (4000, ""))).inputFiles() == []
+
+
+def test_a_large_keyed_table_is_neither_read_nor_rewritten_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(sinks, "BUCKET_BYTES", 30_000)
+    table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["seq"])
+    table.replace(spark.range(5000).selectExpr("id AS seq", "md5(string(id)) AS note"))
+    snapshot = set(table.read().inputFiles())
+    for note in "abcd":
+        table.upsert(notes(spark, (7, note), (-ord(note), note)))
+    found = table.read(keys=notes(spark, (7, "")).select("seq"))
+    assert content(found) == [(7, "d")]
+    assert len(snapshot & set(found.inputFiles())) == 1 < len(snapshot)
+    assert snapshot < set(table.read().inputFiles()) and table.read().count() == 5004
+
+
 def test_a_failed_upsert_neither_shows_rows_nor_counts_entries(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["seq"])
     entries = spark.range(4).selectExpr("id AS entry")
@@ -77,7 +101,7 @@ def test_a_rewrite_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spar
 
     write_table(first.withColumn("note", F.upper("note")), str(tmp_path), "t")
     assert content(read_output(spark, str(tmp_path), "t")) == [(1, "A")]
-    assert content(first) == [(1, "a")]
+    assert content(spark.read.parquet(str(tmp_path / "_replaced/t/1"))) == [(1, "a")]
 
 
 def test_a_job_refuses_to_write_over_an_input_table(spark, tmp_path):
