@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pulseloom.defaults import AS_OF
 from pulseloom.functions.times import week_start
 from pulseloom.plans.prompts import with_prompts
-from pulseloom.plans.requests import NUTRITION, WORKOUT, read_answers, read_responses
+from pulseloom.plans.requests import (
+    HISTORY_LENGTH,
+    NUTRITION,
+    WORKOUT,
+    list_recent_plans,
+    read_answers,
+    read_responses,
+)
 from pulseloom.plans.validation import ERRORS, WORKOUT_PLAN_TYPE, judge_answers
 from pulseloom.profiles.context import read_context
 from pulseloom.sources.schemas import ddl
@@ -105,6 +112,32 @@ def plan_audit_log(
     return log_answers(answers, read_context(spark, data_dir, as_of), output_dir).drop("prompt")
 
 
+def audit_history(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    audit_table: str | None = None,
+    user_id: str | None = None,
+    plan_type: str | None = None,
+    length: int = HISTORY_LENGTH,
+) -> DataFrame:
+    """Each user's ten newest logged plans with their prompts and verdicts, overall and by type.
+
+    ``audit_table`` is the path of a ``plan_audit`` table, and is then all that is read. Without it,
+    the answers in the data folders are logged first. ``user_id`` and ``plan_type``, which is a
+    route or ``all``, narrow the result down to one user or one kind of list.
+    """
+    if audit_table is None:
+        folder = fresh_folder(spark, "plans")
+        plan_audit_log(spark, data_dir, folder)
+        audit_table = f"{folder}/plan_audit"
+    log = spark.read.schema(ddl(AUDIT_COLUMNS)).parquet(audit_table).select(*AUDIT_COLUMNS)
+    if user_id is not None:
+        log = log.where(F.col("user_id") == user_id)
+    lists = list_recent_plans(log, length)
+    return lists.where(F.col("type_filter") == plan_type) if plan_type else lists
+
+
 def plan_failure_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often model answers are missing, need recovery or fail, by week and plan type."""
     return count_failures(read_responses(spark, data_dir))

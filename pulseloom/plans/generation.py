@@ -1,60 +1,64 @@
 """Asking a language model for plans in bulk, without paying for an answer twice."""
 
 import math
+import uuid
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseloom.defaults import AS_OF
 from pulseloom.plans import model_client
-from pulseloom.plans.model_client import HttpModel, LanguageModel
+from pulseloom.plans.model_client import HttpModel, LanguageModel, answer_batches
 from pulseloom.plans.prompts import with_prompts
 from pulseloom.plans.requests import PLAN_ANSWERS, final_attempts, plan_requests
 from pulseloom.profiles.context import read_context
 from pulseloom.sources.schemas import API_REQUESTS
-from pulseloom.sources.sinks import AppendTable
-from pulseloom.sources.tables import DataDir, read_table
-from pulseloom.workspace import fresh_folder, materialize
+from pulseloom.sources.tables import DataDir, read_table, read_table_or_empty
+from pulseloom.workspace import fresh_folder, materialize, run_together
 
 cloudpickle.register_pickle_by_value(model_client)
 
 _PROMPT_COLUMNS = ("request_id", "user_id", "route", "received_ts", "prompt")
 
-# Prompts draw one of this many lots, and a wave takes a range of lots.
-_LOTS = 2**31
+# Pending prompts are stored on shelves of about this many, so that a group reads only its own.
+_SHELF_SIZE = 20_000
 
 
 def answer_prompts(
-    prompts: DataFrame, model: LanguageModel, path: str, *, connections: int, wave_size: int
+    prompts: DataFrame, model: LanguageModel, output_dir: str, *, tasks: int, group_size: int
 ) -> DataFrame:
     """Put every prompt without a stored answer to ``model``; return one row per request asked.
 
-    Prompts go out in waves of about ``wave_size`` over ``connections`` parallel tasks, and a wave
-    is stored before the next begins. So only prompts that are in flight when a task or the run is
-    lost are asked again. A call that fails leaves its ``failure`` in place of a ``response``, and
-    the next run tries it again.
+    Each of ``tasks`` tasks asks a group of ``group_size`` prompts at once and stores the answers
+    on its own. So a stop loses only the groups in flight. A call that fails leaves its ``failure``
+    in place of a ``response``, and the next run tries it again.
     """
-    attempts = AppendTable(prompts.sparkSession, path, PLAN_ANSWERS.schema, key=["request_id"])
-    answered = attempts.read().where("response IS NOT NULL")
-    pending = materialize(
-        prompts.join(answered, "request_id", "left_anti")
-        .withColumn("lot", F.pmod(F.xxhash64("request_id"), F.lit(_LOTS)))
-        .sort("lot"),
-        "pending-prompts",
-    )
-    waves = math.ceil(pending.count() / wave_size)
-    for wave in range(waves):
-        lots = F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1)
-        attempts.append_unchecked(
-            pending.where(lots)
-            .select(*_PROMPT_COLUMNS)
-            .repartition(connections, "request_id")
-            .mapInPandas(partial(model_client.answer_batches, model), PLAN_ANSWERS.schema)
-        )
-    return final_attempts(attempts.read())
+    spark, run = prompts.sparkSession, uuid.uuid4().hex
+    answered = read_table_or_empty(spark, output_dir, PLAN_ANSWERS).where("response IS NOT NULL")
+    pending = materialize(prompts.join(answered, "request_id", "left_anti"), "pending-prompts")
+    shelves, folder = math.ceil(pending.count() / _SHELF_SIZE) or 1, fresh_folder(spark, "shelves")
+    place = F.row_number().over(Window.partitionBy("shelf").orderBy("request_id")) - 1
+    grouped = pending.withColumn("shelf", F.pmod(F.xxhash64("request_id"), F.lit(shelves)))
+    grouped = grouped.withColumn("group", F.floor(place / group_size))
+    grouped.write.parquet(folder, partitionBy="shelf")
+
+    def ask(shelf: DataFrame, group: int, name: str) -> None:
+        chosen = shelf.where(F.col("group") == group).select(*_PROMPT_COLUMNS).coalesce(1)
+        answers = chosen.mapInPandas(partial(answer_batches, model), PLAN_ANSWERS.schema)
+        answers.write.parquet(f"{output_dir}/{PLAN_ANSWERS.name}/calls={name}")
+
+    def calls() -> Iterator[Callable[[], None]]:
+        for number, size in grouped.groupBy("shelf").count().collect():
+            shelf = spark.read.parquet(f"{folder}/shelf={number}")
+            for group in range(math.ceil(size / group_size)):
+                yield partial(ask, shelf, group, f"{run}_{number}_{group}")
+
+    run_together(spark, calls(), at_once=tasks)
+    return final_attempts(read_table_or_empty(spark, output_dir, PLAN_ANSWERS))
 
 
 def generate_plans(
@@ -64,13 +68,14 @@ def generate_plans(
     *,
     model: HttpModel | LanguageModel,
     as_of: datetime = AS_OF,
-    connections: int = 8,
-    wave_size: int = 5000,
+    tasks: int | None = None,
+    group_size: int = 16,
 ) -> DataFrame:
     """Ask the model for every known user's requested plan and store its raw answers.
 
-    ``model`` is any picklable function from a prompt to an answer. With ``output_dir`` among their
-    data folders, validation and the audit log judge these answers.
+    ``model`` is any picklable, thread-safe function from a prompt to an answer. It gets up to
+    ``tasks * group_size`` calls at a time, by default with a task for each core of the cluster.
+    With ``output_dir`` among their data folders, validation and the audit log judge these answers.
     """
     output_dir = output_dir or fresh_folder(spark, "plans")
     requests = plan_requests(read_table(spark, data_dir, API_REQUESTS)).drop("response")
@@ -78,7 +83,7 @@ def generate_plans(
     return answer_prompts(
         prompts.select(*_PROMPT_COLUMNS),
         model,
-        f"{output_dir}/{PLAN_ANSWERS.name}",
-        connections=connections,
-        wave_size=wave_size,
+        output_dir,
+        tasks=tasks or spark.sparkContext.defaultParallelism,
+        group_size=group_size,
     )

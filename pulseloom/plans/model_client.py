@@ -6,6 +6,7 @@ import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -39,7 +40,7 @@ class HttpModel:
 
 
 def answer_batches(model: LanguageModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add ``response`` or else ``failure`` to each prompt.
+    """Add ``response`` or else ``failure`` to each prompt, asking a whole batch at once.
 
     A failed call must not fail the task, whose retry would ask all its other prompts again.
     """
@@ -51,5 +52,6 @@ def answer_batches(model: LanguageModel, batches: Iterator[pd.DataFrame]) -> Ite
             return None, repr(failure)
 
     for batch in batches:
-        outcomes = pd.DataFrame(map(ask, batch["prompt"]), batch.index, ["response", "failure"])
-        yield batch.join(outcomes)
+        with ThreadPoolExecutor(max(len(batch), 1)) as pool:
+            outcomes = list(pool.map(ask, batch["prompt"]))
+        yield batch.join(pd.DataFrame(outcomes, batch.index, ["response", "failure"]))

@@ -7,7 +7,15 @@ from pulseloom.operators.selection import first_per_key, latest_per_key
 from pulseloom.operators.skew import lookup_join
 from pulseloom.profiles.profile import current_profiles
 from pulseloom.sources.schemas import API_REQUESTS, USERS, Table
-from pulseloom.sources.tables import DataDir, find_table, read_table, spread_over_cores, write_table
+from pulseloom.sources.tables import (
+    DataDir,
+    find_table,
+    read_table,
+    read_table_or_empty,
+    spread_over_cores,
+    union_all,
+    write_table,
+)
 from pulseloom.workspace import cached, fresh_folder
 
 PLAN_ROUTES = WORKOUT, NUTRITION = "workout", "nutrition"
@@ -38,16 +46,23 @@ def final_attempts(attempts: DataFrame) -> DataFrame:
     return latest_per_key(attempts, ["request_id"], ["response", "failure"])
 
 
+def _read_plan_requests(spark: SparkSession, data_dir: DataDir, *routes: str) -> DataFrame:
+    if not find_table(spark, data_dir, PLAN_ANSWERS):
+        return plan_requests(read_table(spark, data_dir, API_REQUESTS), *routes)
+    logged = read_table_or_empty(spark, data_dir, API_REQUESTS).withColumn("origin", F.lit(0))
+    generated = read_table(spark, data_dir, PLAN_ANSWERS).withColumn("origin", F.lit(1))
+    both = plan_requests(union_all([logged, generated.drop("prompt", "failure")]), *routes)
+    ranked = both.withColumn("origin", F.when(F.isnotnull("response"), F.col("origin")))
+    return latest_per_key(ranked, ["request_id"], ["origin", "response"]).drop("origin")
+
+
 def read_responses(spark: SparkSession, data_dir: DataDir, *routes: str) -> DataFrame:
-    """The plan requests with the model's ``response``, if there was one.
+    """All plan requests with the model's ``response``, if there was one, spread out for parsing.
 
-    Answers that ``generate_plans`` wrote to a data folder take the place of the service's own.
+    Where ``generate_plans`` wrote an answer to a data folder, it stands in for the service's own.
     """
-    if find_table(spark, data_dir, PLAN_ANSWERS):
-        requests = final_attempts(read_table(spark, data_dir, PLAN_ANSWERS)).drop("prompt")
-    else:
-        requests = spread_over_cores(read_table(spark, data_dir, API_REQUESTS))
-    return plan_requests(requests, *routes)
+    requests = _read_plan_requests(spark, data_dir, *routes)
+    return requests if find_table(spark, data_dir, PLAN_ANSWERS) else spread_over_cores(requests)
 
 
 def read_answers(spark: SparkSession, data_dir: DataDir, *routes: str) -> DataFrame:
@@ -75,18 +90,13 @@ def list_recent_plans(answers: DataFrame, length: int = HISTORY_LENGTH) -> DataF
     The overall list is drawn from the lists by type, so the full history is ranked only once.
     """
     newest_first = [F.desc("plan_ts"), F.desc("request_id")]
-    plans = answers.selectExpr(
-        "user_id", "request_id", "route AS plan_type", "received_ts AS plan_ts", "response"
-    )
+    plans = answers.withColumnsRenamed({"route": "plan_type", "received_ts": "plan_ts"})
     by_type = first_per_key(plans, ["user_id", "plan_type"], newest_first, length, "in_type")
     ranked = first_per_key(by_type, ["user_id"], newest_first, length * len(PLAN_ROUTES), "overall")
     return ranked.selectExpr(
         "user_id",
         "stack(2, 'all', overall, plan_type, in_type) AS (type_filter, recency)",
-        "request_id",
-        "plan_type",
-        "plan_ts",
-        "response",
+        *(name for name in plans.columns if name != "user_id"),
     ).where(F.col("recency") <= length)
 
 
@@ -106,4 +116,5 @@ def plan_history(
     spark: SparkSession, data_dir: DataDir, *, length: int = HISTORY_LENGTH
 ) -> DataFrame:
     """Each user's ten newest plans, overall and by plan type."""
-    return list_recent_plans(read_answers(spark, data_dir), length)
+    answers = _read_plan_requests(spark, data_dir).where("response IS NOT NULL")
+    return list_recent_plans(answers, length)

@@ -19,7 +19,7 @@ from pulseloom.plans.prompts import (
     nutrition_prompts,
     workout_prompts,
 )
-from pulseloom.plans.recovery import recover_json
+from pulseloom.plans.recovery import extract_plan_json, recover_json
 from pulseloom.plans.validation import judge_answers
 from pulseloom.plans.workouts import (
     compare_with_training,
@@ -27,7 +27,6 @@ from pulseloom.plans.workouts import (
     frequent_exercises_approx,
 )
 from pulseloom.sources.schemas import API_REQUESTS, FITNESS_EVENTS, USERS
-from pulseloom.sources.sinks import AppendTable
 from pulseloom.sources.tables import read_output
 from tests.support import by_key, expected, failing_once, frame, records, utc, values
 
@@ -179,11 +178,9 @@ def test_generation_resumes_without_asking_twice_and_retries_failures(spark, tin
 
     def generate():
         output = str(tmp_path / "out")
-        return records(generate_plans(spark, tiny_dir, output, model=model, wave_size=20))
+        return records(generate_plans(spark, tiny_dir, output, model=model, group_size=20))
 
     outage.write_text("on")
-    with failing_once(AppendTable, "append_unchecked", at_call=2):
-        generate()
     for row in generate():
         assert (row["route"] == "nutrition") == ("is down" in (row["failure"] or ""))
 
@@ -194,7 +191,42 @@ def test_generation_resumes_without_asking_twice_and_retries_failures(spark, tin
     assert len(finished) == len(list(calls.iterdir())) == requests
 
     log = plan_audit_log(spark, [tiny_dir, str(tmp_path / "out")])
-    assert values(log, "response", order="response") == sorted(r["response"] for r in finished)
+    known = expected(tiny_dir, "plan_audit_log") + finished
+    logged = dict(values(log, "request_id", "response", order="request_id"))
+    assert logged == {row["request_id"]: row["response"] for row in known}
+
+
+def test_a_stop_repeats_only_the_calls_in_flight_and_hides_no_answer(spark, tiny_dir, tmp_path):
+    calls, output = tmp_path / "calls", str(tmp_path / "out")
+    calls.mkdir()
+
+    def generate(stop_at):
+        def model(prompt):
+            if len(list(calls.iterdir())) >= stop_at:
+                raise SystemExit("stopped")
+            (calls / uuid.uuid4().hex).touch()
+            return "[]"
+
+        return generate_plans(spark, tiny_dir, output, model=model, tasks=2, group_size=3)
+
+    with pytest.raises(Exception, match="stopped"):
+        generate(stop_at=30)
+    before = by_key(expected(tiny_dir, "extract_plan_json"), "request_id")
+    after = by_key(extract_plan_json(spark, [tiny_dir, output]), "request_id")
+    assert before.keys() <= after.keys()
+    assert len(list(calls.iterdir())) >= 30
+    requests = generate(stop_at=1000).count()
+    assert requests <= len(list(calls.iterdir())) <= requests + 2 * 3
+
+
+def test_repeated_members_and_tiny_fractions_are_seen(spark):
+    odd = ['"sets": 3, "reps": {"a": 1, "a": 2}', '"sets": 3.00000000000000000001', '"sets": 3.00']
+    judged = judge_answers(answers(spark, [plan().replace('"sets": 3', text) for text in odd]))
+    assert values(judged, "error", order="request_id") == ["validation", "validation", None]
+
+    meal = '{"day1": {"lunch": [{"calories": 5, "fat": 1, "fat": 2}]}}'
+    days = total_meal_days(answers(spark, [meal], "nutrition"), frame(spark, USERS))
+    assert values(days, "item_count", "calories", "fat", order="plan_day")[0] == (1, 5.0, 2.0)
 
 
 def test_the_http_model_posts_the_prompt_and_retries(monkeypatch):
