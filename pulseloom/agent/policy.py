@@ -35,6 +35,7 @@ from pulseloom.workspace import fresh_folder, materialize
 # from bending a least-squares fit.
 IMITATION_CLIP = 2.0
 IMITATION_PENALTY = 0.001
+IMITATED_POLICY = "imitated_policy"
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,12 @@ def imitate(logged: DataFrame, window: int) -> Policy:
     return policy
 
 
+def imitate_until(cutoff: datetime, features: DataFrame, updates: DataFrame, window: int) -> Policy:
+    """Imitate the logged ``updates`` of the steps timed before ``cutoff``."""
+    logged = score_actions(features.where(F.col("event_ts") < instant(cutoff)), updates)
+    return imitate(logged.select(*FEATURES, *ACTION), window)
+
+
 def roll_out(policy: Policy, features: DataFrame, start: datetime) -> DataFrame:
     """The policy's actions and rewards at the steps timed from ``start`` on."""
     return (
@@ -129,9 +136,8 @@ def policy_rollout(
     features = read_features(spark, data_dir, horizon)
     if policy_path is None:
         features = materialize(features, "features")
-        earlier = features.where(F.col("event_ts") < instant(cutoff))
-        logged = score_actions(earlier, read_table(spark, data_dir, PLAN_UPDATES))
-        policy_path = f"{output_dir}/imitated_policy"
-        imitate(logged.select(*FEATURES, *ACTION), horizon.window).save(spark, policy_path)
+        policy_path = f"{output_dir}/{IMITATED_POLICY}"
+        updates = read_table(spark, data_dir, PLAN_UPDATES)
+        imitate_until(cutoff, features, updates, horizon.window).save(spark, policy_path)
     rollout = roll_out(Policy.load(spark, policy_path), features, cutoff)
     return write_table(rollout, output_dir, "proposed_plan_updates").drop("seq")

@@ -5,5 +5,8 @@ from datetime import UTC, datetime
 # The moment that ages, "recent" ranges and streaks are measured from.
 AS_OF = datetime(2026, 2, 28, tzinfo=UTC)
 
+# The same for the daily run, which first ingests the days that are still on the wire.
+DAILY_RUN_AS_OF = datetime(2026, 3, 5, tzinfo=UTC)
+
 # Models learn from rows before this moment and are judged on the rows from it on.
 TRAINING_CUTOFF = datetime(2026, 2, 14, tzinfo=UTC)

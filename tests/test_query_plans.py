@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from pulseloom.defaults import AS_OF
+from pulseloom.ingest.consolidate import consolidate_table
 from pulseloom.jobs import all_jobs
-from tests.support import plan_text
+from pulseloom.profiles.context import recent_activity, summarize_recent_activity
+from pulseloom.sources.schemas import FITNESS_EVENTS
+from pulseloom.sources.tables import read_table
+from tests.support import assert_same_rows, plan_text
 
 MOST_SHUFFLES = {
     "extract_plan_json": 0,
@@ -47,6 +52,27 @@ def test_recent_activity_filters_by_time_in_the_scan(plan_of):
     assert "GreaterThanOrEqual(event_ts" in plan_of("recent_activity")
 
 
+def test_recent_activity_prunes_date_partitions(spark, plan_of, tiny_dir, tmp_path):
+    consolidate_table(read_table(spark, tiny_dir, FITNESS_EVENTS), FITNESS_EVENTS, str(tmp_path))
+    pruned = recent_activity(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*event_date", plan_text(pruned))
+    events = read_table(spark, str(tmp_path), FITNESS_EVENTS)
+    assert_same_rows(pruned, summarize_recent_activity(events, AS_OF))
+
+
+def test_a_sliced_timeline_scans_its_source_once_in_the_final_plan(plan_of, slice_rows):
+    slice_rows(40)
+    plan = plan_of("workout_sessions")
+    assert "_slice" in plan
+    assert plan.count("fitness_events.parquet") == 1
+    # One shuffle for the windows, and one that merges the parts of sessions.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_history_is_not_spread_for_a_parse_that_it_does_not_do(plan_of):
+    assert "RoundRobin" not in plan_of("plan_history")
+
+
 @pytest.mark.parametrize("job", ["plan_history", "daily_cap", "workout_metrics"])
 def test_limits_per_key_are_applied_before_the_shuffle(plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job))

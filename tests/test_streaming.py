@@ -5,10 +5,13 @@ import time
 
 import pytest
 
+from pulseloom.agent.features import FEATURES
+from pulseloom.agent.policy import policy_rollout
 from pulseloom.jobs import all_jobs
-from pulseloom.sources.schemas import FACTS, FITNESS_EVENTS, USERS, WIRE_ENTRIES
+from pulseloom.sources.schemas import FACTS, FITNESS_EVENTS, PLAN_UPDATES, USERS, WIRE_ENTRIES
 from pulseloom.sources.sinks import AppendTable, KeyedTable
 from pulseloom.streaming.caps import applications, assign_slots
+from pulseloom.streaming.plan_updates import plan_updates_stream
 from pulseloom.streaming.progress import weekly_progress_stream
 from pulseloom.streaming.runner import Pace
 from tests.support import (
@@ -29,9 +32,10 @@ LIVE_VIEWS = {
     "heart_rate_alert_stream": ("heart_rate_alerts", False, (AppendTable, "append")),
     "latest_signals_stream": ("signal_register", False, (KeyedTable, "upsert")),
     "weekly_progress_stream": ("weekly_progress", False, (KeyedTable, "_write")),
-    "feedback_workout_stream": ("feedback_matches", False, (AppendTable, "append")),
+    "feedback_workout_stream": ("feedback_matches", False, (AppendTable, "append_unchecked")),
     "wire_profile_stream": ("wire_profile", False, (KeyedTable, "replace")),
 }
+ENTRIES_PER_BATCH = {"daily_cap_stream": 2000, "rolling_vitals_stream": 5000}
 
 
 @pytest.mark.parametrize("job", LIVE_VIEWS)
@@ -51,8 +55,8 @@ def test_batches_crashes_and_restarts_change_no_result(spark, small_dir, tmp_pat
             deliver(data, table, rows.take(positions))
 
     def run():
-        file_by_file = Pace(files_per_batch=1)
-        return all_jobs()[job](spark, str(data), str(tmp_path / "out"), pace=file_by_file)
+        pace = Pace(files_per_batch=1, entries_per_batch=ENTRIES_PER_BATCH.get(job))
+        return all_jobs()[job](spark, str(data), str(tmp_path / "out"), pace=pace)
 
     deliver_third(0)
     deliver_third(1)
@@ -63,6 +67,30 @@ def test_batches_crashes_and_restarts_change_no_result(spark, small_dir, tmp_pat
     assert_same_rows(run(), expected(small_dir, spec))
 
 
+def test_live_plan_updates_equal_the_rollout_across_crash_and_restart(spark, tiny_dir, tmp_path):
+    def run():
+        output, pace = str(tmp_path / "out"), Pace(entries_per_batch=500)
+        return plan_updates_stream(spark, str(data), output, policy_path=path, pace=pace)
+
+    data, path = tmp_path / "in", str(tmp_path / "imitated_policy")
+    rollout = policy_rollout(spark, tiny_dir, str(tmp_path)).drop("cumulative_reward")
+    for table in (*FACTS[1:], PLAN_UPDATES):
+        deliver(data, table, stored_rows(tiny_dir, table))
+    events = stored_rows(tiny_dir, FITNESS_EVENTS).sort_by("seq")
+    deliver(data, FITNESS_EVENTS, events[1:700:2])
+    deliver(data, FITNESS_EVENTS, events[:700:2])
+    with failing_once(KeyedTable, "upsert", at_call=2):
+        run()
+    deliver(data, FITNESS_EVENTS, events.take([*range(0, 700, 7), *range(700, len(events))]))
+    updates = run()
+
+    columns = ["user_id", "step", "seq", "episode", *FEATURES]
+    steps = [{name: row[name] for name in columns} for row in expected(tiny_dir, "agent_features")]
+    assert_same_rows(updates.select(columns), steps)
+    rolled_out = updates.join(rollout, ["user_id", "step"], "left_semi")
+    assert_same_rows(rolled_out.select(rollout.columns), rollout)
+
+
 def test_a_half_written_batch_gets_exactly_its_remaining_slots(spark):
     meals = [{"user_id": "u", "log_ts": utc("2026-01-05")}] * 5
     applicants = applications(facts(spark, nutrition_logs=meals))
