@@ -28,7 +28,7 @@ _NUMBERS_PER_BATCH = 500_000
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """``recall`` is the chance of finding a pair right at ``min_cosine``, which must be positive."""
+    """``recall`` is the chance of finding a pair right at ``min_cosine``, a positive number."""
 
     min_cosine: float = 0.95
     recall: float = 0.999
@@ -121,7 +121,8 @@ def link_embeddings(
     lengths. Repeated rows link with each other. A row without an id links too, but is never kept.
     Other columns pass through unless they have the names of the added ones.
     """
-    usable = embeddings.select(_vector_key().alias("key"), "vec_id", "embedding").dropna(subset="key")
+    keyed = embeddings.select(_vector_key().alias("key"), "vec_id", "embedding")
+    usable = keyed.where("key IS NOT NULL")
     distinct = usable.groupBy("key").agg(
         F.count("*").alias("weight"),
         F.min("vec_id").cast("long").alias("label"),

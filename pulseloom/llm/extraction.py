@@ -59,10 +59,12 @@ def train_labeller(sample: Sequence[str], settings: LabellerSettings) -> Weights
     )
 
 
-def fit_block_labeller(pages: DataFrame, settings: LabellerSettings = LabellerSettings()) -> Weights:
+def fit_block_labeller(
+    pages: DataFrame, settings: LabellerSettings = LabellerSettings()
+) -> Weights:
     """Train on a sample of ``pages`` that their content picks, so reruns agree. It may be empty."""
     eligible = pages.where(F.octet_length("html") <= settings.sample_page_bytes)
-    drawn = eligible.select(F.make_valid_utf8("html").alias("html"), F.xxhash64("html").alias("lot"))
+    drawn = eligible.selectExpr("make_valid_utf8(html) AS html", "xxhash64(html) AS lot")
     # Thinning first spares every task from sending its own top of the list to a single one.
     one_in = max(pages.count() // (4 * settings.sample_pages), 1)
     sample = drawn.where(F.col("lot") % one_in == 0).distinct().orderBy("lot")

@@ -36,8 +36,8 @@ def _classes(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class Probe:
     """One pack's fingerprints. A *hit* occurs twice in all packs, and at least once ``indexed``.
 
-    Of ``hashes``, the bucket and 30 bits are compared, so a few hits are false. ``checks`` is empty,
-    or holds 64 more bits for each, which makes a false hit less likely than 1 in 10^21.
+    Of ``hashes``, the bucket and 30 bits are compared, so a few hits are false. ``checks`` is
+    empty, or holds 64 more bits for each, which makes a false hit less likely than 1 in 10^21.
     """
 
     hashes: np.ndarray

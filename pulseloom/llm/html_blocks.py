@@ -76,7 +76,7 @@ class Page:
         self.elements = [Element("html")]
         self._open, self._open_tags = [_Open("", self.elements[0])], Counter()
         self._parts, self._link_characters, self._after_break = [], 0, False
-        pieces = _MARKUP.split(markup.removeprefix("﻿"))
+        pieces = _MARKUP.split(markup.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         self._add_text(pieces[0])
         for is_end, tag, attributes, text in zip(*(pieces[n::5] for n in range(2, 6)), strict=True):
             if is_end:
@@ -135,7 +135,7 @@ class Page:
         inside = self._open[-1]
         if not inside.is_hidden:
             if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self._parts.append(text)
             self._link_characters += len(text.strip()) * inside.is_link
             self._after_break &= text.isspace()

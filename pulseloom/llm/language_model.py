@@ -172,7 +172,9 @@ def _smoothed_counts(training: DataFrame, settings: LanguageSettings) -> np.ndar
     return counts
 
 
-def _train_task(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train_task(
+    model: LanguageModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Continue training on one partition, and report every weight with the steps taken."""
     settings, weights = model.settings, {name: w.copy() for name, w in model.weights.items()}
     network, optimiser, steps = CausalAttention(weights), Adam(weights), 0
@@ -219,7 +221,9 @@ def train_language_model(encoded: DataFrame, settings: LanguageSettings) -> Lang
     return model
 
 
-def _score_task(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_task(
+    model: LanguageModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "ids"):
         yield pa.record_batch({"key": batch["key"], "score": model.score(batch["ids"])})
 

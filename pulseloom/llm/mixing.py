@@ -24,7 +24,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``volume`` times the corpus's words, and no source over ``max_epochs`` times."""
+    """The mix has ``volume`` times the corpus's words, and no source over ``max_epochs`` times."""
 
     volume: float = 1.5
     max_epochs: int = 2
@@ -120,5 +120,5 @@ def mix_sources(
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     taken = plan_mix(docs, weighting, settings).where("copies > 0").select("key", "copies")
     taken = materialize(taken.distinct().toDF(key, copies), "copies")
-    repeated = docs.join(taken, _unit_key() == F.col(key))
+    repeated = docs.withColumn(key, _unit_key()).join(taken, key)
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)

@@ -46,7 +46,8 @@ class PageComposer:
             column = [self._marked("column", *self._some("menu"), *column)]
         middle = draw.sample([_joined(*column), _joined(*self._some("sidebar", "sidebar"))], 2)
         if draw.random() < 0.1:
-            middle = [_joined(_joined(*(_joined(m, tag="td") for m in middle), tag="tr"), tag="table")]
+            cells = (_joined(part, tag="td") for part in middle)
+            middle = [_joined(_joined(*cells, tag="tr"), tag="table")]
         body = _joined(
             *self._some("notice", "header", "menu", "menu", "advert"),
             _joined(*middle, tag=draw.choice([None, "div"])),
@@ -78,7 +79,8 @@ class PageComposer:
         if kind == "menu":
             return self._furniture("menu")
         if kind in ("ul", "ol", "tr"):
-            cells = (self._block("td" if kind == "tr" else "li", 10, is_main=True) for _ in range(3))
+            item = "td" if kind == "tr" else "li"
+            cells = (self._block(item, 10, is_main=True) for _ in range(3))
             return _joined(_joined(*cells, tag=kind), tag="table" if kind == "tr" else None)
         return self._block(kind, 8 if kind[0] == "h" else 40, is_main=True)
 
@@ -97,7 +99,8 @@ class PageComposer:
         elif part == "header":
             content = [self._link(draw.choice(["h1", "div"])), self._block("p", 8)]
         elif part == "sidebar":
-            content = [heading, *draw.sample([_joined(*links, tag="ul"), remark], draw.randint(1, 2))]
+            boxes = [_joined(*links, tag="ul"), remark]
+            content = [heading, *draw.sample(boxes, draw.randint(1, 2))]
         elif part == "comments":
             content = [heading, *(self._comment() for _ in range(draw.randint(1, 4)))]
         else:
@@ -116,7 +119,9 @@ class PageComposer:
     def _link(self, tag: str) -> Fragment:
         return _joined((f'<a href="/">{self._text(4)}</a>', [False]), tag=tag)
 
-    def _block(self, tag: str, most_words: int, wording: str = "", is_main: bool = False) -> Fragment:
+    def _block(
+        self, tag: str, most_words: int, wording: str = "", is_main: bool = False
+    ) -> Fragment:
         text = self._text(most_words)
         if self._random.random() < 0.5:
             text = f"{wording} {text}"

@@ -27,7 +27,7 @@ class Forest:
     def sized(
         cls, vectors: int, leaf_size: int, cosine: float, recall: float, spill: float, seed: int
     ) -> "Forest":
-        """Deep enough for ``leaf_size``, with enough trees to find ``recall`` of pairs at ``cosine``.
+        """Deep enough for ``leaf_size``, and wide enough for ``recall`` of pairs at ``cosine``.
 
         Closer pairs are found more often still.
         """

@@ -45,9 +45,7 @@ Rule = tuple[Condition, ...]
 
 def holds(rule: Rule, features: Features | Column) -> np.ndarray | Column:
     """Where all conditions are met, in arrays by name or in a struct column."""
-    return reduce(
-        operator.and_, ((features[c.feature] > c.threshold) == c.is_above for c in rule)
-    )
+    return reduce(operator.and_, ((features[c.feature] > c.threshold) == c.is_above for c in rule))
 
 
 @dataclass(frozen=True)
@@ -101,8 +99,9 @@ def _boosted_rules(
         nodes = [((), np.flatnonzero(random.random(len(labels)) < settings.row_share))]
         while nodes:
             path, rows = nodes.pop()
+            pulls = residual[rows], curvature[rows]
             splits = [
-                (*_best_split(features[name][rows], residual[rows], curvature[rows], settings), name)
+                (*_best_split(features[name][rows], *pulls, settings), name)
                 for name in (names if len(path) < settings.depth else ())
             ]
             gain, threshold, name = max(splits, default=(0.0, 0.0, ""))

@@ -54,7 +54,7 @@ def simhashes(texts: pa.Array, shingle_words: int) -> list[pa.Array]:
     shingles = pa.concat_arrays([pc.binary_join_element_wise(*members, " "), whole_texts])
     owner = np.concatenate([owners(np.maximum(words.counts - shingle_words + 1, 0)), short])
 
-    # Counting byte values, and the bits of each value only afterwards, takes an eighth of the steps.
+    # Counting byte values, and their bits only afterwards, takes an eighth of the steps.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
     votes = [
         np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
@@ -114,7 +114,7 @@ def _probe_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def link_fingerprints(nodes: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """Links ``a - b`` that connect the distinct fingerprints in ``node`` as all near pairs would."""
+    """Links ``a - b`` that connect the distinct fingerprints in ``node`` as all near pairs do."""
     build = F.arrow_udf(_build_trees, "array<int>")
     trees = materialize(_shards(nodes, settings).withColumn("parents", build("nodes")), "bk-trees")
     probes = trees.selectExpr("cell", "shard AS own_shard", "nodes AS probes")

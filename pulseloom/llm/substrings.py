@@ -36,7 +36,9 @@ from pulseloom.llm.fingerprint_exchange import REQUESTS, Probe, answer
 from pulseloom.llm.frames import limit_arrow_batches
 from pulseloom.workspace import materialize
 
-_ADDED = "n_words long, n_removed long, repeats array<struct<start:long,end:long>>, kept_text string"
+_ADDED = (
+    "n_words long, n_removed long, repeats array<struct<start:long,end:long>>, kept_text string"
+)
 # Odd multipliers of two independent polynomial hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
@@ -56,7 +58,7 @@ class RepeatSettings:
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a run of ``length`` from one of the ``starts``."""
-    opened, closed = (np.bincount(at.clip(0), minlength=size + 1) for at in (starts, starts + length))
+    opened, closed = (np.bincount(at.clip(0), minlength=size) for at in (starts, starts + length))
     return np.cumsum(opened[:size] - closed[:size]) > 0
 
 
@@ -117,7 +119,8 @@ class _Pack:
         base, size = _BASES[which], len(self._coded)
         words = hash_strings(self._coded.dictionary, which)[self._coded.indices.to_numpy()]
         sums = np.cumulative_sum(words * _powers(base, size), include_initial=True)
-        hashes = (sums[starts + length] - sums[starts]) * _powers(pow(base, -1, 1 << 64), size)[starts]
+        shift_back = _powers(pow(base, -1, 1 << 64), size)[starts]
+        hashes = (sums[starts + length] - sums[starts]) * shift_back
         return hashes ^ hashes >> 32
 
 

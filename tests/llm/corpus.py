@@ -3,14 +3,11 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.llm.tables import DOCUMENTS
-from pulseloom.sql_specs import sql_spec
 from tests.support import Record, frame, records
 
 # Names that the operators use for their own columns.
@@ -75,10 +72,3 @@ def groups_of(size: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
             for node in merged:
                 groups[node] = merged
     return groups
-
-
-def stated_rows(data_dir: str, spec: str) -> list[Record]:
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
-        return connection.sql(sql_spec(spec)).to_arrow_table().to_pylist()

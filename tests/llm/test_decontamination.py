@@ -18,11 +18,10 @@ from tests.llm.corpus import (
     numbered,
     odd_documents,
     prose,
-    stated_rows,
     tally,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, records, values
+from tests.support import assert_same_rows, expected, frame, records, values
 
 ITEMS = [
     {"item_id": 2, "text": prose(1, 30)},
@@ -95,5 +94,5 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_the_job_matches_its_statement(spark, small_dir):
-    wanted = stated_rows(small_dir, "benchmark_overlap")
+    wanted = expected(small_dir, "benchmark_overlap")
     assert_same_rows(jobs.benchmark_overlap(spark, small_dir), wanted)

@@ -7,14 +7,16 @@ from pulseloom.llm import jobs
 from pulseloom.llm.embedding_dedup import EmbeddingSettings, link_embeddings
 from pulseloom.llm.projection_forest import Forest
 from pulseloom.llm.tables import EMBEDDINGS
-from tests.llm.corpus import (
-    assert_own_columns_survive,
-    groups_of,
-    stated_rows,
-    tally,
-    with_clashing_columns,
+from tests.llm.corpus import assert_own_columns_survive, groups_of, tally, with_clashing_columns
+from tests.support import (
+    arrow_rows,
+    assert_same_rows,
+    expected,
+    frame,
+    records,
+    stored_rows,
+    values,
 )
-from tests.support import arrow_rows, assert_same_rows, frame, records, stored_rows, values
 
 
 def units(vectors):
@@ -78,6 +80,6 @@ def test_the_job_matches_its_statement(spark, small_dir, tmp_path):
     near = at_cosine(units(vectors[:50].repeat(3, axis=0)), 0.97, np.random.default_rng(2))
     rows = [{"embedding": vector} for vector in [*vectors.tolist(), *near.tolist(), None]]
     pq.write_table(arrow_rows(EMBEDDINGS, rows), tmp_path / "embeddings.parquet")
-    wanted = stated_rows(str(tmp_path), "near_duplicate_vectors")
+    wanted = expected(str(tmp_path), "near_duplicate_vectors")
     assert any(row["n_links"] for row in wanted)
     assert_same_rows(jobs.near_duplicate_vectors(spark, str(tmp_path)), wanted)

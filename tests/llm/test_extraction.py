@@ -66,7 +66,7 @@ def extracted(labeller, *pages):
         ('<p title="a>b">1 < 2 <img src=x alt=it\'s> ok</span></div>', ["1 < 2 ok"]),
         ('<p hidden>a</p><div style="display: none"><p>b</div><svg/><button>c</button>d', ["d"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
-        ("a &#" + "9" * 5000 + "; <p", ["a �"]),
+        ("a &#" + "9" * 5000 + "; <p", ["a \N{REPLACEMENT CHARACTER}"]),
     ],
     ids=["spaces", "references", "scripts", "attributes", "hidden", "implied ends", "cut off"],
 )

@@ -2,7 +2,6 @@ import math
 import random
 import zlib
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +70,12 @@ def test_scores_are_the_chain_rule_over_a_proper_distribution():
     counts[[*range(40), BOUNDARY]] = 1000 / np.arange(1, 42)
     model = LanguageModel.from_counts(counts, LanguageSettings(window=6, overlap=2, classes=5))
     vocabulary, ids = np.flatnonzero(counts), [BOUNDARY, *range(3, 20), BOUNDARY]
-    total = 0.0
+    network, total = CausalAttention(model.weights), 0.0
     for position in range(len(ids) - 1):
         start = max(position - 2, 0) // 4 * 4
         context = (ids[start : position + 1] + [0] * 6)[:6]
         inputs, targets = np.broadcast_arrays(model.rows[context], model.classes[vocabulary, None])
-        logs = CausalAttention(model.weights).log_probabilities(inputs, targets)[:, position - start]
+        logs = network.log_probabilities(inputs, targets)[:, position - start]
         following = dict(zip(vocabulary, np.exp(logs + model.log_shares[vocabulary]), strict=True))
         assert sum(following.values()) == pytest.approx(1, abs=1e-5)
         total += math.log10(following[ids[position + 1]])
@@ -89,7 +88,7 @@ def test_training_learns_the_order_of_words(spark):
     texts = [" ".join(draw.choices(phrases, k=100)) for _ in range(1500)]
     shuffled = " ".join(draw.sample(texts[0].split(), 300))
     docs = documents(spark, numbered([shuffled, *texts]), partitions=2)
-    scored = score_language(docs, F.col("doc_id") > 1, replace(LanguageSettings(), rate=0.1))
+    scored = score_language(docs, F.col("doc_id") > 1, LanguageSettings(rate=0.1))
     (base, score), (own_base, own_score) = values(
         scored.where("doc_id <= 1"), "base_score", "score", order="doc_id"
     )

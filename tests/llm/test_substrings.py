@@ -10,12 +10,11 @@ from tests.llm.corpus import (
     numbered,
     odd_documents,
     prose,
-    stated_rows,
     tally,
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, records, values
+from tests.support import assert_same_rows, expected, records, values
 
 
 def assert_equals_brute_force(rows, window):
@@ -70,5 +69,5 @@ def test_a_table_without_any_word(spark):
 
 
 def test_the_job_matches_its_statement(spark, tiny_dir):
-    wanted = stated_rows(tiny_dir, "repeated_passages")
+    wanted = expected(tiny_dir, "repeated_passages")
     assert_same_rows(jobs.repeated_passages(spark, tiny_dir), wanted)
