@@ -83,7 +83,7 @@ class Words:
         parts, codes = split(coded.dictionary), coded.indices.to_numpy()
         chosen = ranges(offsets_of(parts.counts)[codes], parts.counts[codes])
         counts = np.diff(offsets_of(parts.counts[codes])[offsets_of(self.counts)])
-        return Words(parts.values.dictionary_encode().take(chosen), counts)
+        return Words(parts.values.take(chosen), counts)
 
     def frequencies(self) -> list[pa.ListArray]:
         """For each text, the list of its distinct words and the list of their counts."""

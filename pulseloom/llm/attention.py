@@ -61,9 +61,8 @@ def initial_weights(embeddings: int, width: int, window: int, classes: int, seed
         "embedding": random.normal(0, 0.3, (embeddings, width)),
         "query_key": random.normal(0, 0.1, (width, width)),
         "distance_bias": np.zeros(window),
-        "own_output": random.normal(0, 0.1, (classes, width)),
-        "attended_output": random.normal(0, 0.1, (classes, width)),
-        "class_bias": np.zeros((classes, 1)),
+        # By class: weights of the own embedding, of the attended one, and last a bias.
+        "output": np.pad(random.normal(0, 0.1, (classes, 2 * width)), [(0, 0), (0, 1)]),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
@@ -87,18 +86,19 @@ class CausalAttention:
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
         """Gradients of the mean negative log probability of the counted targets."""
         weights = self.weights
-        embedded, queries, attention, attended, d_logits = self._forward(inputs)
+        embedded, queries, attention, state, d_logits = self._forward(inputs)
         share = counted.ravel() / np.float32(np.count_nonzero(counted))
         d_logits *= share / d_logits.sum(axis=0)
         d_logits.ravel()[_cells(targets)] -= share
 
-        d_attended = (d_logits.T @ weights["attended_output"]).reshape(embedded.shape)
+        width, d_state = embedded.shape[-1], d_logits.T @ weights["output"][:, :-1]
+        d_attended = d_state[:, width:].reshape(embedded.shape)
         d_scores = d_attended @ embedded.mT
         d_scores -= self._row_sums(d_scores * attention)
         d_scores *= attention
         d_queries = _rows(d_scores @ embedded)
         d_embedded = _rows(attention.mT @ d_attended + d_scores.mT @ queries)
-        d_embedded += d_logits.T @ weights["own_output"] + d_queries @ weights["query_key"].T
+        d_embedded += d_state[:, :width] + d_queries @ weights["query_key"].T
 
         used, table_rows = inputs.ravel().astype(np.intp), len(weights["embedding"])
         by_column = [np.bincount(used, column, table_rows) for column in d_embedded.T]
@@ -107,9 +107,7 @@ class CausalAttention:
             "embedding": np.stack(by_column, axis=1, dtype=np.float32),
             "query_key": _rows(embedded).T @ d_queries,
             "distance_bias": by_distance.astype(np.float32),
-            "own_output": d_logits @ _rows(embedded),
-            "attended_output": d_logits @ _rows(attended),
-            "class_bias": d_logits.sum(axis=1, keepdims=True),
+            "output": d_logits @ state,
         }
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -120,11 +118,12 @@ class CausalAttention:
         attention = _exponentiate(queries @ embedded.mT)
         attention *= np.exp(weights["distance_bias"])[self._distance] * self._visible
         attention /= self._row_sums(attention)
-        attended = attention @ embedded
-        logits = weights["own_output"] @ _rows(embedded).T
-        logits += weights["attended_output"] @ _rows(attended).T
-        logits += weights["class_bias"]
-        return embedded, queries, attention, attended, _exponentiate(logits)
+        width = embedded.shape[-1]
+        state = np.pad(weights["embedding"], [(0, 0), (0, width + 1)], constant_values=1)
+        state = state.take(inputs, axis=0)
+        np.matmul(attention, embedded, out=state[..., width:-1])
+        odds = _exponentiate(weights["output"] @ _rows(state).T)
+        return embedded, queries, attention, _rows(state), odds
 
     def _row_sums(self, values: np.ndarray) -> np.ndarray:
         """Each row's sum in all its cells. On rows this short, a product beats ``sum`` by far."""

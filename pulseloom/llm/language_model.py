@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.adam import Adam, Weights
-from pulseloom.llm.arrays import bounded_batches
+from pulseloom.llm.arrays import Words, bounded_batches
 from pulseloom.llm.attention import CausalAttention, Windows, initial_weights
 from pulseloom.llm.columns import document_key
 from pulseloom.llm.frames import text_function, with_looked_up
@@ -63,20 +63,30 @@ class LanguageSettings:
 
 
 class SubwordEncoder:
-    """Turns texts into byte-level BPE ids between two boundaries, with A to Z lower-cased."""
+    """Turns texts into the byte-level BPE ids of their words, between two boundaries.
+
+    A to Z are lower-cased. A batch's distinct words are encoded in one call, each on its own line.
+    """
 
     def __init__(self, rank_file: str):
         entries = map(str.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._line_end = ranks[b"\n"]
         self._encoding = tiktoken.Encoding(
             "subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
         )
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        boundary = np.array(BOUNDARY, _ID).tobytes()
-        encode = partial(self._encoding.encode_to_numpy, disallowed_special=())
-        ids = (encode(text).astype(_ID).tobytes() for text in pc.ascii_lower(texts).to_pylist())
-        return [pa.array((boundary + inner + boundary for inner in ids), pa.binary())]
+        subwords = Words.of(pc.ascii_lower(texts)).expanded(self._encode_words)
+        ids, boundary = subwords.values.to_numpy(), np.array(BOUNDARY, _ID).tobytes()
+        by_text = np.split(ids, np.cumsum(subwords.counts)[:-1])
+        return [pa.array((boundary + own.tobytes() + boundary for own in by_text), pa.binary())]
+
+    def _encode_words(self, words: pa.Array) -> Words:
+        lines = "".join(pc.binary_join_element_wise(" ", words, "\n", "").to_numpy(False))
+        ids = self._encoding.encode_to_numpy(lines, disallowed_special=()).astype(_ID)
+        is_end = ids == self._line_end
+        return Words(pa.array(ids[~is_end]), np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
 
 def _unpack(stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +122,7 @@ class LanguageModel:
         weights = initial_weights(
             settings.embeddings, settings.width, settings.window, len(class_counts), settings.seed
         )
-        weights["class_bias"][:, 0] = np.log(class_counts / counts.sum())
+        weights["output"][:, -1] = np.log(class_counts / counts.sum())
         return cls(settings, rows.astype(_ID), classes.astype(_ID), log_shares, weights)
 
     def examples(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

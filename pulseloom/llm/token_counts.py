@@ -79,7 +79,8 @@ class WordBpe:
         spaced = pc.replace_with_mask(spaced, is_mixed, mixed)
         is_unusual = pc.match_substring_regex(words, self._unusual)
         unusual = [" ".join(self._split(word)) for word in words.filter(is_unusual).to_pylist()]
-        return Words.of(pc.replace_with_mask(spaced, is_unusual, pa.array(unusual, spaced.type)))
+        found = Words.of(pc.replace_with_mask(spaced, is_unusual, pa.array(unusual, spaced.type)))
+        return Words(found.values.dictionary_encode(), found.counts)
 
     def _split(self, word: str) -> Iterator[str]:
         parts = self._special_split.split(word)

@@ -1,16 +1,17 @@
 """A smoothed word unigram model of a whole corpus: the yardstick for other language models."""
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.arrays import Words
+from pulseloom.llm.arrays import Words, bounded_batches
 from pulseloom.llm.columns import document_key
 from pulseloom.llm.frames import MAX_BROADCAST_ROWS, text_function
-from pulseloom.llm.vocabulary import FREQUENCIES, count_terms, total_by_document
+from pulseloom.llm.vocabulary import FREQUENCIES, total_by_document
 from pulseloom.workspace import materialize
 
 SMOOTHING = 0.1
@@ -20,6 +21,12 @@ def _word_frequencies(texts: pa.Array) -> list[pa.Array]:
     return Words.of(pc.ascii_lower(texts)).frequencies()
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, "text"):
+        counted = Words.of(pc.ascii_lower(batch["text"])).values.value_counts()
+        yield pa.record_batch(counted.flatten(), ["term", "count"])
+
+
 def _frequencies(docs: DataFrame) -> DataFrame:
     found = text_function(docs.sparkSession, lambda: _word_frequencies, FREQUENCIES)(F.col("text"))
     return docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
@@ -33,9 +40,11 @@ def unigram_scores(
     Tokens are the words, with A to Z lower-cased, and one end per text. The score is their log10
     probability under additive smoothing, with one more share for all unknown words.
     """
-    training = docs.where(is_training)
+    frequencies = _frequencies(docs)
+    training = docs.where(is_training).select(F.make_valid_utf8("text").alias("text"))
     log_count = F.log10(F.col("occurrences") + SMOOTHING)
-    words = count_terms(_frequencies(training))
+    by_batch = training.mapInArrow(_count_words, "term string, count long")
+    words = by_batch.groupBy("term").agg(F.sum("count").alias("occurrences"))
     words = materialize(words.withColumns({"known": F.lit(1), "log_count": log_count}), "words")
     distinct, occurrences = words.agg(F.count("*"), F.sum("occurrences")).first()
     ends = training.count()
@@ -44,7 +53,7 @@ def unigram_scores(
     log_total = math.log10(train_tokens + SMOOTHING * (distinct + end_is_known + 1))
 
     unknown = {"known": 0, "log_count": math.log10(SMOOTHING)}
-    totals = total_by_document(_frequencies(docs), words, unknown, max_broadcast_terms)
+    totals = total_by_document(frequencies, words, unknown, max_broadcast_terms)
     n_tokens = F.col("count") + 1
     score = F.col("log_count") + math.log10(ends + SMOOTHING) - n_tokens * log_total
     return totals.select(

@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 import zlib
@@ -10,8 +11,16 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm import jobs
 from pulseloom.llm.attention import CausalAttention, Windows, initial_weights
-from pulseloom.llm.language_model import BOUNDARY, LanguageModel, LanguageSettings, score_language
+from pulseloom.llm.language_model import (
+    BOUNDARY,
+    BYTE_BPE,
+    LanguageModel,
+    LanguageSettings,
+    SubwordEncoder,
+    score_language,
+)
 from pulseloom.llm.tables import DOCUMENTS
+from pulseloom.llm.vocabulary import read_tokenizer_file
 from tests.llm.corpus import (
     assert_own_columns_survive,
     documents,
@@ -36,6 +45,18 @@ def assert_base_equals_brute_force(rows, training_texts):
         assert -math.inf < row["score"] < 0
 
 
+def test_subword_ids_decode_to_all_the_words():
+    rank_file = read_tokenizer_file(BYTE_BPE)
+    subwords = {int(n): base64.b64decode(s) for s, n in map(str.split, rank_file.splitlines())}
+    encode, texts = SubwordEncoder(rank_file), [doc["text"] for doc in odd_documents()]
+    for batch in (texts, [""]):
+        for text, stored in zip(batch, encode(pa.array(batch))[0].to_pylist(), strict=True):
+            first, *ids, last = np.frombuffer(stored, "<u2")
+            assert first == last == BOUNDARY
+            wanted = "".join(f" {word}" for word in words_of(text, lower=True))
+            assert b"".join(map(subwords.get, ids)).decode() == wanted
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {k: draw.normal(0, 0.5, w.shape) for k, w in initial_weights(7, 3, 5, 4, 0).items()}
