@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.columns import WORD, bind, matches, text_or_empty
 from pulseloom.llm.rule_ensemble import EnsembleSettings, RuleEnsemble, fit_rule_ensemble
+from pulseloom.workspace import materialize
 
 MIN_QUALITY = 0.3
 MAX_TRAINING_ROWS = 20_000
@@ -67,8 +68,12 @@ def fit_quality_model(
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
     present = usable.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = materialize(present, "labels")
     by_hash = (F.xxhash64("doc_id"), "quality")
-    sample = F.broadcast(present.orderBy(*by_hash).limit(max_training_rows))
+    # Thinning first spares every task from sending its own top of the list to a single one.
+    share = 4 * max_training_rows / max(present.count(), 1)
+    thinned = present.where(by_hash[0] / 2.0**64 + 0.5 <= share)
+    sample = F.broadcast(thinned.orderBy(*by_hash).limit(max_training_rows))
     examples = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = examples.select("doc_id", "quality", text_statistics(text_or_empty()).alias("stats"))
     examples = examples.distinct().orderBy(*by_hash, "stats").limit(max_training_rows)
