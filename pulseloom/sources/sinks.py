@@ -132,6 +132,9 @@ class AppendTable:
             low, high = written.agg(F.min(self.key[0]), F.max(self.key[0])).first()
             if low is not None:
                 files.move(self.spark, staged, f"{self.path}/ids={low}_{high}_{uuid.uuid4().hex}")
+            elif len(files.list_names(self.spark, self.path)) == 1:
+                # A table that is still empty gets one file, from which readers learn its columns.
+                files.move(self.spark, staged, f"{self.path}/ids=none")
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         declared = small_table(self.spark, [], self.schema)
