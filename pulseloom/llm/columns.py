@@ -19,9 +19,11 @@ def matches(text: Column, pattern: str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other letters as they are."""
-    # ``lower`` is many times faster than ``translate``, and the same on ASCII text.
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+    # Even 26 byte-wise replacements beat ``translate``, which boxes every character.
+    replaced = text
+    for capital in string.ascii_uppercase:
+        replaced = F.replace(replaced, F.lit(capital), F.lit(capital.lower()))
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(replaced)
 
 
 def document_key() -> Column:

@@ -18,8 +18,9 @@ from pulseloom.workspace import materialize
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
 
-# Words are runs of ASCII letters, digits and anything beyond ASCII.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are runs of ASCII letters, digits and anything beyond ASCII. Listed one by one, and not as
+# ranges, the other characters compile to a single table lookup.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _BYTES_PER_ENTRY, _BYTES_PER_ITEM = 96, 32
 
