@@ -114,7 +114,8 @@ def drop_contaminated(
     key = unused_name(docs, "key")
     hits = _hits(docs, benchmark, window_words, MAX_BROADCAST_BYTES)
     contaminated = materialize(hits.select(F.col("key").alias(key)).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(contaminated), document_key() == F.col(key), "left_anti")
+    keyed = docs.withColumn(key, document_key())
+    return keyed.join(broadcast_if_small(contaminated), key, "left_anti").drop(key)
 
 
 def without_hit_words(text: Column, hit_words: Column) -> Column:
