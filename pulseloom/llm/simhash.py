@@ -165,5 +165,7 @@ def drop_near_duplicates(
     keepers = group_near_duplicates(docs, settings).select(F.col("keeper").alias(key)).distinct()
     content = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
     place = F.row_number().over(Window.partitionBy(key).orderBy(content))
-    single = docs.withColumn(key, document_key()).withColumn(rank, place).where(F.col(rank) == 1)
-    return single.join(keepers, key, "left_semi").drop(key, rank)
+    # With a key of exactly the stored type, the join reuses the window's shuffle of the texts.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    single = keyed.withColumn(rank, place).where(F.col(rank) == 1)
+    return single.join(keepers, key).drop(key, rank)

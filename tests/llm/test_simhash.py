@@ -16,7 +16,7 @@ from pulseloom.llm.simhash import (
     link_fingerprints,
 )
 from pulseloom.llm.tables import DOCUMENTS
-from pulseloom.sources.tables import small_table
+from pulseloom.sources.tables import read_table, small_table
 from tests.llm.corpus import (
     assert_own_columns_survive,
     documents,
@@ -27,7 +27,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import records, stored_rows
+from tests.support import plan_text, records, stored_rows
 
 ODD = odd_documents() + numbered(
     ["One", "ONE", "one two", "one  two\nthree", prose(1, 900), prose(1, 900).upper() + " more"]
@@ -106,6 +106,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_own_columns_survive(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_text(drop_near_duplicates(read_table(spark, tiny_dir, DOCUMENTS)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert above_the_texts.count("Exchange") == 1 and "WindowGroupLimit" in above_the_texts
+
+
 def test_the_job_equals_brute_force(spark, tiny_dir):
     docs = stored_rows(tiny_dir, DOCUMENTS).to_pylist()
     wanted = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in brute_force(docs)]
