@@ -17,7 +17,7 @@ def test_options_reach_the_job(spark, tmp_path):
     data, saved = data_folder(tmp_path / "in", fitness_events=[walk]), str(tmp_path / "result")
     options = ["--user-ids", "u", "--goals-workouts", "5", "--save", saved]
     main(["render_reports", "--data", data, "--output", str(tmp_path), *options])
-    assert "Aim for ≥ 5." in (tmp_path / "u_weekly.html").read_text("utf-8")
+    assert "Aim for ≥ 5." in (tmp_path / "report_files/u_weekly.html").read_text("utf-8")
     assert values(spark.read.parquet(saved), "week_rows", order="user_id") == [1]
 
 
