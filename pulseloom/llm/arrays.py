@@ -77,13 +77,16 @@ class Words:
         """The positions at which ``size`` consecutive words of one text begin."""
         return ranges(offsets_of(self.counts)[:-1], np.maximum(self.counts - size + 1, 0))
 
+    def take(self, texts: np.ndarray) -> "Words":
+        """The words of the texts with these numbers, in this order."""
+        counts = self.counts[texts]
+        return Words(self.values.take(ranges(offsets_of(self.counts)[texts], counts)), counts)
+
     def expanded(self, split: Callable[[pa.Array], "Words"]) -> "Words":
         """Each word replaced by its parts, which ``split`` finds once per distinct word."""
         coded = self.values.dictionary_encode()
-        parts, codes = split(coded.dictionary), coded.indices.to_numpy()
-        chosen = ranges(offsets_of(parts.counts)[codes], parts.counts[codes])
-        counts = np.diff(offsets_of(parts.counts[codes])[offsets_of(self.counts)])
-        return Words(parts.values.take(chosen), counts)
+        parts = split(coded.dictionary).take(coded.indices.to_numpy())
+        return Words(parts.values, np.diff(offsets_of(parts.counts)[offsets_of(self.counts)]))
 
     def frequencies(self) -> list[pa.ListArray]:
         """For each text, the list of its distinct words and the list of their counts."""

@@ -6,6 +6,7 @@ one. With a single head, the query and key projections multiply into one matrix,
 value and output projections; the model holds those products.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from pulseloom.llm.arrays import offsets_of, owners, ranges
 
 # Logits are clipped to this size, which keeps ``exp`` finite without a pass to find their maximum.
 _LOGIT_LIMIT = 30.0
+# The layout of a single-precision number.
+_FRACTION_BITS, _EXPONENT_BIAS = 23, 127
 
 
 @dataclass(frozen=True)
@@ -68,76 +71,109 @@ def initial_weights(embeddings: int, width: int, window: int, classes: int, seed
 
 
 class CausalAttention:
-    """The model on batches: ``inputs`` are embedding rows and ``targets`` classes, by window."""
+    """The model on batches: ``inputs`` are embedding rows and ``targets`` classes, by window.
+
+    Activations are indexed by position (``j``), feature (``w``) and window (``b``), so that every
+    inner loop runs along the batch. The causal mask is the shape of the attention array: it has a
+    row only for each pair of a position and one that it may see.
+    """
 
     def __init__(self, weights: Weights):
         self.weights = weights
-        positions = np.arange(len(weights["distance_bias"]))
-        self._distance = positions[:, None] - positions
-        self._visible = self._distance >= 0
-        self._ones = np.ones((len(positions), len(positions)), np.float32)
+        size = len(weights["distance_bias"])
+        seeing, seen = np.tril_indices(size)
+        self._distance = seeing - seen
+        self._pairs = [slice(*seeing.searchsorted([at, at + 1])) for at in range(size)]
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability."""
-        *_, odds = self._forward(inputs)
-        chosen = odds.ravel()[_cells(targets)]
-        return np.log(chosen / odds.sum(axis=0)).reshape(targets.shape)
+        *_, state = self._attend(inputs)
+        shares = np.empty(targets.T.shape, state.dtype)
+        for at, cells in enumerate(_cells(targets)):
+            odds = exponentiate(self.weights["output"] @ state[at])
+            np.divide(odds.take(cells), odds.sum(axis=0), out=shares[at])
+        return np.log(shares).T
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
         """Gradients of the mean negative log probability of the counted targets."""
-        weights = self.weights
-        embedded, queries, attention, state, d_logits = self._forward(inputs)
-        share = counted.ravel() / np.float32(np.count_nonzero(counted))
-        d_logits *= share / d_logits.sum(axis=0)
-        d_logits.ravel()[_cells(targets)] -= share
-
-        width, d_state = embedded.shape[-1], d_logits.T @ weights["output"][:, :-1]
-        d_attended = d_state[:, width:].reshape(embedded.shape)
-        d_scores = d_attended @ embedded.mT
-        d_scores -= self._row_sums(d_scores * attention)
-        d_scores *= attention
-        d_queries = _rows(d_scores @ embedded)
-        d_embedded = _rows(attention.mT @ d_attended + d_scores.mT @ queries)
-        d_embedded += d_state[:, :width] + d_queries @ weights["query_key"].T
-
-        used, table_rows = inputs.ravel().astype(np.intp), len(weights["embedding"])
-        by_column = [np.bincount(used, column, table_rows) for column in d_embedded.T]
-        by_distance = np.bincount(self._distance[self._visible], d_scores.sum(0)[self._visible])
+        query_key, (table_rows, width) = self.weights["query_key"], self.weights["embedding"].shape
+        queries, attention, state = self._attend(inputs)
+        d_output, d_state = self._output_gradients(state, targets, counted)
+        embedded, d_embedded, d_attended = state[:, :width], d_state[:, :width], d_state[:, width:]
+        d_scores, d_queries = np.empty_like(attention), np.empty_like(queries)
+        mean_effect = np.einsum("jwb,jwb->jb", d_attended, state[:, width:-1])
+        for at, pairs in enumerate(self._pairs):
+            visible = embedded[: at + 1]
+            effect = np.einsum("wb,jwb->jb", d_attended[at], visible, out=d_scores[pairs])
+            effect -= mean_effect[at]
+            effect *= attention[pairs]
+            np.einsum("jb,jwb->wb", effect, visible, out=d_queries[at])
+        first_pairs = np.array([pairs.start for pairs in self._pairs])
+        for at, own in enumerate(d_embedded):
+            seen_in = first_pairs[at:] + at
+            own += np.einsum("jb,jwb->wb", attention[seen_in], d_attended[at:])
+            own += np.einsum("jb,jwb->wb", d_scores[seen_in], queries[at:])
+        d_embedded += query_key @ d_queries
+
+        used = inputs.T.ravel().astype(np.intp)
+        by_feature = [np.bincount(used, d_embedded[:, w].ravel(), table_rows) for w in range(width)]
         return {
-            "embedding": np.stack(by_column, axis=1, dtype=np.float32),
-            "query_key": _rows(embedded).T @ d_queries,
-            "distance_bias": by_distance.astype(np.float32),
-            "output": d_logits @ state,
+            "embedding": np.stack(by_feature, axis=1, dtype=state.dtype),
+            "query_key": (embedded @ d_queries.mT).sum(axis=0),
+            "distance_bias": np.bincount(self._distance, d_scores.sum(axis=1)).astype(state.dtype),
+            "output": d_output,
         }
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The activations, ending with unnormalised probabilities by class and position."""
-        weights = self.weights
-        embedded = weights["embedding"].take(inputs, axis=0)
-        queries = (_rows(embedded) @ weights["query_key"]).reshape(embedded.shape)
-        attention = _exponentiate(queries @ embedded.mT)
-        attention *= np.exp(weights["distance_bias"])[self._distance] * self._visible
-        attention /= self._row_sums(attention)
-        width = embedded.shape[-1]
-        state = np.pad(weights["embedding"], [(0, 0), (0, width + 1)], constant_values=1)
-        state = state.take(inputs, axis=0)
-        np.matmul(attention, embedded, out=state[..., width:-1])
-        odds = _exponentiate(weights["output"] @ _rows(state).T)
-        return embedded, queries, attention, _rows(state), odds
-
-    def _row_sums(self, values: np.ndarray) -> np.ndarray:
-        """Each row's sum in all its cells. On rows this short, a product beats ``sum`` by far."""
-        return (_rows(values) @ self._ones).reshape(values.shape)
-
-
-def _rows(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Queries, attention, and each position's state: its embedding, the attended one and 1."""
+        table, bias = self.weights["embedding"], self.weights["distance_bias"]
+        (windows, size), width = inputs.shape, table.shape[1]
+        state = np.empty((size, 2 * width + 1, windows), table.dtype)
+        state[:, :width], state[:, -1] = table.take(inputs.T, axis=0).mT, 1
+        embedded = state[:, :width]
+        queries = self.weights["query_key"].T @ embedded
+        scores = np.empty((len(self._distance), windows), table.dtype)
+        for at, pairs in enumerate(self._pairs):
+            np.einsum("wb,jwb->jb", queries[at], embedded[: at + 1], out=scores[pairs])
+        scores += bias[self._distance, None]
+        attention = exponentiate(scores)
+        for at, pairs in enumerate(self._pairs):
+            shares = attention[pairs]
+            shares /= shares.sum(axis=0)
+            np.einsum("jb,jwb->wb", shares, embedded[: at + 1], out=state[at, width:-1])
+        return queries, attention, state
+
+    def _output_gradients(
+        self, state: np.ndarray, targets: np.ndarray, counted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the output weights and of the state. One position's logits stay in the CPU's cache."""
+        output = self.weights["output"]
+        d_output, d_state = np.zeros_like(output), np.empty_like(state[:, :-1])
+        shares = counted.T.astype(state.dtype, order="C") / int(counted.sum())
+        for at, cells in enumerate(_cells(targets)):
+            d_logits = exponentiate(output @ state[at])
+            d_logits *= shares[at] / d_logits.sum(axis=0)
+            d_logits.ravel()[cells] -= shares[at]
+            d_output += d_logits @ state[at].T
+            np.matmul(output[:, :-1].T, d_logits, out=d_state[at])
+        return d_output, d_state
 
 
 def _cells(targets: np.ndarray) -> np.ndarray:
-    """Where the targets are in a flattened table by class and position."""
-    return targets.ravel().astype(np.intp) * targets.size + np.arange(targets.size)
+    """For each position, where its targets are in a flattened table by class and window."""
+    return targets.T.astype(np.intp, order="C") * len(targets) + np.arange(len(targets))
+
 
+def exponentiate(logits: np.ndarray) -> np.ndarray:
+    """The odds of a softmax; ``logits`` is overwritten.
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    In single precision, a logit is written straight into a number's exponent (Schraudolph, 1999).
+    That is within 6.2% of ``exp`` at a fraction of its cost, and as the odds are divided by their
+    own sum, the probabilities still add up to 1.
+    """
+    logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits)
+    logits += _EXPONENT_BIAS * math.log(2)
+    logits *= (1 << _FRACTION_BITS) / math.log(2)
+    return logits.astype(np.int32).view(np.float32)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.adam import Adam, Weights
-from pulseloom.llm.arrays import Words, bounded_batches
+from pulseloom.llm.arrays import BATCH_BYTES, Words, bounded_batches
 from pulseloom.llm.attention import CausalAttention, Windows, initial_weights
 from pulseloom.llm.columns import document_key
 from pulseloom.llm.frames import text_function, with_looked_up
@@ -42,6 +42,8 @@ _PHASES = 4
 # Averaging learns no more than one task does, so a small phase is not split among many.
 _MIN_TASK_TOKENS = 2_000_000
 _BATCH_WINDOWS = 384
+_SCORING_WINDOWS = 1536
+_REMEMBERED_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ class LanguageSettings:
 class SubwordEncoder:
     """Turns texts into the byte-level BPE ids of their words, between two boundaries.
 
-    A to Z are lower-cased. A batch's distinct words are encoded in one call, each on its own line.
+    A to Z are lower-cased. A batch's new words are encoded in one call, each on its own line. The
+    first words met, which include the common ones, are remembered for later batches.
     """
 
     def __init__(self, rank_file: str):
@@ -75,13 +78,25 @@ class SubwordEncoder:
         self._encoding = tiktoken.Encoding(
             "subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
         )
+        self._known = pa.array([], pa.string())
+        self._known_ids = Words(pa.array(np.empty(0, _ID)), np.empty(0, np.int64))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        subwords = Words.of(pc.ascii_lower(texts)).expanded(self._encode_words)
+        subwords = Words.of(pc.ascii_lower(texts)).expanded(self._look_up)
         ids, boundary = subwords.values.to_numpy(), np.array(BOUNDARY, _ID).tobytes()
         by_text = np.split(ids, np.cumsum(subwords.counts)[:-1])
         return [pa.array((boundary + own.tobytes() + boundary for own in by_text), pa.binary())]
 
+    def _look_up(self, words: pa.Array) -> Words:
+        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new_words))
+        old, new = self._known_ids, self._encode_words(new_words)
+        ids = Words(pa.concat_arrays([old.values, new.values]), np.append(old.counts, new.counts))
+        if len(self._known) < _REMEMBERED_WORDS and self._known.nbytes < BATCH_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new_words]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> Words:
         lines = "".join(pc.binary_join_element_wise(" ", words, "\n", "").to_numpy(False))
         ids = self._encoding.encode_to_numpy(lines, disallowed_special=()).astype(_ID)
@@ -136,8 +151,8 @@ class LanguageModel:
         inputs, targets = self.examples(ids)
         windows = Windows.over(lengths, self.settings.window, self.settings.overlap)
         network, by_window = CausalAttention(self.weights), []
-        for first in range(0, len(windows.starts), _BATCH_WINDOWS):
-            batch = slice(first, first + _BATCH_WINDOWS)
+        for first in range(0, len(windows.starts), _SCORING_WINDOWS):
+            batch = slice(first, first + _SCORING_WINDOWS)
             logs = network.log_probabilities(*(windows.read(x, batch) for x in (inputs, targets)))
             by_window.append((logs * windows.counted(batch)).sum(axis=1))
         of_classes = np.bincount(windows.sequences, np.concatenate(by_window))

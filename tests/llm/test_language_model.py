@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.llm import jobs
-from pulseloom.llm.attention import CausalAttention, Windows, initial_weights
+from pulseloom.llm.attention import CausalAttention, Windows, exponentiate, initial_weights
 from pulseloom.llm.language_model import (
     BOUNDARY,
     BYTE_BPE,
@@ -49,7 +49,7 @@ def test_subword_ids_decode_to_all_the_words():
     rank_file = read_tokenizer_file(BYTE_BPE)
     subwords = {int(n): base64.b64decode(s) for s, n in map(str.split, rank_file.splitlines())}
     encode, texts = SubwordEncoder(rank_file), [doc["text"] for doc in odd_documents()]
-    for batch in (texts, [""]):
+    for batch in ([""], texts[:3], texts, texts[::-1], [""]):
         for text, stored in zip(batch, encode(pa.array(batch))[0].to_pylist(), strict=True):
             first, *ids, last = np.frombuffer(stored, "<u2")
             assert first == last == BOUNDARY
@@ -69,6 +69,27 @@ def test_gradients_match_finite_differences():
     )
 
 
+def test_single_precision_odds_stay_close_to_the_exponential_and_finite():
+    logits = np.linspace(-30, 30, 10_001, dtype=np.float32)
+    ratios = exponentiate(logits.copy()) / np.exp(logits)
+    assert 0.9999 < ratios.min() and ratios.max() < 1.062
+    assert np.isfinite(np.log(exponentiate(np.array([-1e9, 1e9], np.float32)))).all()
+
+
+def test_attention_equals_the_masked_matrix_form():
+    draw = np.random.default_rng(1)
+    weights = {k: draw.normal(0, 0.5, w.shape) for k, w in initial_weights(7, 3, 5, 4, 0).items()}
+    inputs, targets, positions = draw.integers(0, 7, 5), draw.integers(0, 4, 5), np.arange(5)
+    embedded = weights["embedding"][inputs]
+    scores = embedded @ weights["query_key"] @ embedded.T
+    odds = np.tril(np.exp(scores + weights["distance_bias"][positions[:, None] - positions]))
+    attended = odds / odds.sum(axis=1, keepdims=True) @ embedded
+    logits = np.column_stack([embedded, attended, np.ones(5)]) @ weights["output"].T
+    wanted = logits[positions, targets] - np.log(np.exp(logits).sum(axis=1))
+    found = CausalAttention(weights).log_probabilities(inputs[None], targets[None])
+    assert found[0] == pytest.approx(wanted)
+
+
 def test_no_position_sees_a_later_token():
     network, inputs = CausalAttention(initial_weights(20, 4, 8, 3, 0)), np.arange(8)[None]
     before, after = (
