@@ -51,11 +51,11 @@ class Windows:
 
     def read(self, values: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
         """One row per chosen window. ``values`` must be padded by ``size`` elements."""
-        return np.lib.stride_tricks.sliding_window_view(values, self.size)[self.starts[chosen]]
+        return values.take(np.arange(self.size)[:, None] + self.starts[chosen]).T
 
     def counted(self, chosen: np.ndarray | slice) -> np.ndarray:
-        positions = np.arange(self.size)
-        return (self.first[chosen, None] <= positions) & (positions < self.stop[chosen, None])
+        positions = np.arange(self.size)[:, None]
+        return ((self.first[chosen] <= positions) & (positions < self.stop[chosen])).T
 
 
 def initial_weights(embeddings: int, width: int, window: int, classes: int, seed: int) -> Weights:
@@ -85,11 +85,13 @@ class CausalAttention:
         self._distance = seeing - seen
         self._pairs = [slice(*seeing.searchsorted([at, at + 1])) for at in range(size)]
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability."""
+    def log_probabilities(
+        self, inputs: np.ndarray, targets: np.ndarray, first: int = 0
+    ) -> np.ndarray:
+        """The natural logarithm of each target's probability; 0 before position ``first``."""
         *_, state = self._attend(inputs)
-        shares = np.empty(targets.T.shape, state.dtype)
-        for at, cells in enumerate(_cells(targets)):
+        shares = np.ones(targets.T.shape, state.dtype)
+        for at, cells in enumerate(_cells(targets)[first:], first):
             odds = exponentiate(self.weights["output"] @ state[at])
             np.divide(odds.take(cells), odds.sum(axis=0), out=shares[at])
         return np.log(shares).T

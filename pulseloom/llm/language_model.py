@@ -5,8 +5,8 @@ factored (Goodman, 2001): attention predicts the next token's frequency class, a
 share that probability out within the class. The result is still a proper distribution.
 
 Training is one pass in a few phases of growing size. In each, every task continues from the same
-weights on its own documents, and Spark averages what they arrive at. Only the weights and one count
-per subword, both of fixed size, ever leave the executors.
+weights on its own documents, and Spark averages what they arrive at. Only the weights, one count per
+subword and the commonest words, all of bounded size, ever leave the executors.
 """
 
 import base64
@@ -26,8 +26,8 @@ from pulseloom.llm.adam import Adam, Weights
 from pulseloom.llm.arrays import BATCH_BYTES, Words, bounded_batches
 from pulseloom.llm.attention import CausalAttention, Windows, initial_weights
 from pulseloom.llm.columns import document_key
-from pulseloom.llm.frames import text_function, with_looked_up
-from pulseloom.llm.unigrams import SMOOTHING, unigram_scores
+from pulseloom.llm.frames import MAX_BROADCAST_ROWS, text_function, with_looked_up
+from pulseloom.llm.unigrams import SMOOTHING, TALLIES, UnigramModel, lower_words, tally_words
 from pulseloom.llm.vocabulary import read_tokenizer_file
 from pulseloom.workspace import fresh_folder
 
@@ -62,6 +62,7 @@ class LanguageSettings:
     embeddings: int = 2048
     rate: float = 0.03
     seed: int = 0
+    max_broadcast_words: int = MAX_BROADCAST_ROWS
 
 
 class SubwordEncoder:
@@ -82,7 +83,10 @@ class SubwordEncoder:
         self._known_ids = Words(pa.array(np.empty(0, _ID)), np.empty(0, np.int64))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        subwords = Words.of(pc.ascii_lower(texts)).expanded(self._look_up)
+        return self.encode(lower_words(texts))
+
+    def encode(self, words: Words) -> list[pa.Array]:
+        subwords = words.expanded(self._look_up)
         ids, boundary = subwords.values.to_numpy(), np.array(BOUNDARY, _ID).tobytes()
         by_text = np.split(ids, np.cumsum(subwords.counts)[:-1])
         return [pa.array((boundary + own.tobytes() + boundary for own in by_text), pa.binary())]
@@ -150,28 +154,46 @@ class LanguageModel:
         ids, lengths = _unpack(stored)
         inputs, targets = self.examples(ids)
         windows = Windows.over(lengths, self.settings.window, self.settings.overlap)
-        network, by_window = CausalAttention(self.weights), []
-        for first in range(0, len(windows.starts), _SCORING_WINDOWS):
-            batch = slice(first, first + _SCORING_WINDOWS)
-            logs = network.log_probabilities(*(windows.read(x, batch) for x in (inputs, targets)))
-            by_window.append((logs * windows.counted(batch)).sum(axis=1))
-        of_classes = np.bincount(windows.sequences, np.concatenate(by_window))
+        network, by_window = CausalAttention(self.weights), np.empty(len(windows.starts))
+        for first in np.unique(windows.first):
+            alike = np.flatnonzero(windows.first == first)
+            for batch in np.array_split(alike, math.ceil(len(alike) / _SCORING_WINDOWS)):
+                examples = (windows.read(values, batch) for values in (inputs, targets))
+                logs = network.log_probabilities(*examples, first)
+                by_window[batch] = (logs * windows.counted(batch)).sum(axis=1)
+        of_classes = np.bincount(windows.sequences, by_window)
         within = np.add.reduceat(self.log_shares.take(ids), np.cumsum(lengths) - lengths)
         return (of_classes + within - self.log_shares[BOUNDARY]) / math.log(10)
 
 
-def encode_documents(docs: DataFrame, is_training: Column, settings: LanguageSettings) -> DataFrame:
-    """A stored table of ``key``, subword ``ids`` and the ``phase`` that trains on them, if any."""
+def _encode_and_tally(encoder: SubwordEncoder, common: pa.Table, texts: pa.Array) -> list[pa.Array]:
+    words = lower_words(texts)
+    return [*encoder.encode(words), *tally_words(words, common)]
+
+
+def encode_documents(
+    docs: DataFrame, is_training: Column, unigrams: UnigramModel, settings: LanguageSettings
+) -> DataFrame:
+    """A stored table of what both models need of each document, from one split of its text.
+
+    It has the ``key``, the subword ``ids``, the ``phase`` that trains on them, if any, and the word
+    tallies for ``unigrams``.
+    """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_tokenizer_file(settings.tokenizer))
-    encode = text_function(spark, lambda: SubwordEncoder(ranks.value), "ids binary")
+    common = spark.sparkContext.broadcast(unigrams.common_words(settings.max_broadcast_words))
+    encode = text_function(
+        spark,
+        lambda: partial(_encode_and_tally, SubwordEncoder(ranks.value), common.value),
+        f"ids binary, {TALLIES}",
+    )
     lot = F.pmod(F.xxhash64(document_key()), 4 ** (_PHASES - 1))
     phase = sum((lot >= 4**power).cast("int") for power in range(_PHASES - 1))
     encoded = docs.select(
         document_key().alias("key"),
-        encode(F.col("text"))["ids"].alias("ids"),
+        encode(F.col("text")).alias("found"),
         F.when(is_training, phase).alias("phase"),
-    )
+    ).select("key", "found.*", "phase")
     folder = fresh_folder(spark, "subwords")
     encoded.write.parquet(folder, partitionBy="phase")
     return spark.read.schema(encoded.schema).parquet(folder)
@@ -256,7 +278,7 @@ def _score_task(
 def score_language(
     docs: DataFrame, is_training: Column, settings: LanguageSettings = LanguageSettings()
 ) -> DataFrame:
-    """``docs`` with the model's log10 ``score`` of each whole text, beside ``unigram_scores``.
+    """``docs`` with the model's log10 ``score`` of each whole text, and the unigram's scores.
 
     Both models learn from all rows for which ``is_training`` holds, repeated rows each time, and
     from no other. Without such rows they are close to uniform. A null text is an empty one, whose
@@ -264,10 +286,11 @@ def score_language(
     unless they have the names of the added ones. The model, but not the yardstick, depends
     slightly on how the corpus is split into tasks.
     """
-    encoded = encode_documents(docs, is_training, settings)
+    unigrams = UnigramModel.fit(docs.where(is_training))
+    encoded = encode_documents(docs, is_training, unigrams, settings)
     model = train_language_model(encoded, settings)
     schema = encoded.select("key", F.lit(0.0).alias("score")).schema
     by_row = encoded.select("key", "ids").mapInArrow(partial(_score_task, model), schema)
     scores = by_row.groupBy("key").agg(F.max("score").alias("score"))
-    both = unigram_scores(docs, is_training).join(scores, "key")
+    both = unigrams.scores(encoded).join(scores, "key")
     return with_looked_up(docs, document_key(), both)

@@ -1,65 +1,118 @@
-"""A smoothed word unigram model of a whole corpus: the yardstick for other language models."""
+"""A smoothed word unigram model of a whole corpus: the yardstick for other language models.
+
+Tokens are the words, with A to Z lower-cased, and one end per text. A text is scored in two steps.
+``tally_words`` settles its common words from a bounded table, inside any pass that splits the text
+anyway, and ``UnigramModel.scores`` joins the rare ones to the whole vocabulary.
+"""
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.arrays import Words, bounded_batches
-from pulseloom.llm.columns import document_key
-from pulseloom.llm.frames import MAX_BROADCAST_ROWS, text_function
-from pulseloom.llm.vocabulary import FREQUENCIES, total_by_document
+from pulseloom.llm.arrays import BATCH_BYTES, Words, bounded_batches, owners
+from pulseloom.llm.vocabulary import FREQUENCIES, common_terms
+from pulseloom.sources.tables import union_all
 from pulseloom.workspace import materialize
 
 SMOOTHING = 0.1
+TALLIES = f"n_words long, n_known long, log_counts double, {FREQUENCIES}"
+
+_COUNTING_BYTES = 16 * BATCH_BYTES
+
+
+def lower_words(texts: pa.Array) -> Words:
+    words = Words.of(pc.ascii_lower(texts))
+    return Words(words.values.dictionary_encode(), words.counts)
 
 
-def _word_frequencies(texts: pa.Array) -> list[pa.Array]:
-    return Words.of(pc.ascii_lower(texts)).frequencies()
+def tally_words(words: Words, common: pa.Table) -> list[pa.Array]:
+    """Per text, the ``TALLIES``: sums over its ``common`` words, and frequencies of the others."""
+    coded, texts = words.values.dictionary_encode(), len(words.counts)
+    places = pc.index_in(coded.dictionary, common["term"])
+    seen = common["occurrences"].take(places).fill_null(0).to_numpy()
+    logs = np.where(seen > 0, np.log10(seen + SMOOTHING), 0)
+    codes, text = coded.indices.to_numpy(), owners(words.counts)
+    is_rare = (seen == 0).take(codes)
+    rare = Words(coded.filter(is_rare), np.bincount(text[is_rare], minlength=texts))
+    return [
+        pa.array(words.counts),
+        pa.array(words.counts - rare.counts),
+        pa.array(np.bincount(text, logs.take(codes), texts), pa.float64()),
+        *rare.frequencies(),
+    ]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counting many batches together hands each common word back to Spark far less often."""
+
+    def counted(held: list[pa.Array]) -> pa.RecordBatch:
+        return pa.record_batch(pa.chunked_array(held).value_counts().flatten(), ["term", "count"])
+
+    held, size = [], 0
     for batch in bounded_batches(batches, "text"):
-        counted = Words.of(pc.ascii_lower(batch["text"])).values.value_counts()
-        yield pa.record_batch(counted.flatten(), ["term", "count"])
-
-
-def _frequencies(docs: DataFrame) -> DataFrame:
-    found = text_function(docs.sparkSession, lambda: _word_frequencies, FREQUENCIES)(F.col("text"))
-    return docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
-
-
-def unigram_scores(
-    docs: DataFrame, is_training: Column, max_broadcast_terms: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Per document ``key``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
-
-    Tokens are the words, with A to Z lower-cased, and one end per text. The score is their log10
-    probability under additive smoothing, with one more share for all unknown words.
-    """
-    frequencies = _frequencies(docs)
-    training = docs.where(is_training).select(F.make_valid_utf8("text").alias("text"))
-    log_count = F.log10(F.col("occurrences") + SMOOTHING)
-    by_batch = training.mapInArrow(_count_words, "term string, count long")
-    words = by_batch.groupBy("term").agg(F.sum("count").alias("occurrences"))
-    words = materialize(words.withColumns({"known": F.lit(1), "log_count": log_count}), "words")
-    distinct, occurrences = words.agg(F.count("*"), F.sum("occurrences")).first()
-    ends = training.count()
-    end_is_known = int(ends > 0)
-    train_tokens = (occurrences or 0) + ends
-    log_total = math.log10(train_tokens + SMOOTHING * (distinct + end_is_known + 1))
-
-    unknown = {"known": 0, "log_count": math.log10(SMOOTHING)}
-    totals = total_by_document(frequencies, words, unknown, max_broadcast_terms)
-    n_tokens = F.col("count") + 1
-    score = F.col("log_count") + math.log10(ends + SMOOTHING) - n_tokens * log_total
-    return totals.select(
-        "key",
-        n_tokens.alias("n_tokens"),
-        (F.col("known") + end_is_known).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        score.alias("base_score"),
-    )
+        held.append(Words.of(pc.ascii_lower(batch["text"])).values)
+        size += held[-1].nbytes
+        if size >= _COUNTING_BYTES:
+            yield counted(held)
+            held, size = [], 0
+    if held:
+        yield counted(held)
+
+
+@dataclass(frozen=True)
+class UnigramModel:
+    """``words`` is a stored table of each ``term`` and its ``occurrences``."""
+
+    words: DataFrame
+    ends: int
+    tokens: int
+    distinct_tokens: int
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> "UnigramModel":
+        texts = training.select(F.make_valid_utf8("text").alias("text"))
+        counts = texts.mapInArrow(_count_words, "term string, count long")
+        words = counts.groupBy("term").agg(F.sum("count").alias("occurrences"))
+        words = materialize(words, "words")
+        distinct, occurrences = words.agg(F.count("*"), F.sum("occurrences")).first()
+        ends = texts.count()
+        return cls(words, ends, (occurrences or 0) + ends, distinct + (ends > 0))
+
+    def common_words(self, limit: int) -> pa.Table:
+        return common_terms(self.words, limit).toArrow().combine_chunks()
+
+    def scores(self, tallies: DataFrame) -> DataFrame:
+        """Per ``key`` of ``tallies``: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
+
+        Rows with the same key are copies. The score is the log10 probability under additive
+        smoothing, with one more share for all unknown words.
+        """
+        entries = F.inline(F.arrays_zip("terms", "counts")).alias("term", "count")
+        rare = tallies.select("key", entries).join(self.words, "term", "left")
+        seen, count = F.zeroifnull("occurrences"), F.col("count")
+        of_rare = rare.select(
+            "key",
+            F.when(seen > 0, count).alias("n_known"),
+            (count * F.log10(seen + SMOOTHING)).alias("log_counts"),
+        )
+        sums = ("n_words", "n_known", "log_counts")
+        parts = union_all([tallies.select("key", *sums), of_rare])
+        copies = F.count("n_words")
+        totals = parts.groupBy("key").agg(*((F.sum(name) / copies).alias(name) for name in sums))
+
+        n_tokens = F.col("n_words").cast("long") + 1
+        log_total = math.log10(self.tokens + SMOOTHING * (self.distinct_tokens + 1))
+        score = F.col("log_counts") + math.log10(self.ends + SMOOTHING) - n_tokens * log_total
+        return totals.select(
+            "key",
+            n_tokens.alias("n_tokens"),
+            (F.col("n_known").cast("long") + int(self.ends > 0)).alias("n_known"),
+            F.lit(self.tokens).cast("long").alias("train_tokens"),
+            score.alias("base_score"),
+        )

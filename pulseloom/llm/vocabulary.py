@@ -37,7 +37,7 @@ def count_terms(frequencies: DataFrame) -> DataFrame:
     return entries.groupBy("term").agg(F.sum("count").alias("occurrences"))
 
 
-def _common_terms(vocabulary: DataFrame, limit: int) -> DataFrame:
+def common_terms(vocabulary: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` short terms, the most frequent ones, found without sorting them all."""
     short = vocabulary.where(F.octet_length("term") <= MAX_BROADCAST_TERM_BYTES)
     band = F.floor(4 * F.log2("occurrences"))
@@ -63,7 +63,7 @@ def total_by_document(
     tasks. So the common terms are broadcast and summed in place, and only rare ones are shuffled.
     """
     count = F.col("count")
-    common = F.broadcast(_common_terms(vocabulary, max_broadcast_terms))
+    common = F.broadcast(common_terms(vocabulary, max_broadcast_terms))
     entries = _entries(frequencies, "key").join(common, "term", "left")
     rare_term = F.when(F.isnull("occurrences"), F.col("term")).alias("term")
     parts = entries.groupBy("key", rare_term).agg(

@@ -148,6 +148,14 @@ def test_odd_rows_with_and_without_training_texts(spark, trains):
     assert_own_columns_survive(rows)
 
 
+@pytest.mark.parametrize("broadcast", [0, 500])
+def test_words_beyond_the_broadcast_ones_count_alike(spark, broadcast):
+    settings = LanguageSettings(max_broadcast_words=broadcast)
+    scored = score_language(documents(spark, odd_documents()), F.col("doc_id") > 0, settings)
+    training = [doc["text"] for doc in odd_documents() if (doc["doc_id"] or 0) > 0]
+    assert_base_equals_brute_force(records(scored), training)
+
+
 def test_the_job_holds_out_a_tenth(spark, tiny_dir):
     report = by_key(jobs.language_scores(spark, tiny_dir), "doc_id")
     rows = [doc | report[doc["doc_id"]] for doc in stored_rows(tiny_dir, DOCUMENTS).to_pylist()]
