@@ -65,11 +65,11 @@ def _route(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 yield alike[part].append_column("leaves", leaves)
 
 
-def _forget_earlier_meetings(linked: np.ndarray, leaves: pa.Array, this_leaf: int) -> None:
+def _forget_earlier_meetings(linked: np.ndarray, earlier_leaves: pa.Array) -> None:
     """Unlink the pairs that also share a leaf with a lower number, where they are counted."""
-    numbers, counts = flat_values(leaves)
+    numbers, counts = flat_values(earlier_leaves)
     rows = owners(counts)
-    relevant = (numbers < this_leaf) & (linked.any(axis=0) | linked.any(axis=1))[rows]
+    relevant = (linked.any(axis=0) | linked.any(axis=1))[rows]
     order = np.argsort(numbers[relevant])
     numbers, rows = numbers[relevant][order], rows[relevant][order]
     for together in np.split(rows, np.flatnonzero(np.diff(numbers)) + 1):
@@ -78,14 +78,14 @@ def _forget_earlier_meetings(linked: np.ndarray, leaves: pa.Array, this_leaf: in
 
 
 def _compare_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
-    leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
     nodes, weights, parts = (tile[name].to_numpy() for name in ("node", "weight", "part"))
-    rows, norms = _matrix(tile["vector"])
+    rows, norms = _matrix(pc.coalesce(tile["vector"], tile["single"].cast(tile["vector"].type)))
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     is_near = rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= min_cosine
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[np.ix_(left, right)] = np.triu(is_near, 1) if low == high else is_near
-    _forget_earlier_meetings(linked, tile["leaves"], leaf)
+    _forget_earlier_meetings(linked, tile["earlier_leaves"])
     members, roots = union_find(*linked.nonzero())
     n_links = (linked[members] | linked.T[members]) @ weights
     return pa.table({"a": nodes[members], "b": nodes[roots], "n_links": n_links})
@@ -93,17 +93,26 @@ def _compare_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
 
 def _compare_in_leaves(routed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     """Rows of a node ``a``, a node ``b`` connected to it, and a share of ``a``'s ``n_links``."""
-    leaf = ["dimensions", "leaf"]
-    placed = routed.withColumn("dimensions", F.size("vector"))
-    placed = placed.withColumn("leaf", F.explode("leaves"))
+    leaf, payload = ["dimensions", "leaf"], ["vector", "single", "earlier_leaves"]
+    # A vector is shuffled once per leaf, so it travels in single precision if that loses no digit.
+    single = F.col("vector").cast("array<float>")
+    is_exact = single.cast("array<double>") == F.col("vector")
+    placed = routed.withColumns(
+        {
+            "dimensions": F.size("vector"),
+            "single": F.when(is_exact, single),
+            "vector": F.when(~is_exact, F.col("vector")),
+        }
+    ).withColumn("leaf", F.explode("leaves"))
     parts = F.ceil(F.count("*") / settings.tile_size).alias("parts")
     crowded = materialize(placed.groupBy(leaf).agg(parts).where("parts > 1"), "crowded-leaves")
     placed = placed.join(broadcast_if_small(crowded), leaf, "left").fillna(1, "parts")
     tiled = (
         placed.withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+        .withColumn("earlier_leaves", F.filter("leaves", lambda other: other < F.col("leaf")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select(*leaf, "low", "high", "part", "node", "weight", "vector", "leaves")
+        .select(*leaf, "low", "high", "part", "node", "weight", *payload)
     )
     return tiled.groupBy(*leaf, "low", "high").applyInArrow(
         lambda tile: _compare_tile(settings.min_cosine, tile), "a long, b long, n_links long"

@@ -43,6 +43,7 @@ def test_links_equal_brute_force_when_crowded_leaves_are_tiled(spark):
     random = np.random.default_rng(1)
     spread = units(random.standard_normal((400, 16)))
     clump = at_cosine(np.repeat(spread[:1], 300, axis=0), 0.99, random)
+    clump[::2] = clump[::2].astype(np.float32)
     near, far = (at_cosine(spread[1:60], cosine, random) for cosine in (0.97, 0.9499))
     vectors = np.vstack([spread, clump, near, far, spread[:20], 3 * spread[20:30]])
     rows = frame(spark, EMBEDDINGS, [{"embedding": vector} for vector in vectors.tolist()])
