@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
+import warnings
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -11,22 +12,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseloom.defaults import AS_OF
-from pulseloom.plans import model_client
+from pulseloom.plans import answer_files, model_client
+from pulseloom.plans.answer_files import RUNNING, Answerer, can_write, store_shelf
 from pulseloom.plans.model_client import HttpModel, LanguageModel, answer_batches
 from pulseloom.plans.prompts import with_prompts
 from pulseloom.plans.requests import PLAN_ANSWERS, final_attempts, plan_requests
 from pulseloom.profiles.context import read_context
+from pulseloom.sources import files
 from pulseloom.sources.schemas import API_REQUESTS
 from pulseloom.sources.tables import DataDir, read_table, read_table_or_empty
 from pulseloom.workspace import fresh_folder, materialize, run_together
 
+cloudpickle.register_pickle_by_value(answer_files)
 cloudpickle.register_pickle_by_value(model_client)
 
 _PROMPT_COLUMNS = ("request_id", "user_id", "route", "received_ts", "prompt")
 
-# Pending prompts are stored on shelves of about this many, so that a group reads only its own.
+# Pending prompts are stored on shelves of up to about this many, each of them one task's work.
 _SHELF_SIZE = 20_000
 
+# Each shelf's prompts, by the folder for its answers.
+_Shelves = Mapping[str, DataFrame]
+
 
 def answer_prompts(
     prompts: DataFrame, model: LanguageModel, output_dir: str, *, tasks: int, group_size: int
@@ -37,28 +44,74 @@ def answer_prompts(
     on its own. So a stop loses only the groups in flight. A call that fails leaves its ``failure``
     in place of a ``response``, and the next run tries it again.
     """
-    spark, run = prompts.sparkSession, uuid.uuid4().hex
+    spark = prompts.sparkSession
     answered = read_table_or_empty(spark, output_dir, PLAN_ANSWERS).where("response IS NOT NULL")
     pending = materialize(prompts.join(answered, "request_id", "left_anti"), "pending-prompts")
-    shelves, folder = math.ceil(pending.count() / _SHELF_SIZE) or 1, fresh_folder(spark, "shelves")
+    run = f"{output_dir}/{PLAN_ANSWERS.name}/calls={uuid.uuid4().hex}"
+    shelves = {f"{run}_{number}": shelf for number, shelf in _shelve(pending, tasks, group_size)}
+    answer = partial(answer_batches, model, group_size)
+
+    with files.scratch_folder(spark, output_dir) as signals:
+        files.write_text(spark, f"{signals}/{RUNNING}", "")
+        trial = spark.sparkContext.parallelize([files.full_uri(spark, signals)], 1).map(can_write)
+        if all(trial.collect()):
+            _ask_by_shelf(spark, shelves, answer, tasks, signals)
+        else:
+            slow = f"Arrow cannot write to {output_dir}, so every group takes a Spark job."
+            warnings.warn(slow, stacklevel=2)
+            _ask_by_group(spark, shelves, answer, tasks)
+    return final_attempts(read_table_or_empty(spark, output_dir, PLAN_ANSWERS))
+
+
+def _shelve(pending: DataFrame, tasks: int, group_size: int) -> Iterator[tuple[int, DataFrame]]:
+    """Deal the prompts to shelves, equally many per task, and fix every prompt's ``group``."""
+    spark = pending.sparkSession
+    shelves = tasks * math.ceil(pending.count() / (tasks * _SHELF_SIZE)) or 1
+    folder = fresh_folder(spark, "shelves")
     place = F.row_number().over(Window.partitionBy("shelf").orderBy("request_id")) - 1
     grouped = pending.withColumn("shelf", F.pmod(F.xxhash64("request_id"), F.lit(shelves)))
     grouped = grouped.withColumn("group", F.floor(place / group_size))
     grouped.write.parquet(folder, partitionBy="shelf")
+    schema = grouped.select(*_PROMPT_COLUMNS, "group").schema
+    for (number,) in grouped.select("shelf").distinct().collect():
+        yield number, spark.read.schema(schema).parquet(f"{folder}/shelf={number}")
+
+
+def _ask_by_shelf(
+    spark: SparkSession, shelves: _Shelves, answer: Answerer, tasks: int, signals: str
+) -> None:
+    """One Spark job for each shelf, whose task stores group after group by itself.
 
-    def ask(shelf: DataFrame, group: int, name: str) -> None:
+    After a failure the groups in flight are stored, and no further one is asked.
+    """
+
+    def ask(target: str, shelf: DataFrame) -> bool:
+        uris = files.full_uri(spark, target), files.full_uri(spark, signals)
+        store = partial(store_shelf, answer, *uris)
+        try:
+            return bool(shelf.coalesce(1).mapInArrow(store, "finished boolean").collect())
+        except Exception:
+            files.write_text(spark, f"{signals}/failed-{uuid.uuid4().hex}", "")
+            raise
+
+    calls = (partial(ask, target, shelf) for target, shelf in shelves.items())
+    if not all(run_together(spark, calls, at_once=tasks)):
+        raise RuntimeError(f"Some prompts were not asked, as their tasks did not find {signals}.")
+
+
+def _ask_by_group(spark: SparkSession, shelves: _Shelves, answer: Answerer, tasks: int) -> None:
+    """One Spark job for each group, for a store that only Spark's writer can reach."""
+
+    def ask(target: str, shelf: DataFrame, group: int) -> None:
         chosen = shelf.where(F.col("group") == group).select(*_PROMPT_COLUMNS).coalesce(1)
-        answers = chosen.mapInPandas(partial(answer_batches, model), PLAN_ANSWERS.schema)
-        answers.write.parquet(f"{output_dir}/{PLAN_ANSWERS.name}/calls={name}")
+        chosen.mapInArrow(answer, PLAN_ANSWERS.schema).write.parquet(f"{target}_{group}")
 
     def calls() -> Iterator[Callable[[], None]]:
-        for number, size in grouped.groupBy("shelf").count().collect():
-            shelf = spark.read.parquet(f"{folder}/shelf={number}")
-            for group in range(math.ceil(size / group_size)):
-                yield partial(ask, shelf, group, f"{run}_{number}_{group}")
+        for target, shelf in shelves.items():
+            for group in range(shelf.agg(F.max("group")).first()[0] + 1):
+                yield partial(ask, target, shelf, group)
 
     run_together(spark, calls(), at_once=tasks)
-    return final_attempts(read_table_or_empty(spark, output_dir, PLAN_ANSWERS))
 
 
 def generate_plans(

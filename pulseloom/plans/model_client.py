@@ -5,11 +5,11 @@ dependency, so that it can be sent along with the tasks.
 import json
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 
 LanguageModel = Callable[[str], str]
 
@@ -39,8 +39,10 @@ class HttpModel:
             return json.load(reply).get("response") or ""
 
 
-def answer_batches(model: LanguageModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add ``response`` or else ``failure`` to each prompt, asking a whole batch at once.
+def answer_batches(
+    model: LanguageModel, at_once: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add ``response`` or else ``failure`` to each prompt, with up to ``at_once`` calls open.
 
     A failed call must not fail the task, whose retry would ask all its other prompts again.
     """
@@ -51,7 +53,9 @@ def answer_batches(model: LanguageModel, batches: Iterator[pd.DataFrame]) -> Ite
         except Exception as failure:
             return None, repr(failure)
 
-    for batch in batches:
-        with ThreadPoolExecutor(max(len(batch), 1)) as pool:
-            outcomes = list(pool.map(ask, batch["prompt"]))
-        yield batch.join(pd.DataFrame(outcomes, batch.index, ["response", "failure"]))
+    with ThreadPoolExecutor(at_once) as pool:
+        for batch in batches:
+            outcomes = list(pool.map(ask, batch["prompt"].to_pylist()))
+            responses = pa.array([response for response, _ in outcomes], pa.string())
+            failures = pa.array([failure for _, failure in outcomes], pa.string())
+            yield batch.append_column("response", responses).append_column("failure", failures)
