Write each table once in consolidate_facts

Symptom: consolidate_facts read every fact row six times and wrote it twice.
Evidence: Each table went to a full temporary copy that was scanned once for kept and once for superseded entries, and twelve separate aggregations fed the account; 1,473,696 input rows cost 8,806,178 rows read in 50 stages.
Fix: write_table can set flagged rows aside during its own write, so the temporary copy is gone; the four tables are counted together before and after the rewrite, and only those small counts are stored.
Effect: at 1 GB of input CPU 929 -> 742 s, shuffle 5.01 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 1.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2708 -> 2162 s, shuffle 32.24 -> 32.48 GB, spill 0.00 -> 0.00 GB, read 30.43 -> 8.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 839 -> 632 s, shuffle 4.79 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 1.43 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,11 +1,13 @@
 """Rewriting the fact tables compactly, without replays and without records that were sent again."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import utc_date
+from pulseloom.sources import files
 from pulseloom.sources.schemas import (
     FEEDBACK_EVENTS,
     FITNESS_EVENTS,
@@ -13,7 +15,14 @@ from pulseloom.sources.schemas import (
     SLEEP_SESSIONS,
     StreamedTable,
 )
-from pulseloom.sources.tables import DataDir, each_entry_once, read_table, union_all, write_table
+from pulseloom.sources.tables import (
+    DataDir,
+    SetAside,
+    each_entry_once,
+    read_table,
+    union_all,
+    write_table,
+)
 from pulseloom.workspace import fresh_folder, materialize, materialized, run_together
 
 CONTROL_TOTALS = {
@@ -41,25 +50,36 @@ def mark_superseded(rows: DataFrame, table: StreamedTable) -> DataFrame:
 
 def consolidate_table(rows: DataFrame, table: StreamedTable, output_dir: str) -> DataFrame:
     """Write the kept and the superseded entries, and return the rows that their account sums up."""
-    date = utc_date(table.time)
+    spark = rows.sparkSession
+    # Superseded entries get no date, or they would be set aside in a small file for each day.
+    date = F.when(~F.col("is_superseded"), utc_date(table.time))
+    by_date = (
+        mark_superseded(rows, table)
+        .withColumn("event_date", date)
+        .hint("rebalance", "event_date")
+        .sortWithinPartitions("is_superseded", "event_date", "seq")
+    )
+    with files.scratch_folder(spark, output_dir) as folder:
+        aside = SetAside("is_superseded", folder)
+        kept = write_table(by_date, output_dir, table.name, "event_date", aside)
+        superseded = spark.read.schema(by_date.schema).parquet(folder).select(*table.columns)
+        superseded = write_table(superseded, output_dir, f"superseded_{table.name}")
+    after = _amounts(kept, table, rows_after=F.lit(1), measure_total=F.col(CONTROL_TOTALS[table]))
+    return union_all([after, _amounts(superseded, table, superseded=F.lit(1))])
 
-    def tally(entries: DataFrame, *counts: str) -> DataFrame:
-        label = F.coalesce(date.cast("string"), F.lit("undated")).alias("day_label")
-        return entries.groupBy(label).agg(*map(F.expr, counts))
 
-    before = materialize(tally(rows, "count(*) AS rows_before"), "rows-by-day")
-    with materialized(mark_superseded(rows, table)) as marked:
-        kept, superseded = (
-            marked.where(F.col("is_superseded") == flag).select(*table.columns)
-            for flag in (False, True)
-        )
-        by_date = kept.withColumn("event_date", date).hint("rebalance", "event_date")
-        by_date = by_date.sortWithinPartitions("event_date", "seq")
-        kept = write_table(by_date, output_dir, table.name, partition_by="event_date")
-        superseded = write_table(superseded, output_dir, f"superseded_{table.name}")
-    after = tally(kept, "count(*) AS rows_after", f"sum({CONTROL_TOTALS[table]}) AS measure_total")
-    parts = union_all([before, after, tally(superseded, "count(*) AS superseded")])
-    return parts.withColumn("table_name", F.lit(table.name))
+def _amounts(entries: DataFrame, table: StreamedTable, **amounts: Column) -> DataFrame:
+    """What each entry adds to the account of its table and day."""
+    return entries.select(
+        F.lit(table.name).alias("table_name"),
+        F.coalesce(utc_date(table.time).cast("string"), F.lit("undated")).alias("day_label"),
+        *(amount.alias(name) for name, amount in amounts.items()),
+    )
+
+
+def _tally(parts: Sequence[DataFrame], *counts: str) -> DataFrame:
+    totals = (F.zeroifnull(F.sum(count)).alias(count) for count in counts)
+    return union_all(parts).groupBy("table_name", "day_label").agg(*totals)
 
 
 def consolidate_facts(
@@ -73,20 +93,17 @@ def consolidate_facts(
     control total over what reads back.
     """
     output_dir = output_dir or fresh_folder(spark, "consolidated")
-    rewrites = [
-        partial(consolidate_table, read_table(spark, data_dir, table), table, output_dir)
-        for table in CONTROL_TOTALS
-    ]
+    inputs = {table: read_table(spark, data_dir, table) for table in CONTROL_TOTALS}
+    arrived = [_amounts(rows, table, rows_before=F.lit(1)) for table, rows in inputs.items()]
+    rewrites = [partial(consolidate_table, rows, t, output_dir) for t, rows in inputs.items()]
     counts = ("rows_before", "superseded", "rows_after", "measure_total")
-    return (
-        union_all(run_together(spark, rewrites))
-        .groupBy("table_name", "day_label")
-        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
-        .selectExpr(
+    # The inputs are counted first, since the output can take their place.
+    with materialized(_tally(arrived, "rows_before")) as before:
+        account = _tally([before, *run_together(spark, rewrites)], *counts).selectExpr(
             "table_name",
             "day_label",
             "rows_before",
             "rows_before - superseded - rows_after AS replayed",
             *counts[1:],
         )
-    )
+        return materialize(account, "rows-by-day")

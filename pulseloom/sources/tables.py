@@ -8,7 +8,7 @@ folders, a table is the union of its parts, for example stored history plus newl
 import os
 from collections.abc import Mapping, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -149,16 +149,47 @@ def stream_table(
     return union_all(streams)
 
 
+class SetAside(NamedTuple):
+    """A boolean column (never null) that flags the rows to leave out, and a new folder for them."""
+
+    flag: str
+    folder: str
+
+
 def write_table(
-    rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    partition_by: str | None = None,
+    set_aside: SetAside | None = None,
 ) -> DataFrame:
-    """Make ``rows`` the plain Parquet table ``name``, in place of an earlier one; read it back."""
+    """Make ``rows`` the plain Parquet table ``name``, in place of an earlier one; read it back.
+
+    Rows to ``set_aside`` are stored by the same write, so ``rows`` is computed once for both
+    parts. Their folder must be on the table's file system. The table does not get the flag column.
+    """
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
     with files.replacing(spark, path) as folder:
-        rows.write.parquet(folder, partitionBy=partition_by)
+        if set_aside:
+            _write_apart(rows, folder, partition_by, set_aside)
+            rows = rows.drop(set_aside.flag)
+        else:
+            rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def _write_apart(rows: DataFrame, folder: str, partition_by: str | None, aside: SetAside) -> None:
+    """Write all rows partitioned by their flag, and make the unflagged part ``folder``."""
+    spark, unflagged = rows.sparkSession, f"{aside.folder}/{aside.flag}=false"
+    levels = [aside.flag, partition_by] if partition_by else [aside.flag]
+    rows.write.parquet(aside.folder, partitionBy=levels)
+    if files.exists(spark, unflagged):
+        files.move(spark, unflagged, folder)
+        files.write_text(spark, f"{folder}/_SUCCESS", "")
+    else:
+        rows.drop(aside.flag).limit(0).write.parquet(folder, partitionBy=partition_by)
+
+
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current content of a table that a job wrote whole or appended to."""
     return spark.read.parquet(f"{output_dir}/{name}").drop("ids")

@@ -9,7 +9,7 @@ from pulseloom.sources import sinks
 from pulseloom.sources.browse import filter_match, sample_n
 from pulseloom.sources.schemas import FITNESS_EVENTS, USERS
 from pulseloom.sources.sinks import AppendTable, KeyedTable
-from pulseloom.sources.tables import read_output, read_table, small_table, write_table
+from pulseloom.sources.tables import SetAside, read_output, read_table, small_table, write_table
 from pulseloom.workspace import shared_root
 from tests.support import assert_same_rows, by_key, deliver, records, run_sql, stored_rows, values
 
@@ -104,6 +104,18 @@ def test_a_rewrite_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spar
     assert content(spark.read.parquet(str(tmp_path / "_replaced/t/1"))) == [(1, "a")]
 
 
+@pytest.mark.parametrize(
+    ("condition", "kept", "flagged"),
+    [("note = 'b'", [1], [2]), ("true", [], [1, 2]), ("false", [1, 2], [])],
+)
+def test_flagged_rows_are_set_aside_by_the_same_write(spark, tmp_path, condition, kept, flagged):
+    rows = notes(spark, (1, "a"), (2, "b")).withColumn("is_odd", F.expr(condition))
+    aside = SetAside("is_odd", str(tmp_path / "aside"))
+    assert write_table(rows, str(tmp_path), "t", set_aside=aside).columns == ["seq", "note"]
+    assert values(read_output(spark, str(tmp_path), "t"), "seq", order="seq") == kept
+    assert values(spark.read.schema(SCHEMA).parquet(aside.folder), "seq", order="seq") == flagged
+
+
 def test_a_job_refuses_to_write_over_an_input_table(spark, tmp_path):
     deliver(tmp_path, USERS, [{"seq": 1}])
     with pytest.raises(FileExistsError):
