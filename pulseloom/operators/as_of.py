Read each batch once per pass in feedback_workout_stream

Symptom: feedback_workout_stream scanned every batch twice to find heavy keys and twice again to match, and sometimes read source files twice.
Evidence: The batch was split into feedback and workouts only for as_of_join to stack them again, and both halves raced to fill the batch's cache; two passes over 1,151,136 input rows read 1,281,894 and 1,536,894 rows in 11 and 14 stages.
Fix: as_of_join also takes one frame with a condition that picks its probes, and the matching passes the batch that way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 444 s, shuffle 1.88 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 239 -> 206 MB; at 6 GB of input CPU 1345 -> 1258 s, shuffle 11.30 -> 10.53 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 8.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 306 -> 310 MB; with hot keys, at 1 GB of input CPU 474 -> 422 s, shuffle 1.75 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 239 -> 206 MB.

@@ -9,6 +9,7 @@ orders facts of the same instant. Negate ``at`` and ``seq`` to look forward in t
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ class RangeSum(NamedTuple):
 
 
 def as_of_join(
-    probes: DataFrame,
+    probes: DataFrame | Column,
     facts: DataFrame,
     keys: Sequence[str],
     totals: Mapping[str, Running],
@@ -38,13 +39,24 @@ def as_of_join(
     Facts without a time are ignored, and a probe without one sees no facts. With ``drop_copies``,
     rows of one input that agree in keys, ``at`` and ``seq`` count once. ``probes_like`` is a
     cheaper frame with the same spread as ``probes``, to look for heavy keys in.
+
+    Where one frame holds both, pass it as ``facts``, and as ``probes`` the condition that is true
+    for its probes and false for its facts. It is then read once instead of once for each side.
     """
-    timed_facts = facts.where("at IS NOT NULL").withColumn("_is_probe", F.lit(False))
 
-    def merged(rows: DataFrame) -> DataFrame:
+    def merged(rows: DataFrame | Column) -> DataFrame:
+        if isinstance(rows, Column):
+            marked = facts.withColumn("_is_probe", rows)
+            return marked.where("_is_probe OR (NOT _is_probe AND at IS NOT NULL)")
+        timed_facts = facts.where("at IS NOT NULL").withColumn("_is_probe", F.lit(False))
         marked = rows.withColumn("_is_probe", F.lit(True))
         return marked.unionByName(timed_facts, allowMissingColumns=True)
 
+    if isinstance(probes, Column):
+        columns = facts.columns
+        totals = {name: _of_facts_only(total) for name, total in totals.items()}
+    else:
+        columns = probes.columns
     timeline = Timeline.of(
         merged(probes),
         keys,
@@ -53,7 +65,11 @@ def as_of_join(
         like=None if probes_like is None else merged(probes_like),
     )
     readings = timeline.running(**totals).to_frame()
-    return readings.where("_is_probe").selectExpr(*probes.columns, *totals)
+    return readings.where("_is_probe").selectExpr(*columns, *totals)
+
+
+def _of_facts_only(total: Running) -> Running:
+    return replace(total, value=F.when(~F.col("_is_probe"), total.value))
 
 
 def range_join(

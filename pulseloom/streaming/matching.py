@@ -54,13 +54,11 @@ def merge_arrivals(feedback: DataFrame, events: DataFrame) -> DataFrame:
 def match_feedback(arrivals: DataFrame) -> DataFrame:
     """Each feedback with the totals of its day's workouts up to its own time. Copies count once."""
     totals = {
-        "workout_count": running_sum(F.when(~F.col("is_feedback"), 1)),
+        "workout_count": running_sum(F.lit(1)),
         "training_s": running_sum(training_seconds()),
         "peak_hr": running_max(F.col("heart_rate_bpm")),
     }
-    feedback = arrivals.where("is_feedback").select(*_FEEDBACK, "at")
-    workouts = arrivals.where("NOT is_feedback")
-    matches = as_of_join(feedback, workouts, _USER_DAY, totals, drop_copies=True)
+    matches = as_of_join(F.col("is_feedback"), arrivals, _USER_DAY, totals, drop_copies=True)
     return matches.fillna(0, ["workout_count", "training_s"]).select(*_MATCH)
 
 

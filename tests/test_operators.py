@@ -125,6 +125,20 @@ def test_as_of_and_range_joins_equal_comparing_all_pairs(spark, slice_rows, rows
             assert got[name] == sum(f["value"] for f in earlier if f["at"] >= probe["at"] - span)
 
 
+@pytest.mark.parametrize("rows_per_slice", [UNSLICED, SOME_SLICES])
+def test_as_of_join_within_one_frame_equals_that_of_its_sides(spark, slice_rows, rows_per_slice):
+    slice_rows(rows_per_slice)
+    readings = random_readings(400, seed=7)
+    rows = frame(spark, READINGS, readings + readings[:50])
+    is_probe = F.when(F.col("seq") % 11 > 0, F.col("seq") % 3 == 0)
+    totals = {"total": running_sum(F.col("value")), "latest": running_last(F.col("value"))}
+    probes, facts = rows.where(is_probe).drop("value"), rows.where(~is_probe)
+    assert_same_rows(
+        as_of_join(is_probe, rows, ["key"], totals, drop_copies=True).drop("value"),
+        as_of_join(probes, facts, ["key"], totals, drop_copies=True),
+    )
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(spark, slice_rows, how):
     slice_rows(SOME_SLICES)

@@ -8,8 +8,9 @@ from pulseloom.defaults import AS_OF
 from pulseloom.ingest.consolidate import consolidate_table
 from pulseloom.jobs import all_jobs
 from pulseloom.profiles.context import recent_activity, summarize_recent_activity
-from pulseloom.sources.schemas import FITNESS_EVENTS
-from pulseloom.sources.tables import read_table
+from pulseloom.sources.schemas import FEEDBACK_EVENTS, FITNESS_EVENTS
+from pulseloom.sources.tables import read_table, write_table
+from pulseloom.streaming.matching import match_feedback, merge_arrivals
 from tests.support import assert_same_rows, plan_text
 
 MOST_SHUFFLES = {
@@ -69,6 +70,13 @@ def test_a_sliced_timeline_scans_its_source_once_in_the_final_plan(plan_of, slic
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_matching_feedback_reads_its_arrivals_once(spark, tiny_dir, tmp_path):
+    tables = (read_table(spark, tiny_dir, table) for table in (FEEDBACK_EVENTS, FITNESS_EVENTS))
+    arrivals = write_table(merge_arrivals(*tables), str(tmp_path), "arrivals")
+    plan = plan_text(match_feedback(arrivals))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_history_is_not_spread_for_a_parse_that_it_does_not_do(plan_of):
     assert "RoundRobin" not in plan_of("plan_history")
 

@@ -8,9 +8,17 @@ import pytest
 from pulseloom.agent.features import FEATURES
 from pulseloom.agent.policy import policy_rollout
 from pulseloom.jobs import all_jobs
-from pulseloom.sources.schemas import FACTS, FITNESS_EVENTS, PLAN_UPDATES, USERS, WIRE_ENTRIES
+from pulseloom.sources.schemas import (
+    FACTS,
+    FEEDBACK_EVENTS,
+    FITNESS_EVENTS,
+    PLAN_UPDATES,
+    USERS,
+    WIRE_ENTRIES,
+)
 from pulseloom.sources.sinks import AppendTable, KeyedTable
 from pulseloom.streaming.caps import applications, assign_slots
+from pulseloom.streaming.matching import feedback_workout_stream
 from pulseloom.streaming.plan_updates import plan_updates_stream
 from pulseloom.streaming.progress import weekly_progress_stream
 from pulseloom.streaming.runner import Pace
@@ -67,6 +75,28 @@ def test_batches_crashes_and_restarts_change_no_result(spark, small_dir, tmp_pat
     assert_same_rows(run(), expected(small_dir, spec))
 
 
+@pytest.mark.parametrize("rows_per_slice", [10**6, 1])
+def test_matches_hold_with_nulls_copies_and_late_rows(spark, tmp_path, slice_rows, rows_per_slice):
+    def at(seq, hour, user="u", **readings):
+        time = hour and utc(f"2026-01-05 {hour}:00")
+        return {"seq": seq, "user_id": user, "event_ts": time, **readings}
+
+    def matches_after(feedback, workouts):
+        deliver(tmp_path, FEEDBACK_EVENTS, feedback)
+        deliver(tmp_path, FITNESS_EVENTS, workouts)
+        matches = feedback_workout_stream(spark, str(tmp_path), str(tmp_path / "out"))
+        return values(matches, "seq", "workout_count", "training_s", "peak_hr", order="seq")
+
+    slice_rows(rows_per_slice)
+    assert matches_after([], []) == []
+    feedback = [at(1, 12), at(2, 12, ""), at(3, 12, None), at(4, None)]
+    morning = [at(seq, 10, duration_s=1) for seq in range(1, 71)]
+    unusable = [at(71, 10, None, duration_s=9), at(72, None, duration_s=9)]
+    assert matches_after(feedback, morning * 2 + unusable) == [(1, 70, 70, None), (2, 0, 0, None)]
+    late = [at(73, 12, duration_s=-5, heart_rate_bpm=150), at(74, 13), at(75, 11, "")]
+    assert matches_after([], morning[:3] + late) == [(1, 71, 70, 150), (2, 1, 0, None)]
+
+
 def test_live_plan_updates_equal_the_rollout_across_crash_and_restart(spark, tiny_dir, tmp_path):
     def run():
         output, pace = str(tmp_path / "out"), Pace(entries_per_batch=500)
