Shuffle narrower rows in feedback_workout_stream

Symptom: The matching in feedback_workout_stream shuffled and sorted each row's time, kind and id twice.
Evidence: To spot copies, Timeline lagged a struct of its order columns, which Spark builds ahead of the exchange; that exchange wrote 72 of the job's 196 MB and fed its largest task.
Fix: Timeline compares each order column with the previous row's, so no extra column is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 444 s, shuffle 1.88 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 239 -> 206 MB; at 6 GB of input CPU 1345 -> 1258 s, shuffle 11.30 -> 10.53 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 8.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 306 -> 310 MB; with hot keys, at 1 GB of input CPU 474 -> 422 s, shuffle 1.75 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 239 -> 206 MB.

@@ -169,9 +169,14 @@ class Timeline:
         return self._apply(resume)
 
     def _first_of_ties(self, rows: DataFrame) -> DataFrame:
-        """The sort puts copies side by side, so dropping them here saves a shuffle."""
-        place = F.struct(*self.order)
-        is_copy = F.lag(place).over(self._window()).eqNullSafe(place)
+        """The sort puts copies side by side, so dropping them here saves a shuffle.
+
+        Each column is lagged on its own, as a struct of them would be shuffled and sorted too.
+        """
+        window = self._window()
+        is_copy = F.lag(F.lit(True), 1, False).over(window)
+        for name in self.order:
+            is_copy &= F.lag(name).over(window).eqNullSafe(F.col(name))
         return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
     def _totals_before_each_slice(self, totals: dict[str, Running]) -> DataFrame:

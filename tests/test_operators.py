@@ -1,6 +1,7 @@
 """The operators against brute force, on rows in which one key, and the null key, are heavy."""
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -99,6 +100,20 @@ def test_without_heavy_keys_a_timeline_is_one_shuffle(spark):
     assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Join")) == (1, 1, 0)
 
 
+def test_dropping_copies_adds_no_column_to_the_shuffle(spark):
+    rows = spark.range(9).selectExpr("id % 2 AS key", "id % 3 AS at", "id AS seq")
+    plan = plan_text(Timeline.of(rows, ["key"], ["at", "seq"], drop_copies=True).to_frame())
+    assert re.findall(r" AS (\w+)", plan.partition("Exchange")[2]) == rows.columns
+
+
+def test_rows_of_nulls_count_once_for_each_key(spark):
+    distinct = [(key, at, seq) for key in ("a", None) for at in (None, 1) for seq in (None, 1)]
+    schema = "key string, at bigint, seq bigint"
+    rows = small_table(spark, distinct * 2, schema)
+    timeline = Timeline.of(rows, ["key"], ["at", "seq"], drop_copies=True)
+    assert_same_rows(timeline.to_frame(), small_table(spark, distinct, schema))
+
+
 @pytest.mark.parametrize("rows_per_slice", [UNSLICED, SOME_SLICES])
 def test_as_of_and_range_joins_equal_comparing_all_pairs(spark, slice_rows, rows_per_slice):
     slice_rows(rows_per_slice)
